@@ -131,4 +131,11 @@ accepted AS (
          recipients, replace(body, '"', '') AS body, cc_text AS cc, folder_path, conversation_id,
          is_final_reply, is_direct_reply, is_media, is_crm, CAST(month(sent_at) AS INTEGER) AS month
   FROM judged WHERE reason IS NULL AND NOT is_notice
+),
+mrows AS (
+  SELECT *, coalesce(ticket_id, conversation_id) AS thread_key,
+    string_split(folder_path, '\')[-1] AS area,
+    NOT coalesce(contains(folder_path, 'Additional') OR contains(folder_path, 'Media'), false) AS regular
+  FROM accepted
+  WHERE NOT coalesce(contains(folder_path, 'Spam') OR contains(folder_path, 'spam'), false)
 )
