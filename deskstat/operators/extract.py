@@ -134,9 +134,15 @@ class Extraction:
 
 
 def archived_mail(spark: SparkSession, items: DataFrame, folders: DataFrame,
-                  rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Mail items of scanned archive folders, once each, with archive columns."""
-    scanned = bounded_broadcast(scanned_folders(spark, folders, rules).select(
+                  rules: Rules = DEFAULT_RULES, archive_year: int | None = None) -> DataFrame:
+    """Mail items of scanned archive folders, once each, with archive columns.
+
+    With ``archive_year``, only that year's archive folders are scanned.
+    """
+    scanned = scanned_folders(spark, folders, rules)
+    if archive_year is not None:
+        scanned = scanned.where(F.col("archive_year") == archive_year)
+    scanned = bounded_broadcast(scanned.select(
         "folder_id", "mailbox", "archive_year", "folder_path"))
     return (items.where(F.col("item_class") == rules.mail_item_class)
             .drop("mailbox", "archive_year", "exported_at", "item_class")
@@ -173,6 +179,8 @@ def classify(items: DataFrame, book: DataFrame, desks: DataFrame,
 
 
 def extract(spark: SparkSession, items: DataFrame, folders: DataFrame, book: DataFrame,
-            desks: DataFrame, rules: Rules = DEFAULT_RULES) -> Extraction:
-    """Whole extraction of every mailbox's archives; see ``Extraction``."""
-    return Extraction(classify(archived_mail(spark, items, folders, rules), book, desks, rules))
+            desks: DataFrame, rules: Rules = DEFAULT_RULES,
+            archive_year: int | None = None) -> Extraction:
+    """Whole extraction of every mailbox's archives (or one year's); see ``Extraction``."""
+    archived = archived_mail(spark, items, folders, rules, archive_year)
+    return Extraction(classify(archived, book, desks, rules))

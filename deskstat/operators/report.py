@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from deskstat.config import DEFAULT_RULES, KPI_LABELS, Rules
 from deskstat.functions.timefmt import days, duration_label, turnaround_seconds
-from deskstat.operators import metrics, threads
+from deskstat.operators import metrics, sketches, threads
 
 _final = F.col("is_final_reply")
 _direct = F.col("is_direct_reply")
@@ -158,3 +158,40 @@ def annual_report(rows: DataFrame, keys: list[str], rules: Rules = DEFAULT_RULES
         "area_month_matrix": area_month_matrix(rows, keys),
         "direct_by_month": direct_by_month(rows, keys),
     }
+
+
+def approx_media_summary(rows: DataFrame, keys: list[str],
+                         rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """As ``media_summary``, with quartiles from a bounded-memory sketch.
+
+    Mean, deviation, minimum and maximum stay exact; only the quartiles are
+    approximate, so no task has to hold every duration of a year.
+    """
+    t = F.col("turnaround_seconds")
+    q = sketches.approx_percentiles(t, [0.25, 0.5, 0.75])
+    out = media_population(rows, keys, rules).groupBy(*keys).agg(
+        F.avg(t.cast("double")).alias("mean_seconds"),
+        F.stddev_samp(t.cast("double")).alias("std_seconds"),
+        F.min(t).cast("double").alias("min_seconds"),
+        q.alias("_q"),
+        F.max(t).cast("double").alias("max_seconds"),
+    )
+    return out.select(
+        *keys, "mean_seconds", "std_seconds", "min_seconds",
+        F.col("_q")[0].cast("double").alias("p25_seconds"),
+        F.col("_q")[1].cast("double").alias("p50_seconds"),
+        F.col("_q")[2].cast("double").alias("p75_seconds"), "max_seconds",
+    )
+
+
+def approx_turnaround_quantiles(rows: DataFrame, keys: list[str],
+                                rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Median and 90th percentile of the per-area population of ``avg_time_by_area``."""
+    spans = threads.area_thread_spans(rows, keys)
+    t = F.col("turnaround_seconds")
+    kept = spans.where((t > 0) & (t < days(rules.area_cap_days)))
+    q = sketches.approx_percentiles(t, [0.5, 0.9])
+    return kept.groupBy(*keys, "area").agg(F.count("*").alias("threads"), q.alias("_q")).select(
+        *keys, "area", F.col("threads").cast("long"),
+        F.col("_q")[0].cast("long").alias("p50_seconds"),
+        F.col("_q")[1].cast("long").alias("p90_seconds"))

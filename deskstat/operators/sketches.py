@@ -32,6 +32,6 @@ def rollup_estimate(sketches: DataFrame, keys: list[str], by: dict[str, Column])
             .select(*keys, *by, F.hll_sketch_estimate("sketch").alias("estimate")))
 
 
-def approx_quantiles(df: DataFrame, keys: list[str], value: str,
-                     probabilities: list[float]) -> Column:
-    return F.percentile_approx(F.col(value), probabilities, QUANTILE_ACCURACY)
+def approx_percentiles(value: Column, probabilities: list[float]) -> Column:
+    """Bounded-memory percentiles; each is an observed value within the rank error."""
+    return F.percentile_approx(value, probabilities, QUANTILE_ACCURACY)

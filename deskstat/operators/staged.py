@@ -23,7 +23,9 @@ def load_extracted_mail(staged: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
     def nullify(name: str) -> F.Column:
         return F.nullif(F.col(name), F.lit(""))
 
+    passthrough = [c for c in ("mailbox",) if c in staged.columns]
     return staged.select(
+        *passthrough,
         F.col("archive_year"),
         parse_sent(F.col("received_time"), rules).alias("sent_at"),
         F.when(~F.col("id").isin(*rules.missing_ids), F.col("id")).alias("ticket_id"),

@@ -26,9 +26,12 @@ from deskstat.sources import tables as T
 ARCHIVE = ["mailbox", "archive_year"]
 
 
-def extraction(spark: SparkSession, base_dir: str) -> ex.Extraction:
+def extraction(spark: SparkSession, base_dir: str, archive_year: int | None = None
+               ) -> ex.Extraction:
+    """Extraction of every mailbox archive, or of one archive year's."""
     return ex.extract(spark, T.mail_items(spark, base_dir), T.mail_folders(spark, base_dir),
-                      T.address_book(spark, base_dir), T.mail_desks(spark, base_dir))
+                      T.address_book(spark, base_dir), T.mail_desks(spark, base_dir),
+                      archive_year=archive_year)
 
 
 def _distinct_items(spark: SparkSession, base_dir: str, *cols: str) -> DataFrame:

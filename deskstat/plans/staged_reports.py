@@ -145,3 +145,11 @@ def area_month_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def direct_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return report.direct_by_month(rows(spark, base_dir), YEAR)
+
+
+def approx_media_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return report.approx_media_summary(rows(spark, base_dir), YEAR)
+
+
+def approx_turnaround_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return report.approx_turnaround_quantiles(rows(spark, base_dir), YEAR)

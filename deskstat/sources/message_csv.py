@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from deskstat.config import DEFAULT_RULES, MESSAGE_CSV_HEADER, Rules
 from deskstat.functions.timefmt import format_sent
 from deskstat.schemas import MESSAGE_CSV
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 _CSV_OPTIONS = {
     "header": "true",
@@ -51,15 +52,13 @@ def to_file_rows(messages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
 
 def write_message_files(messages: DataFrame, path: str, mode: str = "overwrite",
                         rules: Rules = DEFAULT_RULES) -> None:
-    """Write the message file under ``mailbox=<m>/archive_year=<y>/``.
+    """Write one headed message file under ``mailbox=<m>/archive_year=<y>/``.
 
-    Rows are range-partitioned by archive and sent time, so a normal archive
-    lands in one headed file, while a very large one is written by several
-    tasks as several headed files of the same folder rather than by one task.
+    The file format is one text per archive year, so each archive's rows are
+    brought to one writer task; rows stream through it without sorting.
     """
     rows = to_file_rows(messages, rules)
-    (rows.repartitionByRange(*PARTITION_COLUMNS, F.col(MESSAGE_CSV_HEADER[0]))
-         .sortWithinPartitions(*PARTITION_COLUMNS, MESSAGE_CSV_HEADER[0])
+    (rows.repartition(*PARTITION_COLUMNS)
          .write.mode(mode)
          .partitionBy(*PARTITION_COLUMNS)
          .options(**_CSV_OPTIONS)
@@ -71,8 +70,24 @@ def read_message_files(spark: SparkSession, path: str) -> DataFrame:
 
     The archive columns come back from the folder names.
     """
-    schema = MESSAGE_CSV.add("mailbox", "string").add("archive_year", "int")
+    schema = StructType([*MESSAGE_CSV.fields, StructField("mailbox", StringType()),
+                         StructField("archive_year", IntegerType())])
     return (spark.read.schema(schema)
             .options(**_CSV_OPTIONS)
             .option("multiLine", "true")
             .csv(path))
+
+
+# Staged column of each message-file field, in header order.
+_STAGED_NAMES = (
+    "received_time", "id", "subject", "sender", "recipients", "body", "cc", "full_path",
+    "conversation_id", "is_final_reply", "is_direct_reply", "is_media", "is_crm", "months",
+)
+
+
+def as_staged_rows(files: DataFrame) -> DataFrame:
+    """Message-file rows renamed to the staged columns, NULL text as empty text."""
+    return files.select(
+        "mailbox", "archive_year",
+        *[F.coalesce(F.col(f"`{h}`"), F.lit("")).alias(n)
+          for h, n in zip(MESSAGE_CSV_HEADER, _STAGED_NAMES)])
