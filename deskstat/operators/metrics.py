@@ -16,16 +16,29 @@ from deskstat.functions.timefmt import (
     days, duration_label, percent_rounded, percent_text, turnaround_seconds,
 )
 
-_final = F.col("is_final_reply")
-_direct = F.col("is_direct_reply")
-_media = F.col("is_media")
-_crm = F.col("is_crm")
-_ticket = F.col("ticket_id")
+def _final() -> F.Column:
+    return F.col("is_final_reply")
+
+
+def _direct() -> F.Column:
+    return F.col("is_direct_reply")
+
+
+def _media() -> F.Column:
+    return F.col("is_media")
+
+
+def _crm() -> F.Column:
+    return F.col("is_crm")
+
+
+def _ticket() -> F.Column:
+    return F.col("ticket_id")
 
 
 def _has_no_id(cond: F.Column | None = None) -> F.Column:
     """1 when some row (meeting ``cond``) has no ticket id: "no id" counts once."""
-    test = _ticket.isNull() if cond is None else (cond & _ticket.isNull())
+    test = _ticket().isNull() if cond is None else (cond & _ticket().isNull())
     return F.coalesce(F.max(F.when(test, 1).otherwise(0)), F.lit(0))
 
 
@@ -39,13 +52,13 @@ def kpi_counts(rows: DataFrame, keys: list[str]) -> DataFrame:
     """
     agg = rows.groupBy(*keys).agg(
         F.count("*").alias("emails"),
-        F.count_distinct(_ticket).alias("distinct_tickets"),
+        F.count_distinct(_ticket()).alias("distinct_tickets"),
         _has_no_id().alias("_no_id"),
-        F.count_distinct(F.when(_media, F.col("thread_key"))).alias("media_queries"),
-        F.count_if(_final).alias("final_reply_messages"),
-        F.count_if(_final & _direct).alias("direct_replies"),
-        F.count_distinct(F.when(_final & _crm, _ticket)).alias("_crm_tickets"),
-        _has_no_id(_final & _crm).alias("_crm_no_id"),
+        F.count_distinct(F.when(_media(), F.col("thread_key"))).alias("media_queries"),
+        F.count_if(_final()).alias("final_reply_messages"),
+        F.count_if(_final() & _direct()).alias("direct_replies"),
+        F.count_distinct(F.when(_final() & _crm(), _ticket())).alias("_crm_tickets"),
+        _has_no_id(_final() & _crm()).alias("_crm_no_id"),
     )
     return agg.select(
         *keys,
@@ -68,8 +81,8 @@ def follow_ups(rows: DataFrame, keys: list[str]) -> DataFrame:
     Every key with report rows gets a row, 0 when nothing repeats: other rows
     fall into one NULL group per key and add nothing.
     """
-    group = F.when(_final & F.col("recipients").isNotNull(),
-                   F.struct(F.col("recipients"), _ticket))
+    group = F.when(_final() & F.col("recipients").isNotNull(),
+                   F.struct(F.col("recipients"), _ticket()))
     sizes = rows.groupBy(*keys, group.alias("_group")).agg(F.count("*").alias("_n"))
     return sizes.groupBy(*keys).agg(
         F.coalesce(
@@ -112,5 +125,5 @@ def cohort_counts(rows: DataFrame, keys: list[str]) -> DataFrame:
     flags = ["is_final_reply", "is_direct_reply", "is_media", "is_crm"]
     return rows.groupBy(*keys, *flags).agg(
         F.count("*").alias("messages"),
-        (F.count_distinct(_ticket) + _has_no_id()).cast("long").alias("tickets"),
+        (F.count_distinct(_ticket()) + _has_no_id()).cast("long").alias("tickets"),
     )

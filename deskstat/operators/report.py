@@ -9,9 +9,16 @@ from deskstat.config import DEFAULT_RULES, KPI_LABELS, Rules
 from deskstat.functions.timefmt import days, duration_label, turnaround_seconds
 from deskstat.operators import metrics, sketches, threads
 
-_final = F.col("is_final_reply")
-_direct = F.col("is_direct_reply")
-_media = F.col("is_media")
+def _final() -> F.Column:
+    return F.col("is_final_reply")
+
+
+def _direct() -> F.Column:
+    return F.col("is_direct_reply")
+
+
+def _media() -> F.Column:
+    return F.col("is_media")
 
 
 def _count_by(rows: DataFrame, keys: list[str], cond: F.Column, by: list[str],
@@ -20,25 +27,25 @@ def _count_by(rows: DataFrame, keys: list[str], cond: F.Column, by: list[str],
 
 
 def final_replies_by_area(rows: DataFrame, keys: list[str]) -> DataFrame:
-    return _count_by(rows, keys, _final, ["area"], "final_replies")
+    return _count_by(rows, keys, _final(), ["area"], "final_replies")
 
 
 def assisted_by_area(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Final replies given with an area's help: neither direct nor media."""
-    return _count_by(rows, keys, _final & ~_direct & ~_media, ["area"], "queries")
+    return _count_by(rows, keys, _final() & ~_direct() & ~_media(), ["area"], "queries")
 
 
 def direct_by_area(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Final replies answered directly; media rows are not excluded."""
-    return _count_by(rows, keys, _final & _direct, ["area"], "direct_replies")
+    return _count_by(rows, keys, _final() & _direct(), ["area"], "direct_replies")
 
 
 def area_month_counts(rows: DataFrame, keys: list[str]) -> DataFrame:
-    return _count_by(rows, keys, _final, ["area", "month"], "replies")
+    return _count_by(rows, keys, _final(), ["area", "month"], "replies")
 
 
 def direct_by_month(rows: DataFrame, keys: list[str]) -> DataFrame:
-    return _count_by(rows, keys, _final & _direct, ["month"], "replies")
+    return _count_by(rows, keys, _final() & _direct(), ["month"], "replies")
 
 
 def area_month_matrix(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -48,7 +55,7 @@ def area_month_matrix(rows: DataFrame, keys: list[str]) -> DataFrame:
     to be collected first and the columns are fixed.
     """
     month = F.col("month")
-    return rows.where(_final).groupBy(*keys, "area").agg(*[
+    return rows.where(_final()).groupBy(*keys, "area").agg(*[
         F.sum(F.when(month == m, F.lit(1))).cast("long").alias(f"m{m:02d}")
         for m in range(1, 13)
     ])
