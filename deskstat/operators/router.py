@@ -1,13 +1,19 @@
 """Suggest the business area of unfiled mail from the words of filed mail.
 
 A multinomial naive Bayes model over the distinct words of each message's
-subject and body. Training counts, per area, the filed messages that contain
-each word; a map-side partial aggregate absorbs frequent words before the
-shuffle. Scoring joins each unfiled message's words to the model (broadcast
-when the model's size is within the checked limit, shuffled otherwise, where
-adaptive execution splits skewed words) and keeps the best-scoring area per
-message. Only areas that share at least one word with a message are its
-candidates; a message sharing none gets the most frequent area.
+subject and body, with add-one smoothing. Training counts, per area, the
+filed messages that contain each word; a map-side partial aggregate absorbs
+frequent words before the shuffle. Scoring joins each unfiled message's words
+to the model (broadcast when the model is within the checked size, shuffled
+otherwise, where adaptive execution splits skewed words), so only matched
+(message, area) pairs are ever formed. A message's score for area ``a`` is
+
+    prior(a) - k * log(words(a) + vocabulary) + sum of log(1 + count(word, a))
+
+over its ``k`` known words, the sum running over the words that ``a`` has
+seen. Areas are the leaf folders of the tree, a set bounded by the folder
+dimension, so their parameters travel with the plan and every area is scored
+for every message without a join.
 """
 
 from __future__ import annotations
@@ -22,6 +28,8 @@ MIN_WORD_LENGTH = 2
 # Words in fewer filed messages than this are not part of the model.
 MIN_WORD_MESSAGES = 2
 MODEL_BROADCAST_ROWS = 5_000_000
+# Areas are leaf folders; more than this many means the folder map is wrong.
+MAX_AREAS = 10_000
 
 
 def message_words(messages: DataFrame) -> DataFrame:
@@ -33,13 +41,11 @@ def message_words(messages: DataFrame) -> DataFrame:
 
 
 def train(filed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Word weights per area, and each area's log prior.
+    """Word counts per area, and each area's prior and smoothing denominator.
 
     ``filed`` has ``message_id``, ``area``, ``subject`` and ``body``. Returns
-    (``word``, ``area``, ``weight``) with weight = log(count + 1) - log(area
-    words + vocabulary), and (``area``, ``prior``) with the log share of
-    messages. The vocabulary size and the message total are single numbers
-    taken from one aggregate each.
+    (``word``, ``area``, ``weight`` = log(1 + messages of the area with the
+    word)) and (``area``, ``prior``, ``log_denominator``).
     """
     words = message_words(filed).join(filed.select("message_id", "area"), "message_id")
     counts = words.groupBy("area", "word").agg(F.count("*").alias("n"))
@@ -47,36 +53,44 @@ def train(filed: DataFrame) -> tuple[DataFrame, DataFrame]:
                    .where(F.col("df") >= MIN_WORD_MESSAGES).select("word"))
     counts = counts.join(vocab_words, "word", "left_semi").persist()
     vocab = vocab_words.count()
-    docs = filed.groupBy("area").agg(F.count("*").alias("docs"))
     all_docs = filed.count()
+    docs = filed.groupBy("area").agg(F.count("*").alias("docs"))
     totals = counts.groupBy("area").agg(F.sum("n").alias("area_words"))
-    areas = (docs.join(totals, "area", "left")
-             .select("area",
-                     (F.log("docs") - F.log(F.lit(all_docs))).alias("prior"),
-                     F.log(F.coalesce("area_words", F.lit(0)) + F.lit(vocab))
-                     .alias("log_denominator")))
-    model = (counts.join(bounded_broadcast(areas.select("area", "log_denominator")), "area")
-             .select("word", "area", (F.log1p("n") - F.col("log_denominator")).alias("weight")))
-    return model, areas.select("area", "prior")
+    areas = docs.join(totals, "area", "left").select(
+        "area",
+        (F.log("docs") - F.log(F.lit(all_docs))).alias("prior"),
+        F.log(F.coalesce("area_words", F.lit(0)) + F.lit(vocab)).alias("log_denominator"))
+    model = counts.select("word", "area", F.log1p("n").alias("weight"))
+    return model, areas
+
+
+def _area_parameters(areas: DataFrame) -> F.Column:
+    rows = areas.limit(MAX_AREAS + 1).collect()
+    if len(rows) > MAX_AREAS:
+        raise ValueError(f"more than {MAX_AREAS} areas; check the folder map")
+    return F.array(*[F.struct(F.lit(r["area"]).alias("area"), F.lit(r["prior"]).alias("prior"),
+                              F.lit(r["log_denominator"]).alias("log_denominator"))
+                     for r in sorted(rows, key=lambda r: r["area"])])
 
 
 def suggest(unfiled: DataFrame, model: DataFrame, areas: DataFrame) -> DataFrame:
     """Best area per unfiled message: ``message_id``, ``suggested_area``, ``score``."""
-    words = message_words(unfiled)
-    scored = (words.join(bounded_broadcast(model, MODEL_BROADCAST_ROWS), "word")
-              .groupBy("message_id", "area")
-              .agg(F.sum("weight").alias("evidence")))
-    total = F.col("prior") + F.col("evidence")
-    best = (scored.join(bounded_broadcast(areas), "area")
-            .groupBy("message_id")
-            .agg(F.max_by(F.struct("area", total.alias("score")), total).alias("best")))
-    top = areas.orderBy(F.col("prior").desc(), F.col("area")).first()
-    default = top["area"] if top else None
-    return (unfiled.select("message_id")
-            .join(best, "message_id", "left")
-            .select("message_id",
-                    F.coalesce(F.col("best.area"), F.lit(default)).alias("suggested_area"),
-                    F.col("best.score").alias("score")))
+    matched = message_words(unfiled).join(bounded_broadcast(model, MODEL_BROADCAST_ROWS), "word")
+    known = matched.groupBy("message_id").agg(F.count_distinct("word").alias("k"))
+    evidence = (matched.groupBy("message_id", "area").agg(F.sum("weight").alias("e"))
+                .groupBy("message_id")
+                .agg(F.map_from_entries(F.collect_list(F.struct("area", "e"))).alias("evidence")))
+    per_message = (unfiled.select("message_id")
+                   .join(known, "message_id", "left")
+                   .join(evidence, "message_id", "left")
+                   .select("message_id", F.coalesce("k", F.lit(0)).alias("k"), "evidence"))
+    scores = F.transform(_area_parameters(areas), lambda a: F.struct(
+        (a["prior"] - F.col("k") * a["log_denominator"]
+         + F.coalesce(F.element_at(F.col("evidence"), a["area"]), F.lit(0.0))).alias("score"),
+        a["area"].alias("area")))
+    best = F.array_max(scores)
+    return per_message.select("message_id", best["area"].alias("suggested_area"),
+                              best["score"].alias("score"))
 
 
 def accuracy(predicted: DataFrame, truth: DataFrame) -> float:
