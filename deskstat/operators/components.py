@@ -32,6 +32,7 @@ def id_links(messages: DataFrame) -> DataFrame:
 
 def connected_components(messages: DataFrame) -> DataFrame:
     """``message_id``, ``mailbox``, ``component_id`` (smallest member id), ``component_size``."""
+    messages = messages.select("message_id", "mailbox", "ticket_id", "conversation_id").checkpoint()
     edges = id_links(messages).checkpoint()
     labels = messages.select("message_id", F.col("message_id").alias("label"))
     rounds = 0

@@ -133,17 +133,32 @@ class Extraction:
                         F.col("reject_reason").alias("reason")))
 
 
+def folder_map(spark: SparkSession, folders: DataFrame, rules: Rules = DEFAULT_RULES,
+               archive_year: int | None = None) -> DataFrame:
+    """Scanned folders with their archive and written path, computed once.
+
+    The map is a small dimension derived from the folder tree by a recursive
+    walk; it is checkpointed to the shared folder so every later use (size
+    check, broadcast, each micro-batch of a stream) reads the result instead
+    of walking the tree again.
+    """
+    scanned = scanned_folders(spark, folders, rules)
+    if archive_year is not None:
+        scanned = scanned.where(F.col("archive_year") == archive_year)
+    return scanned.select("folder_id", "mailbox", "archive_year", "folder_path").checkpoint()
+
+
 def archived_mail(spark: SparkSession, items: DataFrame, folders: DataFrame,
-                  rules: Rules = DEFAULT_RULES, archive_year: int | None = None) -> DataFrame:
+                  rules: Rules = DEFAULT_RULES, archive_year: int | None = None,
+                  scanned: DataFrame | None = None) -> DataFrame:
     """Mail items of scanned archive folders, once each, with archive columns.
 
     With ``archive_year``, only that year's archive folders are scanned.
+    ``scanned`` is a ready folder map (see ``folder_map``), if one exists.
     """
-    scanned = scanned_folders(spark, folders, rules)
-    if archive_year is not None:
-        scanned = scanned.where(F.col("archive_year") == archive_year)
-    scanned = bounded_broadcast(scanned.select(
-        "folder_id", "mailbox", "archive_year", "folder_path"))
+    if scanned is None:
+        scanned = folder_map(spark, folders, rules, archive_year)
+    scanned = bounded_broadcast(scanned)
     return (items.where(F.col("item_class") == rules.mail_item_class)
             .drop("mailbox", "archive_year", "exported_at", "item_class")
             .join(scanned, "folder_id")
@@ -180,7 +195,7 @@ def classify(items: DataFrame, book: DataFrame, desks: DataFrame,
 
 def extract(spark: SparkSession, items: DataFrame, folders: DataFrame, book: DataFrame,
             desks: DataFrame, rules: Rules = DEFAULT_RULES,
-            archive_year: int | None = None) -> Extraction:
+            archive_year: int | None = None, scanned: DataFrame | None = None) -> Extraction:
     """Whole extraction of every mailbox's archives (or one year's); see ``Extraction``."""
-    archived = archived_mail(spark, items, folders, rules, archive_year)
+    archived = archived_mail(spark, items, folders, rules, archive_year, scanned)
     return Extraction(classify(archived, book, desks, rules))

@@ -122,7 +122,7 @@ def expand_folders(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def select_archive(spark: SparkSession, base_dir: str) -> DataFrame:
-    scanned = fo.scanned_folders(spark, T.mail_folders(spark, base_dir))
+    scanned = ex.folder_map(spark, T.mail_folders(spark, base_dir))
     return it.select_archive(T.mail_items(spark, base_dir), scanned)
 
 
@@ -135,7 +135,7 @@ def folder_item_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 def misfiled_items(spark: SparkSession, base_dir: str) -> DataFrame:
     """Items per archive and sent year, and how many were exported late."""
     items = T.mail_items(spark, base_dir).select("message_id", "folder_id", "sent_at", "exported_at")
-    scanned = bounded_broadcast(fo.scanned_folders(spark, T.mail_folders(spark, base_dir))
+    scanned = bounded_broadcast(ex.folder_map(spark, T.mail_folders(spark, base_dir))
                                 .select("folder_id", "mailbox", "archive_year"))
     archived = (items.where(F.col("sent_at").isNotNull()).join(scanned, "folder_id")
                 .dropDuplicates(["message_id"]))

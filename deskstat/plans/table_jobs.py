@@ -18,7 +18,7 @@ from deskstat.plans.raw_items import ARCHIVE, extraction
 from deskstat.session import run_dir
 from deskstat.sources import message_csv, message_table as M, report_sink
 from deskstat.sources import tables as T
-from deskstat.operators.folders import scanned_folders
+from deskstat.operators.extract import folder_map
 from deskstat.session import bounded_broadcast
 
 
@@ -119,7 +119,7 @@ def area_router(spark: SparkSession, base_dir: str) -> DataFrame:
              .select("message_id", "area", "subject", "body")
              .where(F.col("area").isNotNull()))
     model, areas = router.train(filed)
-    archived = scanned_folders(spark, T.mail_folders(spark, base_dir)).select("folder_id")
+    archived = folder_map(spark, T.mail_folders(spark, base_dir)).select("folder_id")
     mail = T.mail_items(spark, base_dir).where(
         F.col("item_class") == DEFAULT_RULES.mail_item_class)
     unfiled = (mail.join(bounded_broadcast(archived), "folder_id", "left_anti")

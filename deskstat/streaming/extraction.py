@@ -25,7 +25,7 @@ from pyspark.sql.utils import AnalysisException
 from deskstat.config import DEFAULT_RULES, Rules
 from deskstat.functions.text import is_spam_path, thread_key
 from deskstat.functions.timefmt import turnaround_seconds
-from deskstat.operators.extract import extract
+from deskstat.operators.extract import extract, folder_map
 from deskstat.schemas import MAIL_ITEMS, MESSAGES, REJECTS
 
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
@@ -67,8 +67,10 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def _batch_writer(spark: SparkSession, layout: StreamLayout, folders: DataFrame,
                   book: DataFrame, desks: DataFrame, rules: Rules):
+    scanned = folder_map(spark, folders, rules)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        result = extract(spark, batch, folders, book, desks, rules)
+        result = extract(spark, batch, folders, book, desks, rules, scanned=scanned)
         items = result.items.persist()
         try:
             messages = result.messages
