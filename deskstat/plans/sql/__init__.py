@@ -26,9 +26,8 @@ def _turnaround(rel: str) -> str:
     return _text("_turnaround").replace("__rel__", rel)
 
 
-def reference_sql(name: str) -> str:
-    """The reference SQL of job ``name`` with its shared pieces expanded."""
-    sql = _text(name)
+def expand(sql: str) -> str:
+    """Expand the shared pieces in ``sql``."""
     for snippet in _SNIPPETS:
         mark = "{{" + snippet + "}}"
         if mark in sql:
@@ -36,6 +35,11 @@ def reference_sql(name: str) -> str:
     return re.sub(r"\{\{turnaround:(\w+)\}\}", lambda m: _turnaround(m.group(1)), sql)
 
 
+def reference_sql(name: str) -> str:
+    """The reference SQL of job ``name`` with its shared pieces expanded."""
+    return expand(_text(name))
+
+
 def available() -> list[str]:
     """Names of the jobs that have reference SQL."""
     return sorted(p.name[:-4] for p in resources.files(__name__).iterdir()

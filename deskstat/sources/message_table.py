@@ -20,7 +20,15 @@ PARTITIONS = ["mailbox", "archive_year"]
 
 
 def _write(df: DataFrame, path: str) -> None:
-    (df.repartition(*PARTITIONS)
+    """Write by archive partition, spreading each archive over many tasks.
+
+    Rows are shuffled by (archive, a hash of message_id modulo the shuffle
+    width), so a huge archive is written by many tasks in parallel while a
+    small one still lands in few files once adaptive execution coalesces.
+    """
+    spread = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    salt = F.pmod(F.xxhash64("message_id"), F.lit(int(spread)))
+    (df.repartition(*PARTITIONS, salt)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*PARTITIONS)

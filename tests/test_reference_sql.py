@@ -5,12 +5,12 @@ import math
 import duckdb
 import pytest
 
-from deskstat.plans import mailbox_reports, raw_items, staged_reports
+from deskstat.plans import mailbox_reports, raw_items, staged_reports, table_jobs
 from deskstat.plans.sql import available, reference_sql
 from tests.conftest import data_dir
 
 TABLES = ("mail_items", "mail_folders", "address_book", "mail_desks", "extracted_mail")
-MODULES = (staged_reports, raw_items, mailbox_reports)
+MODULES = (staged_reports, raw_items, mailbox_reports, table_jobs)
 
 
 def _job(name):
