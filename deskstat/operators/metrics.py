@@ -127,3 +127,15 @@ def cohort_counts(rows: DataFrame, keys: list[str]) -> DataFrame:
         F.count("*").alias("messages"),
         (F.count_distinct(_ticket()) + _has_no_id()).cast("long").alias("tickets"),
     )
+
+
+def cohort(rows: DataFrame, final: bool | None = None, direct: bool | None = None,
+           media: bool | None = None, crm: bool | None = None) -> DataFrame:
+    """Rows whose flags equal every flag given; a flag left as None is not tested."""
+    wanted = {"is_final_reply": final, "is_direct_reply": direct, "is_media": media,
+              "is_crm": crm}
+    cond = F.lit(True)
+    for name, value in wanted.items():
+        if value is not None:
+            cond = cond & (F.col(name) == F.lit(value))
+    return rows.where(cond)

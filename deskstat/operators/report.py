@@ -202,3 +202,59 @@ def approx_turnaround_quantiles(rows: DataFrame, keys: list[str],
         *keys, "area", F.col("threads").cast("long"),
         F.col("_q")[0].cast("long").alias("p50_seconds"),
         F.col("_q")[1].cast("long").alias("p90_seconds"))
+
+
+# Key columns of each report table, the order its rows are written in.
+REPORT_ORDER: dict[str, tuple[str, ...]] = {
+    "general_statistics": ("position",),
+    "media_histogram": ("hours",),
+    "media_turnaround": ("thread_key",),
+    "area_workload": ("area",),
+    "direct_by_area": ("area",),
+    "area_month_matrix": ("area",),
+    "direct_by_month": ("month",),
+}
+
+# Sheet name and column labels of each report table in the service report.
+REPORT_SHEETS: dict[str, tuple[str, dict[str, str]]] = {
+    "general_statistics": ("General Statistics", {"metric": "Metric"}),
+    "media_histogram": ("Media Statistics", {"hours": "Hours", "queries": "Number of queries"}),
+    "media_turnaround": ("All media queries", {"thread_key": "new_ID", "turnaround_text": "delta"}),
+    "area_workload": ("Queries per BA", {"area": "BA", "queries": "Number of queries",
+                                         "avg_label": "Avg time needed"}),
+    "direct_by_area": ("Queries answered directly", {"area": "BA",
+                                                     "direct_replies": "Direct replies"}),
+    "area_month_matrix": ("Queries BA per month", {"area": "BA"}),
+    "direct_by_month": ("Direct replies over time", {"month": "months", "replies": "N. replies"}),
+}
+
+
+def order_report(name: str, df: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of a report table in key order: the grouping keys, then the table's own."""
+    return df.orderBy(*keys, *REPORT_ORDER.get(name, ()))
+
+
+def report_sheets(tables: dict[str, DataFrame], archive_year: int,
+                  keys: tuple[str, ...] = ()) -> dict[str, DataFrame]:
+    """One archive year's tables as the service report's labelled sheets.
+
+    Columns are selected and renamed to the report's labels; the metric
+    values of the first sheet go under a column named after the year, and the
+    month sheet keeps one column per month that has a reply (labelled with
+    the month number), as the report's pivot does.
+    """
+    out = {}
+    for name, df in tables.items():
+        sheet, labels = REPORT_SHEETS[name]
+        year_rows = df.where(F.col("archive_year") == archive_year)
+        if name == "general_statistics":
+            labels = {**labels, "value": str(archive_year)}
+        elif name == "area_month_matrix":
+            months = [c for c in df.columns if c.startswith("m") and c[1:].isdigit()]
+            seen = year_rows.agg(*[F.count(c).alias(c) for c in months]).first()
+            labels = {**labels, **{c: str(int(c[1:])) for c in months if seen and seen[c]}}
+        order = [F.col(c) for c in (*keys, *REPORT_ORDER[name])]
+        view = year_rows.orderBy(*order).select(
+            *keys, *[F.col(c).alias(label) for c, label in labels.items()])
+        out[sheet] = view
+    return out

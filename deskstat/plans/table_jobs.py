@@ -103,8 +103,13 @@ def yearly_report_from_raw(spark: SparkSession, base_dir: str, year: int | None
     if year is not None:
         messages = messages.where(F.col("archive_year") == year)
     rows = staged.narrow_report_rows(messages, ["mailbox", "archive_year"]).persist()
-    written = report_sink.write_report(report.annual_report(rows, ARCHIVE), f"{base}/report")
+    tables = report.annual_report(rows, ARCHIVE)
+    written = report_sink.write_report(tables, f"{base}/report")
     rows.unpersist()
+    if year is not None:
+        saved = report_sink.read_report(spark, written)
+        report_sink.write_sheets(report.report_sheets(saved, year, ("mailbox",)),
+                                 f"{base}/sheets/{year}")
     return _summary(spark, written, ARCHIVE)
 
 

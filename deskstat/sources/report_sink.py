@@ -6,19 +6,25 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from deskstat.operators.report import REPORT_ORDER
+
 
 def write_report(tables: Mapping[str, DataFrame], path: str) -> dict[str, str]:
-    """Write each report table to ``<path>/<table>``, partitioned by archive year.
+    """Write each report table to ``<path>/<table>``, partitioned by its archive keys.
 
-    Dynamic partition overwrite replaces the years present in this run and
-    leaves other years of the same report folder untouched.
+    Dynamic partition overwrite replaces the archives present in this run and
+    leaves other archives of the same report folder untouched. Rows are
+    written in key order within each file.
     """
     written = {}
     for name, df in tables.items():
         target = f"{path.rstrip('/')}/{name}"
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        if "archive_year" in df.columns:
-            writer = writer.partitionBy("archive_year")
+        keys = [k for k in ("mailbox", "archive_year") if k in df.columns]
+        order = [c for c in REPORT_ORDER.get(name, ()) if c in df.columns]
+        writer = (df.sortWithinPartitions(*keys, *order).write.mode("overwrite")
+                  .option("partitionOverwriteMode", "dynamic"))
+        if keys:
+            writer = writer.partitionBy(*keys)
         writer.parquet(target)
         written[name] = target
     return written
@@ -26,3 +32,13 @@ def write_report(tables: Mapping[str, DataFrame], path: str) -> dict[str, str]:
 
 def read_report(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, DataFrame]:
     return {name: spark.read.parquet(p) for name, p in paths.items()}
+
+
+def write_sheets(sheets: Mapping[str, DataFrame], path: str) -> dict[str, str]:
+    """Write labelled sheets as headed UTF-8 CSV folders named after each sheet."""
+    written = {}
+    for sheet, df in sheets.items():
+        target = f"{path.rstrip('/')}/{sheet.replace(' ', '_')}"
+        df.write.mode("overwrite").options(header="true", encoding="UTF-8").csv(target)
+        written[sheet] = target
+    return written

@@ -100,3 +100,26 @@ def test_annual_report_has_seven_tables(rows):
     assert list(report.annual_report(rows, YEAR)) == [
         "general_statistics", "media_histogram", "media_turnaround", "area_workload",
         "direct_by_area", "area_month_matrix", "direct_by_month"]
+
+
+def test_labelled_sheets(rows):
+    sheets = report.report_sheets(report.annual_report(rows, YEAR), 2024)
+    assert list(sheets) == ["General Statistics", "Media Statistics", "All media queries",
+                            "Queries per BA", "Queries answered directly",
+                            "Queries BA per month", "Direct replies over time"]
+    assert sheets["Queries per BA"].columns == ["BA", "Number of queries", "Avg time needed"]
+    assert sheets["General Statistics"].columns == ["Metric", "2024"]
+    assert [r.BA for r in sheets["Queries per BA"].collect()] == ["Additional", "Prices"]
+    months = sheets["Direct replies over time"].collect()
+    assert [(r.months, r["N. replies"]) for r in months] == [(2, 1), (3, 1)]
+
+
+def test_cohort_selects_by_flags(rows):
+    from deskstat.operators import metrics as m
+    assert m.cohort(rows, final=True, direct=True).count() == 2
+    assert m.cohort(rows).count() == rows.count()
+
+
+def test_month_sheet_keeps_observed_months(rows):
+    sheet = report.report_sheets(report.annual_report(rows, YEAR), 2024)["Queries BA per month"]
+    assert sheet.columns == ["BA", "1", "2", "3"]

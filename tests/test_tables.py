@@ -120,3 +120,107 @@ def test_report_sink_writes_each_table(spark):
     written = report_sink.write_report(tables, run_dir(spark, "report"))
     back = report_sink.read_report(spark, written)
     assert {k: v.count() for k, v in back.items()} == {"a": 3, "b": 2}
+
+
+def test_components_match_union_find(spark):
+    msgs = raw_items.extraction(spark, data_dir("odd")).messages.select(
+        "message_id", "mailbox", "ticket_id", "conversation_id").cache()
+    got = {r.message_id: (r.component_id, r.component_size)
+           for r in components.connected_components(msgs).collect()}
+    rows = msgs.collect()
+    parent = {r.message_id: r.message_id for r in rows}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    first = {}
+    for r in rows:
+        for kind, value in (("t", r.ticket_id), ("c", r.conversation_id)):
+            if value is None:
+                continue
+            key = (r.mailbox, kind, value)
+            if key in first:
+                a, b = find(first[key]), find(r.message_id)
+                parent[max(a, b)] = min(a, b)
+            else:
+                first[key] = r.message_id
+    members = {}
+    for m in parent:
+        members.setdefault(find(m), []).append(m)
+    want = {m: (min(ms), len(ms)) for ms in members.values() for m in ms}
+    assert got == want
+
+
+def _rank_bounds(values, p):
+    values = sorted(values)
+    n = len(values)
+    centre, slack = -(-p * n // 1), -(-0.01 * n // 1)
+    lo = int(max(1, centre - slack))
+    hi = int(min(n, centre + slack))
+    return values[lo - 1], values[hi - 1]
+
+
+def test_approx_quantiles_within_rank_error(spark):
+    from deskstat.plans import staged_reports
+    folder = data_dir("sf0.01")
+    spans = staged_reports.area_thread_spans(spark, folder).where(
+        "turnaround_seconds > 0 AND turnaround_seconds < 3456000").collect()
+    groups = {}
+    for r in spans:
+        groups.setdefault((r.archive_year, r.area), []).append(r.turnaround_seconds)
+    for r in staged_reports.approx_turnaround_quantiles(spark, folder).collect():
+        values = groups[(r.archive_year, r.area)]
+        assert r.threads == len(values)
+        for p, got in ((0.5, r.p50_seconds), (0.9, r.p90_seconds)):
+            lo, hi = _rank_bounds(values, p)
+            assert lo <= got <= hi
+
+
+def test_approx_media_summary_keeps_exact_moments(spark):
+    from deskstat.plans import staged_reports
+    folder = data_dir("sf0.01")
+    exact = {r.archive_year: r for r in staged_reports.media_summary(spark, folder).collect()}
+    media = staged_reports.media_turnaround(spark, folder).where(
+        "turnaround_seconds > 0 AND turnaround_seconds < 1296000").collect()
+    for r in staged_reports.approx_media_summary(spark, folder).collect():
+        e = exact[r.archive_year]
+        assert (r.min_seconds, r.max_seconds) == (e.min_seconds, e.max_seconds)
+        assert r.mean_seconds == pytest.approx(e.mean_seconds)
+        values = [m.turnaround_seconds for m in media if m.archive_year == r.archive_year]
+        for p, got in ((0.25, r.p25_seconds), (0.5, r.p50_seconds), (0.75, r.p75_seconds)):
+            lo, hi = _rank_bounds(values, p)
+            assert lo <= got <= hi
+
+
+def test_approx_distinct_threads_close_to_exact(spark):
+    from deskstat.plans import mailbox_reports
+    folder = data_dir("sf0.01")
+    exact = {(r.mailbox, r.archive_year, r.month): r.threads
+             for r in mailbox_reports.monthly_volume(spark, folder).collect()}
+    est = {(r.mailbox, r.archive_year, r.month): r.threads_estimate
+           for r in mailbox_reports.approx_distinct_threads(spark, folder).collect()}
+    assert set(est) == set(exact)
+    for k, n in exact.items():
+        assert abs(est[k] - n) <= 0.10 * n
+
+
+def test_yearly_report_writes_every_table(spark):
+    from deskstat.operators import report
+    from deskstat.plans import staged_reports
+    folder = data_dir(SMALL)
+    summary = {(r.table, r.archive_year): r.rows
+               for r in table_jobs.yearly_report(spark, folder).collect()}
+    tables = report.annual_report(staged_reports.rows(spark, folder), ["archive_year"])
+    for name, df in tables.items():
+        for r in df.groupBy("archive_year").count().collect():
+            assert summary[(name, r.archive_year)] == r["count"]
+
+
+def test_yearly_report_from_raw_for_one_year(spark):
+    folder = data_dir(SMALL)
+    out = table_jobs.yearly_report_from_raw(spark, folder, year=2023)
+    assert {r.archive_year for r in out.collect()} == {2023}
+    assert {r.table for r in out.collect()} >= {"general_statistics", "media_histogram"}
