@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskstat.session import cut_lineage
+
 # Rounds between lineage cuts.
 CHECKPOINT_EVERY = 3
 
@@ -32,8 +34,9 @@ def id_links(messages: DataFrame) -> DataFrame:
 
 def connected_components(messages: DataFrame) -> DataFrame:
     """``message_id``, ``mailbox``, ``component_id`` (smallest member id), ``component_size``."""
-    messages = messages.select("message_id", "mailbox", "ticket_id", "conversation_id").checkpoint()
-    edges = id_links(messages).checkpoint()
+    messages = cut_lineage(
+        messages.select("message_id", "mailbox", "ticket_id", "conversation_id"))
+    edges = cut_lineage(id_links(messages))
     labels = messages.select("message_id", F.col("message_id").alias("label"))
     rounds = 0
     while True:
@@ -46,7 +49,7 @@ def connected_components(messages: DataFrame) -> DataFrame:
                            F.least("label", F.coalesce("proposed", "label")).alias("new_label")))
         rounds += 1
         if rounds % CHECKPOINT_EVERY == 0:
-            updated = updated.checkpoint()
+            updated = cut_lineage(updated)
         else:
             updated = updated.cache()
         changed = updated.where(F.col("new_label") < F.col("label")).limit(1).count()

@@ -21,7 +21,7 @@ from deskstat.functions.text import (
 from deskstat.operators.folders import scanned_folders
 from deskstat.operators.items import notice_flag
 from deskstat.schemas import MESSAGE_COLUMNS
-from deskstat.session import bounded_broadcast
+from deskstat.session import bounded_broadcast, cut_lineage
 
 # Why extraction refuses an item, in the order the checks apply.
 REJECT_REASONS = (
@@ -145,7 +145,7 @@ def folder_map(spark: SparkSession, folders: DataFrame, rules: Rules = DEFAULT_R
     scanned = scanned_folders(spark, folders, rules)
     if archive_year is not None:
         scanned = scanned.where(F.col("archive_year") == archive_year)
-    return scanned.select("folder_id", "mailbox", "archive_year", "folder_path").checkpoint()
+    return cut_lineage(scanned.select("folder_id", "mailbox", "archive_year", "folder_path"))
 
 
 def archived_mail(spark: SparkSession, items: DataFrame, folders: DataFrame,

@@ -18,18 +18,20 @@ BROADCAST_ROW_LIMIT = 2_000_000
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job output.
 
-    Read from ``spark.checkpoint.dir``. Only a local session without that
-    setting gets a fresh folder of its own; a cluster session must name one,
-    since a machine-local folder is not visible to other executors.
+    Read from ``spark.checkpoint.dir``, which the cluster sets when the
+    session starts. Only a local session without it gets a fresh folder of its
+    own, registered as the context's checkpoint folder; a cluster session must
+    name one, since a machine-local folder is not visible to other executors.
     """
-    path = spark.conf.get(CHECKPOINT_KEY, None)
+    sc = spark.sparkContext
+    path = spark.conf.get(CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if not path:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(f"{CHECKPOINT_KEY} must name a shared folder on a cluster")
-        path = tempfile.mkdtemp(prefix="deskstat-")
-        spark.conf.set(CHECKPOINT_KEY, path)
-    spark.sparkContext.setCheckpointDir(path)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="deskstat-"))
+        path = sc.getCheckpointDir()
+    elif sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(path)
     return path.rstrip("/")
 
 
@@ -38,6 +40,16 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it back.
+
+    Later jobs read the written files, so a lost executor never makes them
+    recompute the plan that produced ``df``.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Broadcast a dimension only after checking its size.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from deskstat.schemas import MESSAGES, REJECTS
-from deskstat.session import bounded_broadcast
+from deskstat.session import bounded_broadcast, cut_lineage
 
 PARTITIONS = ["mailbox", "archive_year"]
 
@@ -74,7 +74,7 @@ def upsert_messages(spark: SparkSession, batch: DataFrame, path: str) -> None:
     touched = bounded_broadcast(batch.select(*PARTITIONS).distinct())
     current = read_messages(spark, path).join(touched, PARTITIONS, "left_semi")
     kept = current.join(batch.select("message_id"), "message_id", "left_anti")
-    merged = kept.unionByName(batch).checkpoint()
+    merged = cut_lineage(kept.unionByName(batch))
     write_messages(merged, path)
 
 

@@ -19,6 +19,6 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .getOrCreate())
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="deskstat-test-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="deskstat-test-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
