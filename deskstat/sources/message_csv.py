@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from deskstat.config import DEFAULT_RULES, MESSAGE_CSV_HEADER, Rules
 from deskstat.functions.timefmt import format_sent
 from deskstat.schemas import MESSAGE_CSV
+from deskstat.session import bounded_broadcast
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 _CSV_OPTIONS = {
@@ -50,18 +51,48 @@ def to_file_rows(messages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
     )
 
 
-def write_message_files(messages: DataFrame, path: str, mode: str = "overwrite",
-                        rules: Rules = DEFAULT_RULES) -> None:
-    """Write one headed message file under ``mailbox=<m>/archive_year=<y>/``.
+def _file_parts(rows: DataFrame, rows_per_file: int) -> DataFrame:
+    """Add ``_part``: which of its archive's files a row goes to.
+
+    Each archive gets ``ceil(rows / rows_per_file)`` files. The per-archive
+    counts are one small row per archive, broadcast after a size check; a
+    row's part is a hash of its text, so a retried task sends every row to the
+    same file again.
+    """
+    sizes = rows.groupBy(*PARTITION_COLUMNS).agg(F.count("*").alias("_rows"))
+    parts = F.greatest(F.lit(1), F.ceil(F.col("_rows") / F.lit(rows_per_file)))
+    text = F.xxhash64(*[F.col(f"`{h}`") for h in MESSAGE_CSV_HEADER])
+    return (rows.join(bounded_broadcast(sizes), list(PARTITION_COLUMNS))
+            .withColumn("_part", F.pmod(text, parts))
+            .drop("_rows"))
 
-    The file format is one text per archive year, so each archive's rows are
-    brought to one writer task; rows stream through it without sorting.
+
+def write_message_files(messages: DataFrame, path: str, mode: str = "overwrite",
+                        rules: Rules = DEFAULT_RULES, rows_per_file: int | None = None) -> None:
+    """Write headed message files under ``mailbox=<m>/archive_year=<y>/``.
+
+    By default each archive year is one file, as the report stage reads it, so
+    each archive's rows are brought to one writer task and stream through it
+    without sorting. With ``rows_per_file``, a large archive is split into
+    several headed files of at most that many rows, written by as many tasks, so
+    a mailbox that holds most of the mail does not leave one task writing it
+    all; the reader takes every file of a folder.
     """
     rows = to_file_rows(messages, rules)
-    (rows.repartition(*PARTITION_COLUMNS)
-         .write.mode(mode)
+    options = dict(_CSV_OPTIONS)
+    if rows_per_file is None:
+        rows = rows.repartition(*PARTITION_COLUMNS)
+    else:
+        if rows_per_file < 1:
+            raise ValueError("rows_per_file must be at least 1")
+        rows = _file_parts(rows, rows_per_file)
+        rows = rows.repartition(*PARTITION_COLUMNS, "_part").drop("_part")
+        # A task that ends up with several parts of one archive still starts
+        # a new headed file every rows_per_file rows.
+        options["maxRecordsPerFile"] = str(rows_per_file)
+    (rows.write.mode(mode)
          .partitionBy(*PARTITION_COLUMNS)
-         .options(**_CSV_OPTIONS)
+         .options(**options)
          .csv(path))
 
 

@@ -37,6 +37,34 @@ def test_message_files_round_trip(spark, extraction):
     assert files == messages.select("mailbox", "archive_year").distinct().count()
 
 
+def test_large_archives_split_into_headed_files(spark, extraction):
+    messages, _ = extraction
+    path = run_dir(spark, "split_files")
+    message_csv.write_message_files(messages, path, rows_per_file=3)
+    back = message_csv.read_message_files(spark, path)
+    assert back.count() == messages.count()
+    assert back.where(F.col("`Received Time`") == "Received Time").count() == 0
+    per_archive = messages.groupBy("mailbox", "archive_year").count().collect()
+    lines = spark.read.text(path).select(F.input_file_name().alias("f"), "value")
+    headers = lines.where(F.col("value").startswith("Received Time,")).groupBy("f").count()
+    assert headers.where(F.col("count") != 1).count() == 0
+    files = lines.select("f").distinct().count()
+    assert headers.count() == files
+    assert files >= sum(-(-r["count"] // 3) for r in per_archive)
+    per_file = back.groupBy(F.input_file_name()).count()
+    assert per_file.where(F.col("count") > 3).count() == 0
+    staged_back = staged.load_extracted_mail(message_csv.as_staged_rows(back))
+    plain = staged.load_extracted_mail(message_csv.as_staged_rows(
+        message_csv.read_message_files(spark, _one_file_each(spark, messages))))
+    assert _same(staged_back, plain)
+
+
+def _one_file_each(spark, messages):
+    path = run_dir(spark, "one_file_each")
+    message_csv.write_message_files(messages, path)
+    return path
+
+
 def test_rebuild_replaces_only_its_partition(spark, extraction):
     messages, rejects = extraction
     base = run_dir(spark, "table")
