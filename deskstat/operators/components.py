@@ -35,9 +35,10 @@ def id_links(messages: DataFrame) -> DataFrame:
 def connected_components(messages: DataFrame) -> DataFrame:
     """``message_id``, ``mailbox``, ``component_id`` (smallest member id), ``component_size``."""
     messages = cut_lineage(
-        messages.select("message_id", "mailbox", "ticket_id", "conversation_id"))
-    edges = cut_lineage(id_links(messages))
+        messages.select("message_id", "mailbox", "ticket_id", "conversation_id"), "component_messages")
+    edges = cut_lineage(id_links(messages), "component_edges")
     labels = messages.select("message_id", F.col("message_id").alias("label"))
+    cached = None
     rounds = 0
     while True:
         node_label = (edges.join(labels, "message_id")
@@ -49,10 +50,14 @@ def connected_components(messages: DataFrame) -> DataFrame:
                            F.least("label", F.coalesce("proposed", "label")).alias("new_label")))
         rounds += 1
         if rounds % CHECKPOINT_EVERY == 0:
-            updated = cut_lineage(updated)
+            updated = cut_lineage(updated, "component_labels")
         else:
             updated = updated.cache()
-        changed = updated.where(F.col("new_label") < F.col("label")).limit(1).count()
+        changed = updated.where(F.col("new_label") < F.col("label")).count()
+        # The full count above built this round; the previous round is no longer read.
+        if cached is not None:
+            cached.unpersist()
+        cached = updated if updated.is_cached else None
         labels = updated.select("message_id", F.col("new_label").alias("label"))
         if changed == 0:
             break

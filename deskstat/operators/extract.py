@@ -138,14 +138,15 @@ def folder_map(spark: SparkSession, folders: DataFrame, rules: Rules = DEFAULT_R
     """Scanned folders with their archive and written path, computed once.
 
     The map is a small dimension derived from the folder tree by a recursive
-    walk; it is checkpointed to the shared folder so every later use (size
+    walk; it is written once to the shared folder so every later use (size
     check, broadcast, each micro-batch of a stream) reads the result instead
     of walking the tree again.
     """
     scanned = scanned_folders(spark, folders, rules)
     if archive_year is not None:
         scanned = scanned.where(F.col("archive_year") == archive_year)
-    return cut_lineage(scanned.select("folder_id", "mailbox", "archive_year", "folder_path"))
+    return cut_lineage(scanned.select("folder_id", "mailbox", "archive_year", "folder_path"),
+                       "folder_map")
 
 
 def archived_mail(spark: SparkSession, items: DataFrame, folders: DataFrame,

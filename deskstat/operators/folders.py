@@ -57,7 +57,10 @@ def expand_folders(spark: SparkSession, folders: DataFrame, roots: DataFrame,
         """,
         roots=roots.select("root_id"), tree=tree.select("folder_id", "parent_id", "path"),
     )
-    alone = (roots.join(walk, "root_id", "left_anti")
+    # A root has descendants exactly when it has a child left after pruning,
+    # so the fallback is found from the children, without walking again.
+    children = tree.select(F.col("parent_id").alias("root_id")).where(F.col("root_id").isNotNull())
+    alone = (roots.join(children, "root_id", "left_anti")
              .select("root_id", F.col("root_id").alias("folder_id"),
                      F.lit(0).alias("depth"), F.col("root_path").alias("path")))
     return walk.unionByName(alone)
