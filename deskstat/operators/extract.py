@@ -1,9 +1,9 @@
 """Extraction: raw mailbox items to cleaned, classified message rows.
 
 The folder map, the address directory and the desk list are bounded
-dimensions and are broadcast after a size check. The only shuffle of the
-item rows is the de-duplication by message_id; the per-recipient regroup and
-the join back onto the item reuse that partitioning.
+dimensions and are broadcast after a size check. The item rows are read
+once and shuffled once: one grouping by message_id both removes repeated
+exports and gathers each message's looked-up recipients in order.
 """
 
 from __future__ import annotations
@@ -65,6 +65,13 @@ def resolve_sender(items: DataFrame, book: DataFrame, rules: Rules = DEFAULT_RUL
             .drop("_entry_id", "_kind", "_smtp"))
 
 
+def _directory_users(book: DataFrame) -> DataFrame:
+    """Directory users with their address, empty when they have none."""
+    return bounded_broadcast(book.where(F.col("kind") == "user").select(
+        F.col("entry_id").alias("_entry_id"),
+        F.coalesce(F.col("smtp"), F.lit("")).alias("_smtp")))
+
+
 def recipient_entries(items: DataFrame, book: DataFrame) -> DataFrame:
     """Per message, its recipients in order as directory-user addresses.
 
@@ -72,30 +79,65 @@ def recipient_entries(items: DataFrame, book: DataFrame) -> DataFrame:
     other entry contributes NULL, which stands for the message's whole To
     text. Messages with an empty or NULL recipient list have no row.
     """
-    users = bounded_broadcast(book.where(F.col("kind") == "user").select(
-        F.col("entry_id").alias("_entry_id"),
-        F.coalesce(F.col("smtp"), F.lit("")).alias("_smtp")))
     exploded = items.select("message_id", F.posexplode("recipient_entry_ids").alias("pos", "entry"))
-    return (exploded.join(users, F.col("entry") == F.col("_entry_id"), "left")
+    return (exploded.join(_directory_users(book), F.col("entry") == F.col("_entry_id"), "left")
             .groupBy("message_id")
             .agg(F.sort_array(F.collect_list(F.struct("pos", F.col("_smtp").alias("smtp"))))
                  .alias("recipient_entries")))
 
 
-def with_recipients(items: DataFrame, book: DataFrame) -> DataFrame:
-    """Add ``recipients`` (the text the report groups by) and ``needs_to_text``."""
-    entries = recipient_entries(items, book)
-    joined = items.join(entries, "message_id", "left")
+def dedupe_with_recipients(items: DataFrame, book: DataFrame) -> DataFrame:
+    """One row per message_id, with ``recipient_entries`` looked up in the directory.
+
+    Each item row becomes one element carrying the whole item and one small
+    element per recipient carrying only its position and entry id; only the
+    small elements meet the broadcast directory. A single grouping by
+    message_id then drops the copies (which are identical, so any one stands
+    for the item) and gathers the recipients in order, so the items are read
+    once and shuffled once, and the large text columns are never repeated per
+    recipient. The grouping combines map-side, so an item exported very many
+    times reaches the shuffle about once per task.
+    """
+    others = [c for c in items.columns if c != "message_id"]
+    item = F.struct(*[F.col(c) for c in others])
+    item_type = items.select(item.alias("item")).schema["item"].dataType
+    entry_type = items.schema["recipient_entry_ids"].dataType
+    ids = F.coalesce(F.col("recipient_entry_ids"), F.array().cast(entry_type))
+    elements = F.concat(
+        F.array(F.struct(F.lit(None).cast("int").alias("pos"),
+                         F.lit(None).cast(entry_type.elementType).alias("entry"),
+                         item.alias("item"))),
+        F.transform(ids, lambda e, i: F.struct(i.alias("pos"), e.alias("entry"),
+                                               F.lit(None).cast(item_type).alias("item"))))
+    parts = (items.select("message_id", F.inline(elements))
+             .join(_directory_users(book), F.col("entry") == F.col("_entry_id"), "left"))
+    recipient = F.when(F.col("pos").isNotNull(),
+                       F.struct(F.col("pos"), F.col("_smtp").alias("smtp")))
+    grouped = parts.groupBy("message_id").agg(
+        F.any_value("item", ignoreNulls=True).alias("_item"),
+        F.sort_array(F.collect_set(recipient)).alias("_entries"))
+    return grouped.select(
+        "message_id", "_item.*",
+        F.when(F.size("_entries") > 0, F.col("_entries")).alias("recipient_entries"))
+
+
+def recipients_from_entries(items: DataFrame) -> DataFrame:
+    """Add ``recipients`` and ``needs_to_text`` from the looked-up ``recipient_entries``."""
     pieces = F.transform(F.col("recipient_entries"),
                          lambda e: F.coalesce(e["smtp"], F.col("to_text")))
     needs_to_text = F.coalesce(
         F.exists(F.col("recipient_entries"), lambda e: e["smtp"].isNull()), F.lit(False))
-    return (joined
+    return (items
             .withColumn("needs_to_text", needs_to_text)
             .withColumn("recipients", recipients_text(pieces, F.col("sender")))
             .drop("recipient_entries"))
 
 
+def with_recipients(items: DataFrame, book: DataFrame) -> DataFrame:
+    """Add ``recipients`` (the text the report groups by) and ``needs_to_text``."""
+    return recipients_from_entries(items.join(recipient_entries(items, book), "message_id", "left"))
+
+
 def reject_reason(rules: Rules = DEFAULT_RULES) -> F.Column:
     """The first check an item fails, or NULL when extraction can process it."""
     to_missing = F.col("to_text").isNull()
@@ -152,7 +194,7 @@ def folder_map(spark: SparkSession, folders: DataFrame, rules: Rules = DEFAULT_R
 def archived_mail(spark: SparkSession, items: DataFrame, folders: DataFrame,
                   rules: Rules = DEFAULT_RULES, archive_year: int | None = None,
                   scanned: DataFrame | None = None) -> DataFrame:
-    """Mail items of scanned archive folders, once each, with archive columns.
+    """Mail items of scanned archive folders with archive columns, copies kept.
 
     With ``archive_year``, only that year's archive folders are scanned.
     ``scanned`` is a ready folder map (see ``folder_map``), if one exists.
@@ -162,15 +204,15 @@ def archived_mail(spark: SparkSession, items: DataFrame, folders: DataFrame,
     scanned = bounded_broadcast(scanned)
     return (items.where(F.col("item_class") == rules.mail_item_class)
             .drop("mailbox", "archive_year", "exported_at", "item_class")
-            .join(scanned, "folder_id")
-            .dropDuplicates(["message_id"]))
+            .join(scanned, "folder_id"))
 
 
 def classify(items: DataFrame, book: DataFrame, desks: DataFrame,
              rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Resolve addresses, clean text and set flags on de-duplicated archive mail."""
+    """Resolve addresses, clean text and set flags on archive mail, copies included."""
     markers = bounded_broadcast(desks.select("mailbox", "desk_marker"))
-    resolved = with_recipients(resolve_sender(items, book, rules), book)
+    deduped = dedupe_with_recipients(items, book)
+    resolved = recipients_from_entries(resolve_sender(deduped, book, rules))
     clean = clean_subject(F.col("subject"), rules)
     out = (resolved.join(markers, "mailbox", "left")
            .withColumn("ticket", parse_ticket(clean, rules)))
