@@ -13,15 +13,22 @@ from pyspark.sql import functions as F
 from deskstat.config import DEFAULT_RULES
 from deskstat.operators import metrics, report, sketches, staged
 from deskstat.plans.raw_items import ARCHIVE, extraction
+from deskstat.session import cut_lineage
 
 
-def rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Non-spam accepted messages of every archive, narrow, with thread key and area."""
-    return staged.narrow_report_rows(extraction(spark, base_dir).messages, ARCHIVE)
+def rows(spark: SparkSession, base_dir: str, reused: bool = False) -> DataFrame:
+    """Non-spam accepted messages of every archive, narrow, with thread key and area.
+
+    A job that reads the rows more than once (``reused``) gets them written
+    once to the shared folder, so the raw items are extracted once, not once
+    per aggregate.
+    """
+    out = staged.narrow_report_rows(extraction(spark, base_dir).messages, ARCHIVE)
+    return cut_lineage(out, "report_rows") if reused else out
 
 
 def kpis_by_mailbox_year(spark: SparkSession, base_dir: str) -> DataFrame:
-    r = rows(spark, base_dir)
+    r = rows(spark, base_dir, reused=True)
     kpis = metrics.kpi_counts(r, ARCHIVE)
     close = metrics.avg_close_time(r, ARCHIVE).select(
         *ARCHIVE, F.col("avg_seconds").alias("avg_close_seconds"))
@@ -30,7 +37,7 @@ def kpis_by_mailbox_year(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def area_workload_by_mailbox(spark: SparkSession, base_dir: str) -> DataFrame:
-    return report.area_workload(rows(spark, base_dir), ARCHIVE)
+    return report.area_workload(rows(spark, base_dir, reused=True), ARCHIVE)
 
 
 def monthly_volume(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -58,7 +65,7 @@ def approx_distinct_threads(spark: SparkSession, base_dir: str) -> DataFrame:
     Every (archive, month) that has messages gets a row, even one whose
     messages all lack a thread key (estimate 0).
     """
-    r = rows(spark, base_dir)
+    r = rows(spark, base_dir, reused=True)
     daily = sketches.daily_thread_sketches(r, ARCHIVE)
     months = sketches.rollup_estimate(daily, ARCHIVE, {"month": F.month("sent_date")})
     present = r.select(*ARCHIVE, "month").distinct()

@@ -19,7 +19,7 @@ from deskstat.session import run_dir
 from deskstat.sources import message_csv, message_table as M, report_sink
 from deskstat.sources import tables as T
 from deskstat.operators.extract import folder_map
-from deskstat.session import bounded_broadcast
+from deskstat.session import bounded_broadcast, cut_lineage
 
 
 def dedupe_items(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -120,15 +120,16 @@ def area_router(spark: SparkSession, base_dir: str) -> DataFrame:
     words of their subject and body.
     """
     ext = extraction(spark, base_dir)
-    filed = (staged.report_rows(ext.messages)
-             .select("message_id", "area", "subject", "body")
-             .where(F.col("area").isNotNull()))
+    # Training reads the filed messages several times; write them once.
+    filed = cut_lineage(staged.report_rows(ext.messages)
+                        .select("message_id", "area", "subject", "body")
+                        .where(F.col("area").isNotNull()), "router_filed")
     model, areas = router.train(filed)
     archived = folder_map(spark, T.mail_folders(spark, base_dir)).select("folder_id")
     mail = T.mail_items(spark, base_dir).where(
         F.col("item_class") == DEFAULT_RULES.mail_item_class)
-    unfiled = (mail.join(bounded_broadcast(archived), "folder_id", "left_anti")
-               .select("message_id", "mailbox", "folder_id", "subject", "body")
-               .dropDuplicates(["message_id"]))
+    unfiled = cut_lineage(mail.join(bounded_broadcast(archived), "folder_id", "left_anti")
+                          .select("message_id", "mailbox", "folder_id", "subject", "body")
+                          .dropDuplicates(["message_id"]), "router_unfiled")
     suggested = router.suggest(unfiled, model, areas)
     return unfiled.select("message_id", "mailbox", "folder_id").join(suggested, "message_id")
