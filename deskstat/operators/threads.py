@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from deskstat.functions.timefmt import (
-    business_days, duration_text, turnaround_seconds, wall_elapsed_seconds,
+    business_days, days, duration_label, duration_text, turnaround_seconds,
+    wall_elapsed_seconds,
 )
 
 
@@ -88,3 +89,60 @@ def within_cap(turnaround: DataFrame, keys: list[str], caps: dict[str, int]) ->
         F.count_if(t == 0).alias("zero"),
         *[F.count_if((t > 0) & (t < cap)).alias(name) for name, cap in caps.items()],
     )
+
+
+def reply_marks(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Per thread: first and last inbound time, and the first final reply.
+
+    Inbound messages are those that are not final replies. ``first_reply``
+    is the earliest final reply's time and area; among replies sent in the
+    same second, the first area by name wins, and a reply without an area
+    only when no tied reply has one. One grouped aggregate, combined
+    map-side, so a very large thread costs one partial row per task.
+    """
+    timed = rows.where(F.col("thread_key").isNotNull() & F.col("sent_at").isNotNull())
+    final = F.col("is_final_reply")
+    reply = F.struct(F.col("sent_at").alias("at"), F.col("area").isNull().alias("no_area"),
+                     F.col("area").alias("area"))
+    marks = timed.groupBy(*keys, "thread_key").agg(
+        F.min(F.when(~final, F.col("sent_at"))).alias("first_inbound"),
+        F.max(F.when(~final, F.col("sent_at"))).alias("last_inbound"),
+        F.min(F.when(final, reply)).alias("_reply"),
+    )
+    return marks.select(*keys, "thread_key", "first_inbound", "last_inbound",
+                        F.col("_reply.at").alias("first_reply_at"),
+                        F.col("_reply.area").alias("reply_area"))
+
+
+def reopen_rate(marks: DataFrame, keys: list[str]) -> DataFrame:
+    """Answered threads per month of their first final reply, and how many reopened.
+
+    A thread is reopened when an inbound message arrives after its first
+    final reply.
+    """
+    answered = marks.where(F.col("first_reply_at").isNotNull())
+    reopened = F.coalesce(F.col("last_inbound") > F.col("first_reply_at"), F.lit(False))
+    out = answered.groupBy(*keys, F.month("first_reply_at").alias("month")).agg(
+        F.count("*").cast("long").alias("answered_threads"),
+        F.count_if(reopened).cast("long").alias("reopened_threads"),
+    )
+    return out.withColumn(
+        "reopen_rate", F.col("reopened_threads").cast("double") / F.col("answered_threads"))
+
+
+def response_times(marks: DataFrame, keys: list[str]) -> DataFrame:
+    """Weekend-adjusted time from a thread's first inbound message to its first final reply.
+
+    Only threads that an inbound message opens are measured: threads the
+    desk started itself, or never answered, have no response time. Grouped
+    by the area of the first reply.
+    """
+    opened = marks.where(F.col("first_reply_at").isNotNull()
+                         & (F.col("first_inbound") <= F.col("first_reply_at")))
+    t = turnaround_seconds(F.col("first_inbound"), F.col("first_reply_at"))
+    out = opened.groupBy(*keys, F.col("reply_area").alias("area")).agg(
+        F.count("*").cast("long").alias("threads"),
+        F.floor(F.avg(t)).cast("long").alias("avg_seconds"),
+        F.count_if(t <= days(1)).cast("long").alias("within_one_day"),
+    )
+    return out.withColumn("avg_label", duration_label(F.col("avg_seconds")))

@@ -153,3 +153,13 @@ def approx_media_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_turnaround_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return report.approx_turnaround_quantiles(rows(spark, base_dir), YEAR)
+
+
+def thread_reopen_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of answered threads that get a new inbound message after the first final reply."""
+    return threads.reopen_rate(threads.reply_marks(rows(spark, base_dir), YEAR), YEAR)
+
+
+def desk_response_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Time from a thread's first inbound message to the desk's first final reply, per area."""
+    return threads.response_times(threads.reply_marks(rows(spark, base_dir), YEAR), YEAR)
