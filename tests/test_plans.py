@@ -26,3 +26,19 @@ def test_no_python_evaluation_in_reports(spark):
 def test_mail_filter_reaches_the_scan(spark):
     plan = _plan(mailbox_reports.monthly_volume(spark, data_dir("sf0.001")))
     assert "PushedFilters: [IsNotNull(item_class), EqualTo(item_class,43)" in plan
+
+
+def test_extraction_reads_and_shuffles_items_once(spark):
+    from deskstat.plans import raw_items
+    plan = _plan(raw_items.extract_messages(spark, data_dir("sf0.001")))
+    item_scans = [line for line in plan.splitlines()
+                  if "FileScan" in line and "mail_items.parquet" in line]
+    shuffles = [line for line in plan.splitlines()
+                if "Exchange hashpartitioning" in line or "Exchange SinglePartition" in line]
+    assert len(item_scans) == 1
+    assert len(shuffles) == 1 and "message_id" in shuffles[0]
+
+
+def test_mailbox_kpis_extract_once(spark):
+    plan = _plan(mailbox_reports.kpis_by_mailbox_year(spark, data_dir("sf0.001")))
+    assert "mail_items.parquet" not in plan
