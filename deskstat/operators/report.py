@@ -128,9 +128,12 @@ def media_histogram(rows: DataFrame, keys: list[str], rules: Rules = DEFAULT_RUL
     t = turnaround_seconds(F.col("first_sent"), F.col("last_sent"))
     kept = (F.col("_thread").isNotNull() & (t > 0) & (t < days(rules.media_cap_days))
             & (t <= top))
-    bin_index = F.least(F.floor(t / width), F.lit(n_bins - 1))
-    counts = spans.groupBy(*keys).agg(*[
-        F.count_if(kept & (bin_index == b)).alias(f"b{b}") for b in range(n_bins)
+    # Each thread's bin (NULL when outside the population) is computed once,
+    # so the per-bin counters compare a plain column.
+    binned = spans.select(
+        *keys, F.when(kept, F.least(F.floor(t / width), F.lit(n_bins - 1))).alias("_bin"))
+    counts = binned.groupBy(*keys).agg(*[
+        F.count_if(F.col("_bin") == b).alias(f"b{b}") for b in range(n_bins)
     ])
     pairs = ", ".join(f"{b * rules.histogram_bin_hours}, b{b}" for b in range(n_bins))
     return counts.select(*keys, F.expr(f"stack({n_bins}, {pairs}) AS (hours, queries)")).select(
