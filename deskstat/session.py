@@ -7,13 +7,17 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ArrayType, BinaryType, DecimalType, MapType, StringType, StructField, StructType,
+)
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
-# Dimension tables above this many rows are left to the planner instead of
-# being broadcast; folders, directory entries and desks stay far below it.
+# Dimension tables above this many rows, or this many bytes of column values,
+# are left to the planner instead of being broadcast; folders, directory
+# entries and desks stay far below both.
 BROADCAST_ROW_LIMIT = 2_000_000
-
+BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job output.
@@ -52,12 +56,33 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
     return spark.read.parquet(path)
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def _value_bytes(field: StructField) -> F.Column:
+    """Bytes one value of ``field`` takes.
+
+    Text by its length, nested values by their JSON text, and fixed-width
+    values as 8 bytes (16 for decimals), an upper bound for each of them.
+    """
+    col = F.col(f"`{field.name}`")
+    if isinstance(field.dataType, (StringType, BinaryType)):
+        size = F.octet_length(col)
+    elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
+        size = F.octet_length(F.to_json(F.struct(col)))
+    else:
+        size = F.lit(16 if isinstance(field.dataType, DecimalType) else 8)
+    return F.coalesce(size, F.lit(0)).cast("long")
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                      max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
     """Broadcast a dimension only after checking its size.
 
-    Counting a small dimension is one cheap job; a side that turns out larger
-    than ``max_rows`` is returned as is and joined by shuffle.
+    One job reads at most ``max_rows + 1`` rows and sums the bytes of their
+    values; a side with more rows or more bytes than allowed is returned as is
+    and joined by shuffle.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    row_bytes = sum((_value_bytes(f) for f in df.schema.fields), F.lit(0).cast("long"))
+    size = df.limit(max_rows + 1).agg(
+        F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes")).first()
+    if size["rows"] <= max_rows and (size["bytes"] or 0) <= max_bytes:
         return F.broadcast(df)
     return df

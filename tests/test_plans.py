@@ -42,3 +42,19 @@ def test_extraction_reads_and_shuffles_items_once(spark):
 def test_mailbox_kpis_extract_once(spark):
     plan = _plan(mailbox_reports.kpis_by_mailbox_year(spark, data_dir("sf0.001")))
     assert "mail_items.parquet" not in plan
+
+
+def test_broadcast_only_within_row_and_byte_bounds(spark):
+    from deskstat.session import bounded_broadcast
+
+    dim = spark.createDataFrame([(1, "x" * 100, [7]), (2, None, None)],
+                                "k int, v string, a array<int>")
+
+    def hinted(df):
+        return "broadcast" in df._jdf.queryExecution().analyzed().toString()
+
+    # Values take 8 + 100 + 9 bytes ({"a":[7]}) and 8 + 0 + 2 bytes ({}).
+    assert hinted(bounded_broadcast(dim))
+    assert hinted(bounded_broadcast(dim, max_bytes=127))
+    assert not hinted(bounded_broadcast(dim, max_bytes=126))
+    assert not hinted(bounded_broadcast(dim, max_rows=1))
