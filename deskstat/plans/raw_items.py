@@ -84,9 +84,12 @@ def resolve_sender(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def resolve_recipients(spark: SparkSession, base_dir: str) -> DataFrame:
     book = T.address_book(spark, base_dir)
-    mail = _mail(spark, base_dir, "sender_entry_id", "sender_address", "recipient_entry_ids",
-                 "to_text")
-    out = ex.with_recipients(ex.resolve_sender(mail, book), book)
+    mail = (T.mail_items(spark, base_dir)
+            .where(F.col("item_class") == DEFAULT_RULES.mail_item_class)
+            .select("message_id", "sender_entry_id", "sender_address", "recipient_entry_ids",
+                    "to_text"))
+    deduped = ex.dedupe_with_recipients(mail, book)
+    out = ex.recipients_from_entries(ex.resolve_sender(deduped, book))
     ok = F.col("sender").isNotNull() & ~(F.col("needs_to_text") & F.col("to_text").isNull())
     return out.where(ok).select("message_id", "recipients")
 
