@@ -58,3 +58,30 @@ def test_broadcast_only_within_row_and_byte_bounds(spark):
     assert hinted(bounded_broadcast(dim, max_bytes=127))
     assert not hinted(bounded_broadcast(dim, max_bytes=126))
     assert not hinted(bounded_broadcast(dim, max_rows=1))
+
+
+def test_folder_walks_are_not_cut_by_the_recursion_row_limit(spark):
+    from deskstat.operators import folders as fo
+
+    # Made-up tree: a mailbox root, its Inbox, one archive root, and 30 chains
+    # of five folders under the archive; far more rows than the limit below.
+    rows = [(1, None, "desk", "desk"), (2, 1, "Inbox", "desk\\Inbox"),
+            (3, 2, "* Archive 2024", "desk\\Inbox\\* Archive 2024")]
+    fid = 4
+    for c in range(30):
+        parent, path = 3, "desk\\Inbox\\* Archive 2024"
+        for d in range(5):
+            path = f"{path}\\f{c}_{d}"
+            rows.append((fid, parent, f"f{c}_{d}", path))
+            parent, fid = fid, fid + 1
+    tree = spark.createDataFrame(rows, "folder_id long, parent_id long, name string, path string")
+    before = spark.conf.get("spark.sql.cteRecursionRowLimit")
+    spark.conf.set("spark.sql.cteRecursionRowLimit", "50")
+    try:
+        walk = fo.expand_folders(spark, tree, fo.archive_roots(tree))
+        assert walk.count() == 150
+        assert walk.agg({"depth": "max"}).first()[0] == 5
+        pairs = fo.folder_ancestors(spark, tree)
+        assert pairs.count() == 3 + 2 + 1 + 30 * sum(4 + d for d in range(5))
+    finally:
+        spark.conf.set("spark.sql.cteRecursionRowLimit", before)
