@@ -30,17 +30,29 @@ REJECT_REASONS = (
 )
 
 
-def resolve_sender(items: DataFrame, book: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def directory_entries(book: DataFrame) -> DataFrame:
+    """Every directory entry's id, kind and address, broadcast after a size check.
+
+    Sender and recipient lookups both join this one relation, so an
+    extraction checks and broadcasts the directory once.
+    """
+    return bounded_broadcast(book.select(
+        F.col("entry_id").alias("_entry_id"), F.col("kind").alias("_kind"),
+        F.col("smtp").alias("_smtp")))
+
+
+def resolve_sender(items: DataFrame, book: DataFrame, rules: Rules = DEFAULT_RULES,
+                   entries: DataFrame | None = None) -> DataFrame:
     """Add ``sender`` and ``rule``: the directory fallback chain of extraction.
 
     No sender: unknown. A user with an address: that address. A user without
     one: the legacy alias of the raw address when it has the legacy prefix,
     unknown without a raw address, else internal. A list: its address, even
     if empty. Not in the directory: the raw address (NULL fails the item).
+    ``entries`` is a ready ``directory_entries(book)``, if one exists.
     """
-    entries = bounded_broadcast(book.select(
-        F.col("entry_id").alias("_entry_id"), F.col("kind").alias("_kind"),
-        F.col("smtp").alias("_smtp")))
+    if entries is None:
+        entries = directory_entries(book)
     joined = items.join(entries, F.col("sender_entry_id") == F.col("_entry_id"), "left")
     alias = legacy_alias(F.col("sender_address"))
     user = F.col("_kind") == "user"
@@ -86,7 +98,8 @@ def recipient_entries(items: DataFrame, book: DataFrame) -> DataFrame:
                  .alias("recipient_entries")))
 
 
-def dedupe_with_recipients(items: DataFrame, book: DataFrame) -> DataFrame:
+def dedupe_with_recipients(items: DataFrame, book: DataFrame,
+                           entries: DataFrame | None = None) -> DataFrame:
     """One row per message_id, with ``recipient_entries`` looked up in the directory.
 
     Each item row becomes one element carrying the whole item and one small
@@ -96,8 +109,11 @@ def dedupe_with_recipients(items: DataFrame, book: DataFrame) -> DataFrame:
     for the item) and gathers the recipients in order, so the items are read
     once and shuffled once, and the large text columns are never repeated per
     recipient. The grouping combines map-side, so an item exported very many
-    times reaches the shuffle about once per task.
+    times reaches the shuffle about once per task. ``entries`` is a ready
+    ``directory_entries(book)``, if one exists.
     """
+    if entries is None:
+        entries = directory_entries(book)
     others = [c for c in items.columns if c != "message_id"]
     item = F.struct(*[F.col(c) for c in others])
     item_type = items.select(item.alias("item")).schema["item"].dataType
@@ -110,9 +126,12 @@ def dedupe_with_recipients(items: DataFrame, book: DataFrame) -> DataFrame:
         F.transform(ids, lambda e, i: F.struct(i.alias("pos"), e.alias("entry"),
                                                F.lit(None).cast(item_type).alias("item"))))
     parts = (items.select("message_id", F.inline(elements))
-             .join(_directory_users(book), F.col("entry") == F.col("_entry_id"), "left"))
+             .join(entries, F.col("entry") == F.col("_entry_id"), "left"))
+    # A directory user stands for its address (empty if it has none); any
+    # other entry for NULL, the whole To text.
+    user_smtp = F.when(F.col("_kind") == "user", F.coalesce(F.col("_smtp"), F.lit("")))
     recipient = F.when(F.col("pos").isNotNull(),
-                       F.struct(F.col("pos"), F.col("_smtp").alias("smtp")))
+                       F.struct(F.col("pos"), user_smtp.alias("smtp")))
     grouped = parts.groupBy("message_id").agg(
         F.any_value("item", ignoreNulls=True).alias("_item"),
         F.sort_array(F.collect_set(recipient)).alias("_entries"))
@@ -211,8 +230,9 @@ def classify(items: DataFrame, book: DataFrame, desks: DataFrame,
              rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Resolve addresses, clean text and set flags on archive mail, copies included."""
     markers = bounded_broadcast(desks.select("mailbox", "desk_marker"))
-    deduped = dedupe_with_recipients(items, book)
-    resolved = recipients_from_entries(resolve_sender(deduped, book, rules))
+    entries = directory_entries(book)
+    deduped = dedupe_with_recipients(items, book, entries)
+    resolved = recipients_from_entries(resolve_sender(deduped, book, rules, entries))
     clean = clean_subject(F.col("subject"), rules)
     out = (resolved.join(markers, "mailbox", "left")
            .withColumn("ticket", parse_ticket(clean, rules)))

@@ -88,8 +88,9 @@ def resolve_recipients(spark: SparkSession, base_dir: str) -> DataFrame:
             .where(F.col("item_class") == DEFAULT_RULES.mail_item_class)
             .select("message_id", "sender_entry_id", "sender_address", "recipient_entry_ids",
                     "to_text"))
-    deduped = ex.dedupe_with_recipients(mail, book)
-    out = ex.recipients_from_entries(ex.resolve_sender(deduped, book))
+    entries = ex.directory_entries(book)
+    deduped = ex.dedupe_with_recipients(mail, book, entries)
+    out = ex.recipients_from_entries(ex.resolve_sender(deduped, book, entries=entries))
     ok = F.col("sender").isNotNull() & ~(F.col("needs_to_text") & F.col("to_text").isNull())
     return out.where(ok).select("message_id", "recipients")
 
