@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskstat.config import DEFAULT_RULES
-from deskstat.operators import metrics, report, sketches, staged
+from deskstat.operators import metrics, report, sketches, staged, threads
 from deskstat.plans.raw_items import ARCHIVE, extraction
 from deskstat.session import cut_lineage
 
@@ -72,3 +72,13 @@ def approx_distinct_threads(spark: SparkSession, base_dir: str) -> DataFrame:
     return (present.join(months, [*ARCHIVE, "month"], "left")
             .select(*ARCHIVE, "month",
                     F.coalesce(F.col("estimate"), F.lit(0)).cast("long").alias("threads_estimate")))
+
+
+def thread_reopen_rate_by_mailbox(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Answered threads of every mailbox archive per month, and the share reopened."""
+    return threads.reopen_rate(threads.reply_marks(rows(spark, base_dir), ARCHIVE), ARCHIVE)
+
+
+def desk_response_time_by_mailbox(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each desk's time from a thread's first inbound message to its first final reply, per area."""
+    return threads.response_times(threads.reply_marks(rows(spark, base_dir), ARCHIVE), ARCHIVE)
