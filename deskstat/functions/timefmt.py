@@ -17,7 +17,7 @@ _MONDAY = "1970-01-05"
 
 
 def _weekday_index(d: Column) -> Column:
-    """Weekdays from the reference Monday up to (not including) date ``d``."""
+    """Weekdays from the fixed Monday above up to (not including) date ``d``."""
     n = F.datediff(d, F.lit(_MONDAY).cast("date"))
     return F.floor(n / 7).cast("int") * 5 + F.least(F.pmod(n, F.lit(7)), F.lit(5))
 
