@@ -76,13 +76,12 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
                       max_bytes: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
     """Broadcast a dimension only after checking its size.
 
-    One job reads at most ``max_rows + 1`` rows and sums the bytes of their
-    values; a side with more rows or more bytes than allowed is returned as is
-    and joined by shuffle.
+    Every task counts its rows and the bytes of their values, so the check
+    moves no rows; a side with more rows or more bytes than allowed is
+    returned as is and joined by shuffle.
     """
     row_bytes = sum((_value_bytes(f) for f in df.schema.fields), F.lit(0).cast("long"))
-    size = df.limit(max_rows + 1).agg(
-        F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes")).first()
+    size = df.agg(F.count("*").alias("rows"), F.sum(row_bytes).alias("bytes")).first()
     if size["rows"] <= max_rows and (size["bytes"] or 0) <= max_bytes:
         return F.broadcast(df)
     return df
