@@ -2,9 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from deskstat.llm.bpe import read_vocabulary, tokens
+from deskstat.llm.decontaminate import find_items
+from deskstat.llm.language_id import language, learn_languages
+from deskstat.llm.line_runs import drop_shared_lines
 from deskstat.llm.near_duplicates import near_duplicates
+from deskstat.llm.quality_rules import kept, learn_rules, measure
+from deskstat.llm.text import held_out
+from deskstat.session import cut_lineage
+
+TOKENIZER = "word_bpe_49k.json"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,3 +26,41 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of each document, linked at 85% of shared five-word shingles."""
     return near_duplicates(_table(spark, folder, "documents"), percent=85)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of each document, and whether base limits and learned rules keep it."""
+    measured = cut_lineage(measure(_table(spark, folder, "documents")), "measured")
+    rules = learn_rules(measured, _table(spark, folder, "labels"))
+    return measured.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                           "base_failed", kept(rules).alias("kept"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from those that are not held out."""
+    docs = _table(spark, folder, "documents")
+    found = language(F.col("text"), learn_languages(docs))
+    return docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), found.alias("found")).select(
+        "doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items that documents hold, with up to 10% of the characters changed."""
+    return find_items(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def unshared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document keeps once lines of ten or more documents are gone."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    cleaned = drop_shared_lines(docs, min_docs=10, counts=("n_lines", "n_dropped"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped",
+                          F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts and digests of each document's ids and decoded text."""
+    vocabulary = read_vocabulary(spark, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER))
+    found = _table(spark, folder, "documents").select("doc_id", tokens(F.col("text"), vocabulary).alias("found"))
+    return found.select("doc_id", F.size("found.ids").cast("bigint").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("found.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                        F.sha2("found.decoded", 256).alias("decoded_sha256"))
