@@ -10,14 +10,22 @@ from pyspark.sql import functions as F
 from deskstat.llm.bpe import read_vocabulary, tokens
 from deskstat.llm.decontaminate import find_items
 from deskstat.llm.language_id import language, learn_languages
+from deskstat.llm.licences import find_licences
 from deskstat.llm.line_runs import drop_shared_lines
 from deskstat.llm.near_duplicates import near_duplicates
 from deskstat.llm.quality_rules import kept, learn_rules, measure
 from deskstat.llm.text import held_out
+from deskstat.llm.toxicity import learn_toxicity, toxicity
+from deskstat.llm.url_blocks import Rule, judge_pages
 from deskstat.session import cut_lineage
 
 TOKENIZER = "word_bpe_49k.json"
 
+PAGE_RULES = [
+    Rule(True, "org"), Rule(False, "example.org", "/es/"), Rule(False, "example.org", "/en/1"),
+    Rule(True, "com", "/fr/"), Rule(False, "com", "/de/"),
+]
+
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -64,3 +72,22 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", F.size("found.ids").cast("bigint").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("found.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                         F.sha2("found.decoded", 256).alias("decoded_sha256"))
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that documents name."""
+    return find_licences(_table(spark, folder, "documents"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is toxic, learned from labelled ones that are not held out."""
+    docs = _table(spark, folder, "documents")
+    model = learn_toxicity(docs, _table(spark, folder, "labels"))
+    return (docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
+                        toxicity(F.col("text"), model).alias("score"))
+            .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page is allowed or blocked, by rules on its address or on an alias."""
+    return judge_pages(_table(spark, folder, "pages"), PAGE_RULES)
