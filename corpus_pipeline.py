@@ -18,7 +18,7 @@ from deskstat.llm.near_duplicates import near_duplicates
 from deskstat.session import bounded_broadcast, cut_lineage, run_dir
 
 # A document goes if no language reaches this share of it.
-LEAST_LANGUAGE_SCORE = 0.4
+LEAST_LANGUAGE_SCORE = 0.3
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
