@@ -54,7 +54,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode each text; ``token_ids`` takes the place of ``text`` and ``n_tokens`` counts them."""
     vocabulary = read_vocabulary(spark, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    ids = tokens(F.col("text"), vocabulary)["ids"]
+    ids = tokens(F.col("text"), vocabulary, decode=False)["ids"]
     return docs.select("doc_id", "source", "lang", ids.alias("token_ids")).withColumn("n_tokens", F.size("token_ids"))
 
 

@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 SHORT_WORD = 32
 _NO_RANK = np.iinfo(np.int64).max
 
-# Distinct words a worker remembers, and characters of text it splits at once.
-REMEMBERED_WORDS = 400_000
+# Words a worker remembers after each use, and characters of text it splits at once.
+REMEMBERED_WORDS = 100_000
 SLICE_CHARS = 2_000_000
 
 _ENCODED = "ids array<int>, decoded string"
@@ -214,6 +214,24 @@ class Vocabulary:
         return guesses
 
 
+class Memory(dict):
+    """Remembers what was used lately: at least the last ``REMEMBERED_WORDS`` keys, at most twice as many."""
+
+    def __init__(self):
+        super().__init__()
+        self.older: dict = {}
+
+    def missing(self, keys: set) -> set:
+        """The keys that are not known. When the memory is full, what isn't used again is forgotten."""
+        if len(self) > REMEMBERED_WORDS:
+            self.older = dict(self)
+            self.clear()
+        new = {key for key in keys if key not in self}
+        known = {key for key in new if key in self.older}
+        self.update((key, self.older[key]) for key in known)
+        return new - known
+
+
 class Encoder:
     """Encodes texts with a vocabulary and remembers the words it has met."""
 
@@ -221,18 +239,11 @@ class Encoder:
         self.vocabulary = vocabulary
         self.pattern = regex.compile(vocabulary.words)
         self.special = regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")")
-        self.known: dict[str, tuple[int, ...]] = {}
-        self.words: dict[str, tuple[int, ...]] = {}
+        self.known, self.words = Memory(), Memory()
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         pieces = [self._pieces(text) for text in texts]
-        new = set(chain.from_iterable(pieces)).difference(self.known)
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known = {}
-            new = set(chain.from_iterable(pieces))
-        if len(self.words) > REMEMBERED_WORDS:
-            self.words = {}
-        self._learn(list(new))
+        self._learn(list(self.known.missing(set(chain.from_iterable(pieces)))))
         return [list(chain.from_iterable(map(self.known.__getitem__, found))) for found in pieces]
 
     def decode(self, ids: list[int]) -> str:
@@ -266,7 +277,7 @@ class Encoder:
                 # One letter at a time: a final sigma stays an ordinary one.
                 text = unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower()
                 found.append((piece, self.pattern.findall(text)))
-        new = list(set(chain.from_iterable(words for _, words in found)).difference(self.words))
+        new = list(self.words.missing(set(chain.from_iterable(words for _, words in found))))
         written = ["".join(map(_BYTE_CHARACTER.__getitem__, word.encode())) for word in new]
         self.words.update(zip(new, map(tuple, self.vocabulary.encode_words(written)), strict=True))
         for piece, words in found:
@@ -284,9 +295,11 @@ def _encoder(vocabulary: Vocabulary) -> Encoder:
     return _ENCODERS[vocabulary.key]
 
 
-def tokens(text: Column, vocabulary: Vocabulary) -> Column:
+def tokens(text: Column, vocabulary: Vocabulary, decode: bool = True) -> Column:
     """Encode a text column and decode it again: a struct of ``ids`` and ``decoded``.
 
+    Without ``decode``, only the ids are made and ``decoded`` is null.
+
     A null or blank text has no ids and decodes to an empty text. Special
     tokens spelled out in a text become their own ids.
     """
@@ -300,7 +313,7 @@ def tokens(text: Column, vocabulary: Vocabulary) -> Column:
             if size >= SLICE_CHARS or at == len(texts):
                 found = encoder.encode(held)
                 counts += map(len, found)
-                decoded.append(pa.array(map(encoder.decode, found), pa.string()))
+                decoded.append(pa.array(map(encoder.decode, found) if decode else [None] * len(found), pa.string()))
                 ids.append(np.fromiter(chain.from_iterable(found), np.int32))
                 held, size = [], 0
         offsets = pa.array(np.cumsum(counts), pa.int32())
