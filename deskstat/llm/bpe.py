@@ -19,13 +19,15 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from deskstat.llm.text import text_udf
+
 # Words up to this length are merged together in one array.
 SHORT_WORD = 32
 _NO_RANK = np.iinfo(np.int64).max
 
 # Words a worker remembers after each use, and characters of text it splits at once.
 REMEMBERED_WORDS = 100_000
-SLICE_CHARS = 2_000_000
+SLICE_CHARS = 1_000_000
 
 _ENCODED = "ids array<int>, decoded string"
 # Control characters that str.split() takes for white space and \s does not.
@@ -322,7 +324,7 @@ def tokens(text: Column, vocabulary: Vocabulary, decode: bool = True) -> Column:
             [pa.ListArray.from_arrays(offsets, flat), pa.concat_arrays(decoded) if decoded else pa.array([], pa.string())],
             ["ids", "decoded"])
 
-    return F.arrow_udf(encode, _ENCODED)(text)
+    return text_udf(encode, _ENCODED)(text)
 
 
 def read_vocabulary(spark: SparkSession, path: str) -> Vocabulary:

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from deskstat.llm.text import text_udf
 from deskstat.session import cut_lineage
 
 ERROR_PERCENT = 10
@@ -150,7 +151,7 @@ def items_in(text: Column, finder: ItemFinder) -> Column:
         return pa.array([[{"item_id": item, "errors": errors} for item, errors in
                           sorted(finder.search(automaton, text.as_py() or "").items())] for text in texts],
                         pa.list_(pa.struct([("item_id", pa.int64()), ("errors", pa.int32())])))
-    return F.arrow_udf(search, _FOUND)(text)
+    return text_udf(search, _FOUND)(text)
 
 
 def find_items(docs: DataFrame, items: DataFrame, error_percent: int = ERROR_PERCENT,

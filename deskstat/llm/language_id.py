@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskstat.llm.text import held_out
+from deskstat.llm.text import held_out, text_udf
 
 WIDTHS = (2, 3, 4)
 FILTERS = 8  # for each width
@@ -177,5 +177,5 @@ def language(text: Column, network: ByteNetwork | None) -> Column:
         names = pa.array(network.languages, pa.string()).take(pa.array(np.concatenate(best)))
         return pa.StructArray.from_arrays([names, pa.array(np.concatenate(scores))], ["language", "score"])
 
-    found = F.arrow_udf(identify, _PREDICTED)(text.cast("binary"))
+    found = text_udf(identify, _PREDICTED)(text.cast("binary"))
     return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), found).otherwise(unknown)

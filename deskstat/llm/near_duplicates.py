@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from deskstat.llm.graph import connected_components
 from deskstat.llm.shingles import MinHash, estimated_similarity, pack, shingle_set
+from deskstat.llm.text import text_udf
 from deskstat.session import bounded_broadcast, cut_lineage
 
 ROWS_PER_BAND = 7
@@ -53,7 +54,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5,
     bands = math.ceil(math.log(MISS_CHANCE) / math.log(1 - (percent / 100) ** ROWS_PER_BAND))
     hasher = MinHash(bands, ROWS_PER_BAND)
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    sketch = F.arrow_udf(_sketcher(hasher, shingle_words), _SKETCH)
+    sketch = text_udf(_sketcher(hasher, shingle_words), _SKETCH)
     sketches = cut_lineage(texts.select("doc_id", sketch("text").alias("s")).select("doc_id", "s.*"),
                            "sketches")
 

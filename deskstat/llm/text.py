@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Word separators: space, tab, line feed, vertical tab, form feed, carriage return.
@@ -25,3 +27,24 @@ def held_out(doc_id: Column) -> Column:
     """True for documents that no model may learn from; false for a null id."""
     share = F.crc32(doc_id.cast("string").cast("binary")) % HELD_OUT_SHARE
     return F.coalesce(share == 0, F.lit(False))
+
+
+# Text sent to a Python worker at once. Spark's own default is several times as
+# much, which a worker and its executor then hold more than once.
+_BATCH_SETTING, _BATCH_DEFAULT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "67108864b", "8m"
+
+
+def text_udf(function: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:
+    """An Arrow function over texts, in batches of bounded size that leave no memory behind.
+
+    Lowers the session's Arrow batch size, unless it has been set.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, _BATCH_DEFAULT) == _BATCH_DEFAULT:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
+
+    def bounded(texts: pa.Array) -> pa.Array:
+        result = function(texts)
+        pa.default_memory_pool().release_unused()
+        return result
+    return F.arrow_udf(bounded, returns)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from deskstat.llm.text import held_out
+from deskstat.llm.text import held_out, text_udf
 from deskstat.session import cut_lineage
 
 # Common English insults.
@@ -181,7 +181,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     """
     sample = _sample(docs, labels, id_col, text_col, label_col)
     terms = _learn_terms(sample)
-    measured = F.arrow_udf(lambda texts: pa.array([features(t.as_py(), terms) for t in texts], pa.list_(pa.float64())),
+    measured = text_udf(lambda texts: pa.array([features(t.as_py(), terms) for t in texts], pa.list_(pa.float64())),
                            "array<double>")
     rows = sample.select("doc_id", "toxic", "weight", measured("text").alias("x")).orderBy("doc_id").collect()
     y = np.array([r["toxic"] for r in rows], float)
@@ -203,4 +203,4 @@ def toxicity(text: Column, model: ToxicityModel | None) -> Column:
     def score(texts: pa.Array) -> pa.Array:
         x = np.array([features(t.as_py() or "", model.terms) for t in texts]).reshape(len(texts), -1)
         return pa.array(model.scores(x), pa.float64())
-    return F.arrow_udf(score, "double")(text)
+    return text_udf(score, "double")(text)
