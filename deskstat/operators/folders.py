@@ -16,25 +16,6 @@ from deskstat.config import DEFAULT_RULES, Rules
 from deskstat.functions.text import normalize_path
 
 
-LEVEL_LIMIT_KEY = "spark.sql.cteRecursionLevelLimit"
-
-
-def walk_row_bound(spark: SparkSession, folders: DataFrame) -> int:
-    """The most rows a walk over the tree can return: folders x (levels + 1).
-
-    Folder ids are unique, so every step of a walk adds at most one row per
-    folder, and the recursion stops (with an error) at the session's level
-    limit. A walk's ``LIMIT`` set to this bound therefore never cuts a
-    result short; it only replaces the session's default row limit for
-    recursion, which a large folder tree would exceed.
-    """
-    n = max(1, folders.count())
-    levels = int(spark.conf.get(LEVEL_LIMIT_KEY, "100"))
-    if levels < 0:
-        levels = n
-    return n * (levels + 1)
-
-
 def archive_roots(folders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Folders named ``* Archive <year>`` under ``Inbox`` under a mailbox root.
 
@@ -75,10 +56,9 @@ def expand_folders(spark: SparkSession, folders: DataFrame, roots: DataFrame,
           FROM walk w JOIN {tree} f ON f.parent_id = w.folder_id
         )
         SELECT root_id, folder_id, CAST(depth AS INT) AS depth, path FROM walk
-        LIMIT {bound}
+        LIMIT ALL
         """,
         roots=roots.select("root_id"), tree=tree.select("folder_id", "parent_id", "path"),
-        bound=walk_row_bound(spark, folders),
     )
     # A root has descendants exactly when it has a child left after pruning,
     # so the fallback is found from the children, without walking again.
@@ -110,9 +90,9 @@ def folder_ancestors(spark: SparkSession, folders: DataFrame) -> DataFrame:
           FROM up u JOIN {tree} t ON t.folder_id = u.parent_id
         )
         SELECT folder_id, ancestor_id FROM up
-        LIMIT {bound}
+        LIMIT ALL
         """,
-        tree=folders.select("folder_id", "parent_id"), bound=walk_row_bound(spark, folders),
+        tree=folders.select("folder_id", "parent_id"),
     )
 
 
