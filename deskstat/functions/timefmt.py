@@ -70,8 +70,9 @@ def duration_label(seconds: Column) -> Column:
     )
 
 
-def format_sent(ts: Column, rules: Rules = DEFAULT_RULES) -> Column:
-    return F.date_format(ts, rules.time_format)
+def format_sent(ts: Column) -> Column:
+    """Wall-clock text such as ``2024/03/31 02:30:00``, whatever the session's time zone."""
+    return F.translate(ts.cast("timestamp_ntz").cast("string"), "-", "/")
 
 
 def parse_sent(text: Column, rules: Rules = DEFAULT_RULES) -> Column:

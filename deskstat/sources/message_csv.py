@@ -37,7 +37,7 @@ def _flag_text(col) -> F.Column:
 def to_file_rows(messages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Message rows as the text fields of the message file, header names kept."""
     fields = [
-        format_sent(F.col("sent_at"), rules),
+        format_sent(F.col("sent_at")),
         F.coalesce(F.col("ticket_id"), F.lit("NA")),
         F.col("subject"), F.col("sender"), F.col("recipients"), F.col("body"), F.col("cc"),
         F.col("folder_path"), F.col("conversation_id"),
