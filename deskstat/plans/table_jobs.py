@@ -29,6 +29,24 @@ def dedupe_items(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def extract_messages(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Extract every archive into the message table and return what was written.
+
+    ``path`` names the table; its archives are replaced, so running a year
+    again changes nothing else. By default it is a new folder.
+    """
+    path = path or run_dir(spark, "messages")
+    M.write_messages(extraction(spark, base_dir).messages, path)
+    return M.read_messages(spark, path)
+
+
+def extract_rejects(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Write the items that extraction cannot process to the quarantine and return them."""
+    path = path or run_dir(spark, "rejects")
+    M.write_rejects(extraction(spark, base_dir).rejects, path)
+    return M.read_rejects(spark, path)
+
+
 def rebuild_archive_partitions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rebuild every archive's partition of the message table and quarantine.
 
@@ -61,10 +79,10 @@ def thread_components(spark: SparkSession, base_dir: str) -> DataFrame:
     return components.connected_components(msgs)
 
 
-def _summary(spark: SparkSession, written: dict[str, str], keys: list[str]) -> DataFrame:
-    parts = [spark.read.parquet(p).groupBy(*keys).agg(F.count("*").alias("rows"))
+def _summary(saved: dict[str, DataFrame], keys: list[str]) -> DataFrame:
+    parts = [table.groupBy(*keys).agg(F.count("*").alias("rows"))
              .select(F.lit(name).alias("table"), *keys, F.col("rows").cast("long"))
-             for name, p in written.items()]
+             for name, table in saved.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -77,10 +95,10 @@ def yearly_report(spark: SparkSession, base_dir: str) -> DataFrame:
     Returns the rows written per table and year.
     """
     rows = staged_reports.rows(spark, base_dir).persist()
-    written = report_sink.write_report(report.annual_report(rows, ["archive_year"]),
-                                       run_dir(spark, "report"))
+    tables = report.annual_report(rows, ["archive_year"])
+    written = report_sink.write_report(tables, run_dir(spark, "report"))
     rows.unpersist()
-    return _summary(spark, written, ["archive_year"])
+    return _summary(report_sink.read_report(spark, written, tables), ["archive_year"])
 
 
 def yearly_report_from_raw(spark: SparkSession, base_dir: str, year: int | None = None
@@ -106,11 +124,11 @@ def yearly_report_from_raw(spark: SparkSession, base_dir: str, year: int | None
     tables = report.annual_report(rows, ARCHIVE)
     written = report_sink.write_report(tables, f"{base}/report")
     rows.unpersist()
+    saved = report_sink.read_report(spark, written, tables)
     if year is not None:
-        saved = report_sink.read_report(spark, written)
         report_sink.write_sheets(report.report_sheets(saved, year, ("mailbox",)),
                                  f"{base}/sheets/{year}")
-    return _summary(spark, written, ARCHIVE)
+    return _summary(saved, ARCHIVE)
 
 
 def area_router(spark: SparkSession, base_dir: str) -> DataFrame:

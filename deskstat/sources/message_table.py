@@ -20,15 +20,12 @@ PARTITIONS = ["mailbox", "archive_year"]
 
 
 def _write(df: DataFrame, path: str) -> None:
-    """Write by archive partition, spreading each archive over many tasks.
+    """Write by archive partition, in few files of a good size.
 
-    Rows are shuffled by (archive, a hash of message_id modulo the shuffle
-    width), so a huge archive is written by many tasks in parallel while a
-    small one still lands in few files once adaptive execution coalesces.
+    Adaptive execution splits a huge archive over many tasks and puts small
+    ones together.
     """
-    spread = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    salt = F.pmod(F.xxhash64("message_id"), F.lit(int(spread)))
-    (df.repartition(*PARTITIONS, salt)
+    (df.hint("rebalance", *PARTITIONS)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*PARTITIONS)
@@ -48,7 +45,9 @@ def write_rejects(rejects: DataFrame, path: str) -> None:
 def _read(spark: SparkSession, path: str, schema) -> DataFrame:
     try:
         df = spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
     return df.select(*schema.fieldNames())
 

@@ -30,8 +30,11 @@ def write_report(tables: Mapping[str, DataFrame], path: str) -> dict[str, str]:
     return written
 
 
-def read_report(spark: SparkSession, paths: Mapping[str, str]) -> dict[str, DataFrame]:
-    return {name: spark.read.parquet(p) for name, p in paths.items()}
+def read_report(spark: SparkSession, paths: Mapping[str, str],
+                tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Read written tables back with the columns they were written with, also empty ones."""
+    return {name: spark.read.schema(tables[name].schema).parquet(path).select(tables[name].columns)
+            for name, path in paths.items()}
 
 
 def write_sheets(sheets: Mapping[str, DataFrame], path: str) -> dict[str, str]:

@@ -146,7 +146,7 @@ def test_report_sink_writes_each_table(spark):
     tables = {"a": spark.range(3).withColumn("archive_year", F.lit(2024)),
               "b": spark.range(2).withColumn("archive_year", F.lit(2023))}
     written = report_sink.write_report(tables, run_dir(spark, "report"))
-    back = report_sink.read_report(spark, written)
+    back = report_sink.read_report(spark, written, tables)
     assert {k: v.count() for k, v in back.items()} == {"a": 3, "b": 2}
 
 
@@ -252,3 +252,19 @@ def test_yearly_report_from_raw_for_one_year(spark):
     out = table_jobs.yearly_report_from_raw(spark, folder, year=2023)
     assert {r.archive_year for r in out.collect()} == {2023}
     assert {r.table for r in out.collect()} >= {"general_statistics", "media_histogram"}
+
+
+def test_report_reads_back_empty_tables(spark):
+    empty = spark.range(0).withColumn("mailbox", F.lit("007")).withColumn("archive_year", F.lit(2024))
+    tables = {"none": empty, "one": spark.range(1).withColumn("mailbox", F.lit("007"))}
+    back = report_sink.read_report(spark, report_sink.write_report(tables, run_dir(spark, "report")), tables)
+    assert back["none"].count() == 0
+    assert back["one"].first()["mailbox"] == "007"
+
+
+def test_extraction_writes_its_tables_again_without_change(spark):
+    path = run_dir(spark, "messages")
+    first = table_jobs.extract_messages(spark, data_dir("odd"), path).count()
+    assert table_jobs.extract_messages(spark, data_dir("odd"), path).count() == first > 0
+    expected = raw_items.extract_rejects(spark, data_dir("odd")).count()
+    assert table_jobs.extract_rejects(spark, data_dir("odd")).count() == expected
