@@ -1,13 +1,16 @@
 """Whole conversations: connected components of messages linked by shared ids.
 
 Two messages of one mailbox are linked when they share a ticket id or a
-conversation id. Components are found by min-label propagation over the
-bipartite graph of messages and ids: every id takes the smallest label of its
-messages, then every message the smallest label of its ids, until no label
-changes. Each round is two grouped minimums, which combine map-side, so an id
-shared by a huge number of messages costs one partial aggregate per task, not
-one hot task. Lineage is cut with ``checkpoint()`` every few rounds, so a lost
-executor recomputes at most those rounds.
+conversation id. Messages with the same two ids always belong together, so
+the search runs over the distinct (mailbox, ticket id, conversation id)
+pairs, each labelled with its smallest message id, and messages are labelled
+once at the end. A conversation holding a large share of the mail thus shrinks
+to its few pairs before any join.
+
+Components are found by min-label propagation: every id takes the smallest
+label of its pairs, then every pair the smallest label of its ids, until no
+label changes. Each round's labels are written to the shared folder, so a lost
+executor recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -17,53 +20,46 @@ from pyspark.sql import functions as F
 
 from deskstat.session import cut_lineage
 
-# Rounds between lineage cuts.
-CHECKPOINT_EVERY = 3
+IDS = ["mailbox", "ticket_id", "conversation_id"]
 
 
-def id_links(messages: DataFrame) -> DataFrame:
-    """(mailbox, node, message_id) edges; ticket and conversation ids are kept apart."""
+def id_links(pairs: DataFrame) -> DataFrame:
+    """(mailbox, node, pair) edges; ticket and conversation ids are kept apart."""
     nodes = F.array(
         F.when(F.col("ticket_id").isNotNull(), F.concat(F.lit("t:"), F.col("ticket_id"))),
         F.when(F.col("conversation_id").isNotNull(),
                F.concat(F.lit("c:"), F.col("conversation_id"))),
     )
-    return (messages.select("mailbox", "message_id", F.explode(nodes).alias("node"))
+    return (pairs.select("mailbox", "pair", F.explode(nodes).alias("node"))
             .where(F.col("node").isNotNull()))
 
 
 def connected_components(messages: DataFrame) -> DataFrame:
-    """``message_id``, ``mailbox``, ``component_id`` (smallest member id), ``component_size``."""
-    messages = cut_lineage(
-        messages.select("message_id", "mailbox", "ticket_id", "conversation_id"), "component_messages")
-    edges = cut_lineage(id_links(messages), "component_edges")
-    labels = messages.select("message_id", F.col("message_id").alias("label"))
-    cached = None
-    rounds = 0
-    while True:
-        node_label = (edges.join(labels, "message_id")
+    """``message_id``, ``mailbox``, ``component_id`` (smallest member id), ``component_size``.
+
+    A message with neither id is a component of its own.
+    """
+    messages = cut_lineage(messages.select("message_id", *IDS), "component_messages")
+    linked = F.col("ticket_id").isNotNull() | F.col("conversation_id").isNotNull()
+    # A pair is named by its smallest message id, which no other pair holds.
+    pairs = cut_lineage(messages.where(linked).groupBy(*IDS).agg(
+        F.min("message_id").alias("pair"), F.count("*").alias("messages")), "component_pairs")
+    edges = cut_lineage(id_links(pairs), "component_edges")
+    labels = pairs.select("pair", F.col("pair").alias("label"))
+    changed = True
+    while changed:
+        node_label = (edges.join(labels, "pair")
                       .groupBy("mailbox", "node").agg(F.min("label").alias("node_label")))
         proposed = (edges.join(node_label, ["mailbox", "node"])
-                    .groupBy("message_id").agg(F.min("node_label").alias("proposed")))
-        updated = (labels.join(proposed, "message_id", "left")
-                   .select("message_id", "label",
-                           F.least("label", F.coalesce("proposed", "label")).alias("new_label")))
-        rounds += 1
-        if rounds % CHECKPOINT_EVERY == 0:
-            updated = cut_lineage(updated, "component_labels")
-        else:
-            updated = updated.cache()
-        changed = updated.where(F.col("new_label") < F.col("label")).count()
-        # The full count above built this round; the previous round is no longer read.
-        if cached is not None:
-            cached.unpersist()
-        cached = updated if updated.is_cached else None
-        labels = updated.select("message_id", F.col("new_label").alias("label"))
-        if changed == 0:
-            break
-    sized = labels.groupBy("label").agg(F.count("*").alias("component_size"))
-    return (messages.select("message_id", "mailbox")
-            .join(labels, "message_id")
-            .join(sized, "label")
-            .select("message_id", "mailbox", F.col("label").alias("component_id"),
-                    F.col("component_size").cast("long").alias("component_size")))
+                    .groupBy("pair").agg(F.min("node_label").alias("new_label")))
+        updated = cut_lineage(labels.join(proposed, "pair"), "component_labels")
+        changed = not updated.where(F.col("new_label") < F.col("label")).isEmpty()
+        labels = updated.select("pair", F.col("new_label").alias("label"))
+    labelled = pairs.join(labels, "pair")
+    sized = labelled.groupBy("label").agg(F.sum("messages").alias("component_size"))
+    found = labelled.join(sized, "label").select(*IDS, "label", "component_size")
+    same_ids = [messages[c].eqNullSafe(found[c]) for c in IDS]
+    return messages.join(found, same_ids, "left").select(
+        messages["message_id"], messages["mailbox"],
+        F.coalesce("label", "message_id").alias("component_id"),
+        F.coalesce("component_size", F.lit(1)).cast("long").alias("component_size"))

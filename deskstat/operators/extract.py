@@ -3,7 +3,9 @@
 The folder map, the address directory and the desk list are bounded
 dimensions and are broadcast after a size check. The item rows are read
 once and shuffled once: one grouping by message_id both removes repeated
-exports and gathers each message's looked-up recipients in order.
+exports and gathers each message's looked-up sender and recipients. What the
+subject and body tell (ticket, notice, missing text) is read before that
+shuffle, so jobs that return no text send none through it.
 """
 
 from __future__ import annotations
@@ -23,6 +25,9 @@ from deskstat.operators.items import notice_flag
 from deskstat.schemas import MESSAGE_COLUMNS
 from deskstat.session import bounded_broadcast, cut_lineage
 
+# Position of the sender among the looked-up entries; recipients count from 0.
+SENDER = -1
+
 # Why extraction refuses an item, in the order the checks apply.
 REJECT_REASONS = (
     "no_to_text", "no_sender_address", "no_body", "no_subject", "malformed_ticket",
@@ -33,27 +38,29 @@ REJECT_REASONS = (
 def directory_entries(book: DataFrame) -> DataFrame:
     """Every directory entry's id, kind and address, broadcast after a size check.
 
-    Sender and recipient lookups both join this one relation, so an
-    extraction checks and broadcasts the directory once.
+    Sender and recipient lookups share one join with this relation.
     """
     return bounded_broadcast(book.select(
         F.col("entry_id").alias("_entry_id"), F.col("kind").alias("_kind"),
         F.col("smtp").alias("_smtp")))
 
 
-def resolve_sender(items: DataFrame, book: DataFrame, rules: Rules = DEFAULT_RULES,
-                   entries: DataFrame | None = None) -> DataFrame:
-    """Add ``sender`` and ``rule``: the directory fallback chain of extraction.
+def resolve_sender(items: DataFrame, book: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Look the sender up in the directory and add ``sender`` and ``sender_rule``."""
+    joined = items.join(directory_entries(book), F.col("sender_entry_id") == F.col("_entry_id"), "left")
+    return sender_from_entry(joined, rules)
+
+
+def sender_from_entry(items: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Add ``sender`` and ``sender_rule``: the directory fallback chain of extraction.
 
     No sender: unknown. A user with an address: that address. A user without
     one: the legacy alias of the raw address when it has the legacy prefix,
     unknown without a raw address, else internal. A list: its address, even
     if empty. Not in the directory: the raw address (NULL fails the item).
-    ``entries`` is a ready ``directory_entries(book)``, if one exists.
+    The sender's own directory entry is expected beside the item columns, as
+    ``directory_entries`` names it.
     """
-    if entries is None:
-        entries = directory_entries(book)
-    joined = items.join(entries, F.col("sender_entry_id") == F.col("_entry_id"), "left")
     alias = legacy_alias(F.col("sender_address"))
     user = F.col("_kind") == "user"
     has_smtp = F.coalesce(F.col("_smtp"), F.lit("")) != ""
@@ -73,71 +80,54 @@ def resolve_sender(items: DataFrame, book: DataFrame, rules: Rules = DEFAULT_RUL
         rule = rule.when(cond, F.lit(name))
     sender = sender.when(F.col("_entry_id").isNull(), F.col("sender_address"))
     rule = rule.otherwise(F.lit("outside"))
-    return (joined.withColumn("sender", sender).withColumn("sender_rule", rule)
+    return (items.withColumn("sender", sender).withColumn("sender_rule", rule)
             .drop("_entry_id", "_kind", "_smtp"))
 
 
-def _directory_users(book: DataFrame) -> DataFrame:
-    """Directory users with their address, empty when they have none."""
-    return bounded_broadcast(book.where(F.col("kind") == "user").select(
-        F.col("entry_id").alias("_entry_id"),
-        F.coalesce(F.col("smtp"), F.lit("")).alias("_smtp")))
+def dedupe_with_addresses(items: DataFrame, entries: DataFrame) -> DataFrame:
+    """One row per message_id, with its sender and recipients looked up in the directory.
 
+    Each item row becomes one element carrying the item's columns and small
+    elements with an entry id to look up: one for the sender, one for each
+    recipient. A single grouping by message_id then drops the copies (which
+    are identical, so any one stands for the item) and gathers the looked-up
+    entries, so the items are read once and shuffled once, and their columns
+    are never repeated per recipient. The grouping combines map-side, so an
+    item exported very many times reaches the shuffle about once per task.
 
-def recipient_entries(items: DataFrame, book: DataFrame) -> DataFrame:
-    """Per message, its recipients in order as directory-user addresses.
+    Elements with nothing to look up carry a key of their own that no entry
+    has, so a directory too large to broadcast doesn't gather them in one task.
 
-    A directory user contributes its address (empty if it has none); any
-    other entry contributes NULL, which stands for the message's whole To
-    text. Messages with an empty or NULL recipient list have no row.
-    """
-    exploded = items.select("message_id", F.posexplode("recipient_entry_ids").alias("pos", "entry"))
-    return (exploded.join(_directory_users(book), F.col("entry") == F.col("_entry_id"), "left")
-            .groupBy("message_id")
-            .agg(F.sort_array(F.collect_list(F.struct("pos", F.col("_smtp").alias("smtp"))))
-                 .alias("recipient_entries")))
-
-
-def dedupe_with_recipients(items: DataFrame, book: DataFrame,
-                           entries: DataFrame | None = None) -> DataFrame:
-    """One row per message_id, with ``recipient_entries`` looked up in the directory.
-
-    Each item row becomes one element carrying the whole item and one small
-    element per recipient carrying only its position and entry id; only the
-    small elements meet the broadcast directory. A single grouping by
-    message_id then drops the copies (which are identical, so any one stands
-    for the item) and gathers the recipients in order, so the items are read
-    once and shuffled once, and the large text columns are never repeated per
-    recipient. The grouping combines map-side, so an item exported very many
-    times reaches the shuffle about once per task. ``entries`` is a ready
-    ``directory_entries(book)``, if one exists.
+    ``entries`` is ``directory_entries(book)``. Adds the sender's entry under
+    the names used there, and ``recipient_entries``: in order, a directory
+    user's address (empty if it has none) or, for any other entry, NULL, which
+    stands for the whole To text. Without recipients it is NULL.
     """
-    if entries is None:
-        entries = directory_entries(book)
-    others = [c for c in items.columns if c != "message_id"]
+    others = [c for c in items.columns if c not in ("message_id", "recipient_entry_ids")]
     item = F.struct(*[F.col(c) for c in others])
     item_type = items.select(item.alias("item")).schema["item"].dataType
-    entry_type = items.schema["recipient_entry_ids"].dataType
-    ids = F.coalesce(F.col("recipient_entry_ids"), F.array().cast(entry_type))
+    no_item = F.lit(None).cast(item_type).alias("item")
+    no_entry = F.concat(F.lit("\0"), F.col("message_id").cast("string"))
+    ids = F.coalesce(F.col("recipient_entry_ids"), F.array().cast("array<string>"))
     elements = F.concat(
-        F.array(F.struct(F.lit(None).cast("int").alias("pos"),
-                         F.lit(None).cast(entry_type.elementType).alias("entry"),
-                         item.alias("item"))),
-        F.transform(ids, lambda e, i: F.struct(i.alias("pos"), e.alias("entry"),
-                                               F.lit(None).cast(item_type).alias("item"))))
+        F.array(
+            F.struct(F.lit(None).cast("int").alias("pos"), no_entry.alias("entry"), item.alias("item")),
+            F.struct(F.lit(SENDER).alias("pos"),
+                     F.coalesce("sender_entry_id", no_entry).alias("entry"), no_item)),
+        F.transform(ids, lambda e, i: F.struct(
+            i.alias("pos"), F.coalesce(e, no_entry).alias("entry"), no_item)))
     parts = (items.select("message_id", F.inline(elements))
              .join(entries, F.col("entry") == F.col("_entry_id"), "left"))
-    # A directory user stands for its address (empty if it has none); any
-    # other entry for NULL, the whole To text.
     user_smtp = F.when(F.col("_kind") == "user", F.coalesce(F.col("_smtp"), F.lit("")))
-    recipient = F.when(F.col("pos").isNotNull(),
-                       F.struct(F.col("pos"), user_smtp.alias("smtp")))
     grouped = parts.groupBy("message_id").agg(
         F.any_value("item", ignoreNulls=True).alias("_item"),
-        F.sort_array(F.collect_set(recipient)).alias("_entries"))
+        F.any_value(F.when(F.col("pos") == SENDER, F.struct("_entry_id", "_kind", "_smtp")),
+                    ignoreNulls=True).alias("_sender"),
+        F.sort_array(F.collect_set(F.when(
+            F.col("pos") > SENDER, F.struct("pos", user_smtp.alias("smtp"))))).alias("_recipients"))
     return grouped.select(
-        "message_id", "_item.*",
-        F.when(F.size("_entries") > 0, F.col("_entries")).alias("recipient_entries"))
+        "message_id", "_item.*", "_sender.*",
+        F.when(F.size("_recipients") > 0, F.col("_recipients")).alias("recipient_entries"))
 
 
 def recipients_from_entries(items: DataFrame) -> DataFrame:
@@ -152,11 +142,6 @@ def recipients_from_entries(items: DataFrame) -> DataFrame:
             .drop("recipient_entries"))
 
 
-def with_recipients(items: DataFrame, book: DataFrame) -> DataFrame:
-    """Add ``recipients`` (the text the report groups by) and ``needs_to_text``."""
-    return recipients_from_entries(items.join(recipient_entries(items, book), "message_id", "left"))
-
-
 def reject_reason(rules: Rules = DEFAULT_RULES) -> F.Column:
     """The first check an item fails, or NULL when extraction can process it."""
     to_missing = F.col("to_text").isNull()
@@ -164,9 +149,9 @@ def reject_reason(rules: Rules = DEFAULT_RULES) -> F.Column:
     checks = [
         F.col("needs_to_text") & to_missing,
         F.col("sender").isNull(),
-        F.col("body").isNull(),
-        F.col("subject").isNull(),
-        F.col("ticket.malformed"),
+        F.col("no_body"),
+        F.col("no_subject"),
+        F.col("malformed"),
         desk_sender & to_missing,
         F.col("sent_at").isNull(),
     ]
@@ -178,14 +163,17 @@ def reject_reason(rules: Rules = DEFAULT_RULES) -> F.Column:
 
 @dataclass
 class Extraction:
-    """Classified archive items: accepted messages and quarantined rejects."""
+    """Classified archive items: accepted messages and quarantined rejects.
+
+    Messages extracted without their texts lack the text columns.
+    """
 
     items: DataFrame
 
     @property
     def messages(self) -> DataFrame:
         return (self.items.where(F.col("reject_reason").isNull() & ~F.col("is_notice"))
-                .select(*MESSAGE_COLUMNS))
+                .select(*[c for c in MESSAGE_COLUMNS if c in self.items.columns]))
 
     @property
     def rejects(self) -> DataFrame:
@@ -226,39 +214,52 @@ def archived_mail(spark: SparkSession, items: DataFrame, folders: DataFrame,
             .join(scanned, "folder_id"))
 
 
+def read_texts(items: DataFrame, rules: Rules = DEFAULT_RULES, texts: bool = True) -> DataFrame:
+    """Replace subject, body and CC text by what extraction needs of them.
+
+    Adds the ticket's fields, ``is_notice``, ``no_subject`` and ``no_body``. The
+    cleaned texts themselves are kept only with ``texts``.
+    """
+    ticket = parse_ticket(clean_subject(F.col("subject"), rules), rules)
+    kept = [F.col("_ticket.subject_cut").alias("subject"), clean_body(F.col("body")).alias("body"),
+            F.col("cc_text").alias("cc")] if texts else []
+    others = [c for c in items.columns if c not in ("subject", "body", "cc_text")]
+    return items.withColumn("_ticket", ticket).select(
+        *others, "_ticket.ticket_id", "_ticket.is_crm", "_ticket.malformed",
+        notice_flag(F.col("subject"), rules).alias("is_notice"),
+        F.col("subject").isNull().alias("no_subject"), F.col("body").isNull().alias("no_body"),
+        *kept)
+
+
 def classify(items: DataFrame, book: DataFrame, desks: DataFrame,
-             rules: Rules = DEFAULT_RULES) -> DataFrame:
+             rules: Rules = DEFAULT_RULES, texts: bool = True) -> DataFrame:
     """Resolve addresses, clean text and set flags on archive mail, copies included."""
     markers = bounded_broadcast(desks.select("mailbox", "desk_marker"))
-    entries = directory_entries(book)
-    deduped = dedupe_with_recipients(items, book, entries)
-    resolved = recipients_from_entries(resolve_sender(deduped, book, rules, entries))
-    clean = clean_subject(F.col("subject"), rules)
-    out = (resolved.join(markers, "mailbox", "left")
-           .withColumn("ticket", parse_ticket(clean, rules)))
+    deduped = dedupe_with_addresses(read_texts(items, rules, texts), directory_entries(book))
+    out = (recipients_from_entries(sender_from_entry(deduped, rules))
+           .join(markers, "mailbox", "left"))
     final = (F.coalesce(F.col("sender").contains(F.col("desk_marker")), F.lit(False))
              & F.coalesce(F.col("to_text").contains("@"), F.lit(False)))
     return out.select(
-        "message_id", "mailbox", "archive_year", "folder_id", "sent_at",
-        F.col("ticket.ticket_id").alias("ticket_id"),
-        F.col("ticket.subject_cut").alias("subject"),
-        "sender", "sender_rule", "recipients",
-        clean_body(F.col("body")).alias("body"),
-        F.col("cc_text").alias("cc"),
+        "message_id", "mailbox", "archive_year", "folder_id", "sent_at", "ticket_id",
+        "sender", "sender_rule", "recipients", *(["subject", "body", "cc"] if texts else []),
         "folder_path", "conversation_id",
         final.alias("is_final_reply"),
         is_direct_path(F.col("folder_path"), rules).alias("is_direct_reply"),
         is_media_path(F.col("folder_path"), rules).alias("is_media"),
-        F.col("ticket.is_crm").alias("is_crm"),
-        F.month("sent_at").alias("month"),
-        notice_flag(F.col("subject"), rules).alias("is_notice"),
+        "is_crm", F.month("sent_at").alias("month"), "is_notice",
         reject_reason(rules).alias("reject_reason"),
     )
 
 
 def extract(spark: SparkSession, items: DataFrame, folders: DataFrame, book: DataFrame,
             desks: DataFrame, rules: Rules = DEFAULT_RULES,
-            archive_year: int | None = None, scanned: DataFrame | None = None) -> Extraction:
-    """Whole extraction of every mailbox's archives (or one year's); see ``Extraction``."""
+            archive_year: int | None = None, scanned: DataFrame | None = None,
+            texts: bool = True) -> Extraction:
+    """Whole extraction of every mailbox's archives (or one year's); see ``Extraction``.
+
+    Without ``texts``, messages have no subject, body or CC text, and none of
+    these is shuffled.
+    """
     archived = archived_mail(spark, items, folders, rules, archive_year, scanned)
-    return Extraction(classify(archived, book, desks, rules))
+    return Extraction(classify(archived, book, desks, rules, texts))

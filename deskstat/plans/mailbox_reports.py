@@ -23,7 +23,7 @@ def rows(spark: SparkSession, base_dir: str, reused: bool = False) -> DataFrame:
     once to the shared folder, so the raw items are extracted once, not once
     per aggregate.
     """
-    out = staged.narrow_report_rows(extraction(spark, base_dir).messages, ARCHIVE)
+    out = staged.narrow_report_rows(extraction(spark, base_dir, texts=False).messages, ARCHIVE)
     return cut_lineage(out, "report_rows") if reused else out
 
 

@@ -26,12 +26,15 @@ from deskstat.sources import tables as T
 ARCHIVE = ["mailbox", "archive_year"]
 
 
-def extraction(spark: SparkSession, base_dir: str, archive_year: int | None = None
-               ) -> ex.Extraction:
-    """Extraction of every mailbox archive, or of one archive year's."""
+def extraction(spark: SparkSession, base_dir: str, archive_year: int | None = None,
+               texts: bool = True) -> ex.Extraction:
+    """Extraction of every mailbox archive, or of one archive year's.
+
+    Jobs that return no subject, body or CC text leave them out with ``texts``.
+    """
     return ex.extract(spark, T.mail_items(spark, base_dir), T.mail_folders(spark, base_dir),
                       T.address_book(spark, base_dir), T.mail_desks(spark, base_dir),
-                      archive_year=archive_year)
+                      archive_year=archive_year, texts=texts)
 
 
 def _distinct_items(spark: SparkSession, base_dir: str, *cols: str) -> DataFrame:
@@ -88,9 +91,8 @@ def resolve_recipients(spark: SparkSession, base_dir: str) -> DataFrame:
             .where(F.col("item_class") == DEFAULT_RULES.mail_item_class)
             .select("message_id", "sender_entry_id", "sender_address", "recipient_entry_ids",
                     "to_text"))
-    entries = ex.directory_entries(book)
-    deduped = ex.dedupe_with_recipients(mail, book, entries)
-    out = ex.recipients_from_entries(ex.resolve_sender(deduped, book, entries=entries))
+    deduped = ex.dedupe_with_addresses(mail, ex.directory_entries(book))
+    out = ex.recipients_from_entries(ex.sender_from_entry(deduped))
     ok = F.col("sender").isNotNull() & ~(F.col("needs_to_text") & F.col("to_text").isNull())
     return out.where(ok).select("message_id", "recipients")
 
@@ -154,18 +156,18 @@ def extract_messages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def extract_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
-    return extraction(spark, base_dir).rejects
+    return extraction(spark, base_dir, texts=False).rejects
 
 
 def time_fields(spark: SparkSession, base_dir: str) -> DataFrame:
-    msgs = extract_messages(spark, base_dir)
+    msgs = extraction(spark, base_dir, texts=False).messages
     return msgs.select(
         "message_id", format_sent(F.col("sent_at")).alias("sent_text"), "month",
         F.lpad(F.col("month").cast("string"), 2, "0").alias("months_text"))
 
 
 def sender_resolution_mix(spark: SparkSession, base_dir: str) -> DataFrame:
-    items = extraction(spark, base_dir).items
+    items = extraction(spark, base_dir, texts=False).items
     return items.groupBy(*ARCHIVE, F.col("sender_rule").alias("rule")).agg(
         F.count("*").alias("items"), F.count_if(F.col("sender").isNull()).alias("no_address"))
 
@@ -176,7 +178,7 @@ def reject_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     One aggregation over the classified items gives both the reason counts
     and, through a window over that tiny result, each archive's mail total.
     """
-    items = extraction(spark, base_dir).items
+    items = extraction(spark, base_dir, texts=False).items
     counts = items.groupBy(*ARCHIVE, F.col("reject_reason").alias("reason")).agg(
         F.count("*").alias("rejects"))
     total = F.sum("rejects").over(Window.partitionBy(*ARCHIVE))

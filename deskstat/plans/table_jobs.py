@@ -18,7 +18,7 @@ from deskstat.plans.raw_items import ARCHIVE, extraction
 from deskstat.session import run_dir
 from deskstat.sources import message_csv, message_table as M, report_sink
 from deskstat.sources import tables as T
-from deskstat.operators.extract import folder_map
+from deskstat.operators.extract import Extraction, folder_map
 from deskstat.session import bounded_broadcast, cut_lineage
 
 
@@ -43,7 +43,7 @@ def extract_messages(spark: SparkSession, base_dir: str, path: str | None = None
 def extract_rejects(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
     """Write the items that extraction cannot process to the quarantine and return them."""
     path = path or run_dir(spark, "rejects")
-    M.write_rejects(extraction(spark, base_dir).rejects, path)
+    M.write_rejects(extraction(spark, base_dir, texts=False).rejects, path)
     return M.read_rejects(spark, path)
 
 
@@ -54,13 +54,9 @@ def rebuild_archive_partitions(spark: SparkSession, base_dir: str) -> DataFrame:
     extraction; the counts read back from the written tables.
     """
     base = run_dir(spark, "message_table")
-    ext = extraction(spark, base_dir)
-    items = ext.items.persist()
-    try:
-        M.write_messages(ext.messages, f"{base}/messages")
-        M.write_rejects(ext.rejects, f"{base}/rejects")
-    finally:
-        items.unpersist()
+    ext = Extraction(cut_lineage(extraction(spark, base_dir).items, "extracted"))
+    M.write_messages(ext.messages, f"{base}/messages")
+    M.write_rejects(ext.rejects, f"{base}/rejects")
     return M.partition_counts(spark, f"{base}/messages", f"{base}/rejects")
 
 
@@ -74,9 +70,8 @@ def messages_csv_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def thread_components(spark: SparkSession, base_dir: str) -> DataFrame:
-    msgs = extraction(spark, base_dir).messages.select(
-        "message_id", "mailbox", "ticket_id", "conversation_id")
-    return components.connected_components(msgs)
+    """Whole conversations of every mailbox, across ticket and conversation ids."""
+    return components.connected_components(extraction(spark, base_dir, texts=False).messages)
 
 
 def _summary(saved: dict[str, DataFrame], keys: list[str]) -> DataFrame:
@@ -110,13 +105,9 @@ def yearly_report_from_raw(spark: SparkSession, base_dir: str, year: int | None
     columns it needs, pruned to the year's partitions.
     """
     base = run_dir(spark, "yearly")
-    ext = extraction(spark, base_dir, year)
-    items = ext.items.persist()
-    try:
-        M.write_messages(ext.messages, f"{base}/messages")
-        M.write_rejects(ext.rejects, f"{base}/rejects")
-    finally:
-        items.unpersist()
+    ext = Extraction(cut_lineage(extraction(spark, base_dir, year).items, "extracted"))
+    M.write_messages(ext.messages, f"{base}/messages")
+    M.write_rejects(ext.rejects, f"{base}/rejects")
     messages = M.read_messages(spark, f"{base}/messages")
     if year is not None:
         messages = messages.where(F.col("archive_year") == year)

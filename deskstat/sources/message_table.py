@@ -66,10 +66,10 @@ def upsert_messages(spark: SparkSession, batch: DataFrame, path: str) -> None:
 
     Rows of the touched partitions that the batch does not replace are kept,
     the batch's rows are added, and only those partitions are rewritten. The
-    merged rows are checkpointed first, so the rewrite never reads the files
+    batch is computed once, and the merged rows are written aside first, so the rewrite never reads the files
     it replaces. Applying the same batch again gives the same table.
     """
-    batch = batch.select(*MESSAGES.fieldNames()).dropDuplicates(["message_id"])
+    batch = cut_lineage(batch.select(*MESSAGES.fieldNames()).dropDuplicates(["message_id"]), "batch")
     touched = bounded_broadcast(batch.select(*PARTITIONS).distinct())
     current = read_messages(spark, path).join(touched, PARTITIONS, "left_semi")
     kept = current.join(batch.select("message_id"), "message_id", "left_anti")

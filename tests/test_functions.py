@@ -90,10 +90,13 @@ def test_recipient_text(spark):
         (8, ["x-p", "x-q"], "p@y; q@y", "p@y; q@y; p@y; q@y"),
     ]
     items = spark.createDataFrame(
-        [(i, "s@x", r, t) for i, r, t, _ in rows],
-        "message_id long, sender string, recipient_entry_ids array<string>, to_text string")
-    got = {r.message_id: r.recipients
-           for r in extract.with_recipients(items, _book(spark)).collect()}
+        [(i, "x-s", "s@x", r, t) for i, r, t, _ in rows for _ in range(2)],
+        "message_id long, sender_entry_id string, sender_address string, "
+        "recipient_entry_ids array<string>, to_text string")
+    found = extract.dedupe_with_addresses(items, extract.directory_entries(_book(spark)))
+    out = extract.recipients_from_entries(extract.sender_from_entry(found)).collect()
+    assert len(out) == len(rows) and {r.sender for r in out} == {"s@x"}
+    got = {r.message_id: r.recipients for r in out}
     assert got == {i: want for i, _, _, want in rows}
 
 

@@ -85,3 +85,29 @@ def test_folder_walks_are_not_cut_by_the_recursion_row_limit(spark):
         assert pairs.count() == 3 + 2 + 1 + 30 * sum(4 + d for d in range(5))
     finally:
         spark.conf.set("spark.sql.cteRecursionRowLimit", before)
+
+
+def test_counting_jobs_shuffle_no_texts(spark):
+    plan = _plan(mailbox_reports.monthly_volume(spark, data_dir("sf0.001")))
+    shuffled = plan[:plan.index("FileScan")]
+    below_exchange = shuffled[shuffled.rindex("Exchange hashpartitioning(message_id"):]
+    grouped = below_exchange.splitlines()[1]
+    assert "no_body" in plan and "Aggregate" in grouped
+    for text in ("body#", "subject#", "cc_text#"):
+        assert text not in grouped
+
+
+def test_extraction_without_broadcasts_gives_the_same(spark, monkeypatch):
+    from deskstat.operators import extract
+    from deskstat.plans import raw_items
+
+    folder = data_dir("odd")
+    want = raw_items.extraction(spark, folder).items.collect()
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    monkeypatch.setattr(extract, "bounded_broadcast", lambda df: df)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = raw_items.extraction(spark, folder).items.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted(map(repr, got)) == sorted(map(repr, want))
