@@ -1,19 +1,19 @@
 """Suggest the business area of unfiled mail from the words of filed mail.
 
-A multinomial naive Bayes model over the distinct words of each message's
-subject and body, with add-one smoothing. Training counts, per area, the
-filed messages that contain each word; a map-side partial aggregate absorbs
-frequent words before the shuffle. Scoring joins each unfiled message's words
-to the model (broadcast when the model is within the checked size, shuffled
-otherwise, where adaptive execution splits skewed words), so only matched
-(message, area) pairs are ever formed. A message's score for area ``a`` is
+A multinomial naive Bayes model of each mailbox over the distinct words of its
+messages' subject and body, with add-one smoothing. Training counts, per
+mailbox and area, the filed messages that contain each word; a map-side partial
+aggregate absorbs frequent words before the shuffle. Scoring joins each unfiled
+message's words to its mailbox's model (broadcast when the model is within the
+checked size, shuffled otherwise, where adaptive execution splits skewed
+words). A message's score for area ``a`` is
 
     prior(a) - k * log(words(a) + vocabulary) + sum of log(1 + count(word, a))
 
 over its ``k`` known words, the sum running over the words that ``a`` has
-seen. Areas are the leaf folders of the tree, a set bounded by the folder
-dimension, so their parameters travel with the plan and every area is scored
-for every message without a join.
+seen. A mailbox's areas are leaf folders of its own tree, so their parameters
+are one short array per mailbox, and only areas of the message's own mailbox
+are ever suggested.
 """
 
 from __future__ import annotations
@@ -21,76 +21,67 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from deskstat.session import bounded_broadcast
+from deskstat.session import bounded_broadcast, cut_lineage
 
-# Words shorter than this are ignored.
-MIN_WORD_LENGTH = 2
-# Words in fewer filed messages than this are not part of the model.
-MIN_WORD_MESSAGES = 2
-MODEL_BROADCAST_ROWS = 5_000_000
-# Areas are leaf folders; more than this many means the folder map is wrong.
-MAX_AREAS = 10_000
 
-
-def message_words(messages: DataFrame) -> DataFrame:
-    """(message_id, word): the distinct lower-case words of subject and body."""
+def message_words(messages: DataFrame, *keys: str) -> DataFrame:
+    """``keys`` and ``word``: the distinct lower-case words of subject and body."""
     text = F.lower(F.concat_ws(" ", F.col("subject"), F.col("body")))
-    words = F.array_distinct(F.filter(F.split(text, r"[^\p{L}\p{N}]+"),
-                                      lambda w: F.length(w) >= MIN_WORD_LENGTH))
-    return messages.select("message_id", F.explode(words).alias("word"))
+    words = F.array_remove(F.array_distinct(F.split(text, r"[^\p{L}\p{N}]+")), "")
+    return messages.select(*keys, F.explode(words).alias("word"))
 
 
 def train(filed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Word counts per area, and each area's prior and smoothing denominator.
+    """Each mailbox's word weights, and the parameters of its areas.
 
-    ``filed`` has ``message_id``, ``area``, ``subject`` and ``body``. Returns
-    (``word``, ``area``, ``weight`` = log(1 + messages of the area with the
-    word)) and (``area``, ``prior``, ``log_denominator``).
+    ``filed`` has ``message_id``, ``mailbox``, ``area``, ``subject`` and
+    ``body``. Returns (``mailbox``, ``word``, ``seen``), where ``seen`` lists the
+    areas with the word and log(1 + their messages with it), and (``mailbox``,
+    ``areas``), where ``areas`` lists area, prior and smoothing denominator.
     """
-    words = message_words(filed).join(filed.select("message_id", "area"), "message_id")
-    counts = words.groupBy("area", "word").agg(F.count("*").alias("n"))
-    vocab_words = (words.groupBy("word").agg(F.count("*").alias("df"))
-                   .where(F.col("df") >= MIN_WORD_MESSAGES).select("word"))
-    counts = counts.join(vocab_words, "word", "left_semi").persist()
-    vocab = vocab_words.count()
-    all_docs = filed.count()
-    docs = filed.groupBy("area").agg(F.count("*").alias("docs"))
-    totals = counts.groupBy("area").agg(F.sum("n").alias("area_words"))
-    areas = docs.join(totals, "area", "left").select(
-        "area",
-        (F.log("docs") - F.log(F.lit(all_docs))).alias("prior"),
-        F.log(F.coalesce("area_words", F.lit(0)) + F.lit(vocab)).alias("log_denominator"))
-    model = counts.select("word", "area", F.log1p("n").alias("weight"))
+    counts = cut_lineage(message_words(filed, "mailbox", "area")
+                         .groupBy("mailbox", "area", "word").agg(F.count("*").alias("n")), "router_words")
+    model = counts.groupBy("mailbox", "word").agg(
+        F.collect_list(F.struct("area", F.log1p("n").alias("weight"))).alias("seen"))
+    vocabulary = counts.groupBy("mailbox").agg(F.count_distinct("word").alias("vocabulary"))
+    filed_messages = filed.groupBy("mailbox").agg(F.count("*").alias("all_messages"))
+    area_words = counts.groupBy("mailbox", "area").agg(F.sum("n").alias("area_words"))
+    smoothed = F.coalesce("area_words", F.lit(0)) + F.coalesce("vocabulary", F.lit(0))
+    areas = (filed.groupBy("mailbox", "area").agg(F.count("*").alias("messages"))
+             .join(area_words, ["mailbox", "area"], "left")
+             .join(vocabulary, "mailbox", "left")
+             .join(filed_messages, "mailbox")
+             .groupBy("mailbox").agg(F.collect_list(F.struct(
+                 "area", (F.log("messages") - F.log("all_messages")).alias("prior"),
+                 F.log(F.greatest(smoothed, F.lit(1))).alias("log_denominator"))).alias("areas")))
     return model, areas
 
 
-def _area_parameters(areas: DataFrame) -> F.Column:
-    rows = areas.limit(MAX_AREAS + 1).collect()
-    if len(rows) > MAX_AREAS:
-        raise ValueError(f"more than {MAX_AREAS} areas; check the folder map")
-    return F.array(*[F.struct(F.lit(r["area"]).alias("area"), F.lit(r["prior"]).alias("prior"),
-                              F.lit(r["log_denominator"]).alias("log_denominator"))
-                     for r in sorted(rows, key=lambda r: r["area"])])
-
-
 def suggest(unfiled: DataFrame, model: DataFrame, areas: DataFrame) -> DataFrame:
-    """Best area per unfiled message: ``message_id``, ``suggested_area``, ``score``."""
-    matched = message_words(unfiled).join(bounded_broadcast(model, MODEL_BROADCAST_ROWS), "word")
-    known = matched.groupBy("message_id").agg(F.count_distinct("word").alias("k"))
-    evidence = (matched.groupBy("message_id", "area").agg(F.sum("weight").alias("e"))
-                .groupBy("message_id")
-                .agg(F.map_from_entries(F.collect_list(F.struct("area", "e"))).alias("evidence")))
-    per_message = (unfiled.select("message_id")
-                   .join(known, "message_id", "left")
-                   .join(evidence, "message_id", "left")
-                   .select("message_id", F.coalesce("k", F.lit(0)).alias("k"), "evidence"))
-    scores = F.transform(_area_parameters(areas), lambda a: F.struct(
-        (a["prior"] - F.col("k") * a["log_denominator"]
-         + F.coalesce(F.element_at(F.col("evidence"), a["area"]), F.lit(0.0))).alias("score"),
+    """Best area per unfiled message: ``message_id``, ``suggested_area``, ``score``.
+
+    Without a known word the most frequent area wins; in a mailbox without
+    filed mail the suggestion is NULL. Of equal scores the last area by name wins.
+    """
+    words = message_words(unfiled, "mailbox", "message_id")
+    # The entry without an area counts the message's known words.
+    known = F.array(F.struct(F.lit(None).cast("string").alias("area"), F.lit(1.0).alias("weight")))
+    sums = (words.join(bounded_broadcast(model), ["mailbox", "word"])
+            .select("message_id", F.inline(F.concat("seen", known)))
+            .groupBy("message_id", "area").agg(F.sum("weight").alias("weight")))
+    no_area = F.col("area").isNull()
+    evidence = sums.groupBy("message_id").agg(
+        F.max(F.when(no_area, F.col("weight"))).alias("k"),
+        F.map_from_entries(F.collect_list(F.when(~no_area, F.struct("area", "weight")))).alias("evidence"))
+    scores = F.transform("areas", lambda a: F.struct(
+        (a["prior"] - F.coalesce("k", F.lit(0.0)) * a["log_denominator"]
+         + F.coalesce(F.element_at("evidence", a["area"]), F.lit(0.0))).alias("score"),
         a["area"].alias("area")))
-    best = F.array_max(scores)
-    return per_message.select("message_id", best["area"].alias("suggested_area"),
-                              best["score"].alias("score"))
+    return (unfiled.select("message_id", "mailbox")
+            .join(evidence, "message_id", "left")
+            .join(bounded_broadcast(areas), "mailbox", "left")
+            .withColumn("best", F.array_max(scores))
+            .select("message_id", F.col("best.area").alias("suggested_area"), "best.score"))
 
 
 def accuracy(predicted: DataFrame, truth: DataFrame) -> float:

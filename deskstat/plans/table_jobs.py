@@ -125,13 +125,13 @@ def yearly_report_from_raw(spark: SparkSession, base_dir: str, year: int | None
 def area_router(spark: SparkSession, base_dir: str) -> DataFrame:
     """Suggested business area of every mail item not filed in an archive.
 
-    Trained on the accepted archive messages outside spam folders, by the
-    words of their subject and body.
+    Trained per mailbox on its accepted archive messages outside spam folders,
+    by the words of their subject and body.
     """
     ext = extraction(spark, base_dir)
     # Training reads the filed messages several times; write them once.
     filed = cut_lineage(staged.report_rows(ext.messages)
-                        .select("message_id", "area", "subject", "body")
+                        .select("message_id", "mailbox", "area", "subject", "body")
                         .where(F.col("area").isNotNull()), "router_filed")
     model, areas = router.train(filed)
     archived = folder_map(spark, T.mail_folders(spark, base_dir)).select("folder_id")

@@ -123,7 +123,8 @@ def _made_up_mail(spark, n):
         body = "" if i % 11 == 0 else f"the data for {words[(i + 1) % 3]}, thanks\r\nregards"
         rows.append((i, area, subject, body))
     rows.append((n, "Banks", "", None))
-    return spark.createDataFrame(rows, "message_id long, area string, subject string, body string")
+    return (spark.createDataFrame(rows, "message_id long, area string, subject string, body string")
+            .withColumn("mailbox", F.lit("desk")))
 
 
 def test_router_held_out_accuracy(spark):
@@ -142,6 +143,22 @@ def test_router_suggests_for_every_unfiled_item(spark):
     assert out.count() == out.select("message_id").distinct().count()
 
 
+def test_router_suggests_only_areas_of_the_same_mailbox(spark):
+    # Made-up mail: the words of "a" all point to an area that only "b" has.
+    schema = "message_id long, mailbox string, area string, subject string, body string"
+    filed = spark.createDataFrame([
+        (1, "a", "Prices", "inflation", "index"), (2, "a", "Prices", "hicp", None),
+        (3, "a", "Banks", "loans", ""), (4, "b", "Trade", "exports", "imports"),
+    ], schema)
+    unfiled = spark.createDataFrame([
+        (11, "a", None, "exports", "imports"), (12, "a", None, "loans", "loans"),
+        (13, "b", None, "inflation", None), (14, "c", None, "loans", None), (15, "a", None, None, None),
+    ], schema)
+    got = {r.message_id: r.suggested_area
+           for r in router.suggest(unfiled, *router.train(filed)).collect()}
+    assert got == {11: "Prices", 12: "Banks", 13: "Trade", 14: None, 15: "Prices"}
+
+
 def test_report_sink_writes_each_table(spark):
     tables = {"a": spark.range(3).withColumn("archive_year", F.lit(2024)),
               "b": spark.range(2).withColumn("archive_year", F.lit(2023))}
