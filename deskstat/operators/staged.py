@@ -37,10 +37,6 @@ def load_extracted_mail(staged: DataFrame, rules: Rules = DEFAULT_RULES) -> Data
     )
 
 
-def spam_mask(messages: DataFrame, rules: Rules = DEFAULT_RULES) -> F.Column:
-    return is_spam_path(F.col("folder_path"), rules)
-
-
 def report_rows(messages: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Rows the report counts: everything not filed in a spam folder.
 

@@ -94,7 +94,8 @@ def within_cap(turnaround: DataFrame, keys: list[str], caps: dict[str, int]) ->
 def reply_marks(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Per thread: first and last inbound time, and the first final reply.
 
-    Inbound messages are those that are not final replies. ``first_reply``
+    Inbound messages are those that the desk did not send (``is_own``), so its
+    notes to colleagues neither open nor reopen a thread. ``first_reply``
     is the earliest final reply's time and area; among replies sent in the
     same second, the first area by name wins, and a reply without an area
     only when no tied reply has one. One grouped aggregate, combined
@@ -102,11 +103,12 @@ def reply_marks(rows: DataFrame, keys: list[str]) -> DataFrame:
     """
     timed = rows.where(F.col("thread_key").isNotNull() & F.col("sent_at").isNotNull())
     final = F.col("is_final_reply")
+    inbound = F.when(~final & ~F.col("is_own"), F.col("sent_at"))
     reply = F.struct(F.col("sent_at").alias("at"), F.col("area").isNull().alias("no_area"),
                      F.col("area").alias("area"))
     marks = timed.groupBy(*keys, "thread_key").agg(
-        F.min(F.when(~final, F.col("sent_at"))).alias("first_inbound"),
-        F.max(F.when(~final, F.col("sent_at"))).alias("last_inbound"),
+        F.min(inbound).alias("first_inbound"),
+        F.max(inbound).alias("last_inbound"),
         F.min(F.when(final, reply)).alias("_reply"),
     )
     return marks.select(*keys, "thread_key", "first_inbound", "last_inbound",

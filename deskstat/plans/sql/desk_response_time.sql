@@ -1,9 +1,10 @@
 -- Weekend-adjusted time from a thread's first inbound message to its first final reply, per reply area.
 WITH {{report_rows}},
-timed AS (SELECT * FROM rows WHERE thread_key IS NOT NULL AND sent_at IS NOT NULL),
+timed AS (SELECT r.*, EXISTS (SELECT 1 FROM mail_desks d WHERE contains(r.sender, d.desk_marker)) AS is_own
+  FROM rows r WHERE thread_key IS NOT NULL AND sent_at IS NOT NULL),
 marks AS (
   SELECT archive_year, thread_key,
-         min(sent_at) FILTER (WHERE NOT is_final_reply) AS first_sent,
+         min(sent_at) FILTER (WHERE NOT is_final_reply AND NOT is_own) AS first_sent,
          min(sent_at) FILTER (WHERE is_final_reply) AS last_sent
   FROM timed GROUP BY archive_year, thread_key
 ),

@@ -2,9 +2,11 @@
 WITH {{report_rows}},
 marks AS (
   SELECT archive_year, thread_key,
-         max(sent_at) FILTER (WHERE NOT is_final_reply) AS last_inbound,
+         max(sent_at) FILTER (WHERE NOT is_final_reply AND NOT is_own) AS last_inbound,
          min(sent_at) FILTER (WHERE is_final_reply) AS first_reply_at
-  FROM rows WHERE thread_key IS NOT NULL AND sent_at IS NOT NULL
+  FROM (SELECT r.*, EXISTS (SELECT 1 FROM mail_desks d WHERE contains(r.sender, d.desk_marker)) AS is_own
+        FROM rows r)
+  WHERE thread_key IS NOT NULL AND sent_at IS NOT NULL
   GROUP BY archive_year, thread_key
 ),
 m AS (

@@ -14,7 +14,7 @@ from deskstat.config import DEFAULT_RULES
 from deskstat.functions.text import in_regular_scope
 from deskstat.functions.timefmt import days
 from deskstat.operators import metrics, report, staged, threads
-from deskstat.sources.tables import extracted_mail
+from deskstat.sources.tables import extracted_mail, mail_desks
 
 YEAR = ["archive_year"]
 
@@ -155,11 +155,21 @@ def approx_turnaround_quantiles(spark: SparkSession, base_dir: str) -> DataFrame
     return report.approx_turnaround_quantiles(rows(spark, base_dir), YEAR)
 
 
+def _reply_marks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reply marks of every thread; staged rows name no mailbox, so any desk's mail is own mail."""
+    markers = mail_desks(spark, base_dir).agg(F.collect_set("desk_marker")).scalar()
+    own = F.exists("markers", lambda marker: F.col("sender").contains(marker))
+    sent = (staged.narrow_report_rows(typed_messages(spark, base_dir), [*YEAR, "sender"])
+            .withColumn("markers", markers)
+            .withColumn("is_own", F.coalesce(own, F.lit(False))))
+    return threads.reply_marks(sent, YEAR)
+
+
 def thread_reopen_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of answered threads that get a new inbound message after the first final reply."""
-    return threads.reopen_rate(threads.reply_marks(rows(spark, base_dir), YEAR), YEAR)
+    return threads.reopen_rate(_reply_marks(spark, base_dir), YEAR)
 
 
 def desk_response_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """Time from a thread's first inbound message to the desk's first final reply, per area."""
-    return threads.response_times(threads.reply_marks(rows(spark, base_dir), YEAR), YEAR)
+    return threads.response_times(_reply_marks(spark, base_dir), YEAR)

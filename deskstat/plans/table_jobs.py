@@ -84,16 +84,24 @@ def _summary(saved: dict[str, DataFrame], keys: list[str]) -> DataFrame:
     return out
 
 
+def _write_sheets(saved: dict[str, DataFrame], path: str, keys: tuple[str, ...] = ()) -> None:
+    """Write the labelled sheets of every archive year that the report covers."""
+    years = saved["general_statistics"].select("archive_year").distinct().collect()
+    for (year,) in sorted(years):
+        report_sink.write_sheets(report.report_sheets(saved, year, keys), f"{path}/{year}")
+
+
 def yearly_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The seven report tables of every staged archive year, written as Parquet.
+    """The seven report tables of every staged archive year, as Parquet and as labelled sheets.
 
     Returns the rows written per table and year.
     """
-    rows = staged_reports.rows(spark, base_dir).persist()
+    base = run_dir(spark, "report")
+    rows = cut_lineage(staged_reports.rows(spark, base_dir), "report_rows")
     tables = report.annual_report(rows, ["archive_year"])
-    written = report_sink.write_report(tables, run_dir(spark, "report"))
-    rows.unpersist()
-    return _summary(report_sink.read_report(spark, written, tables), ["archive_year"])
+    saved = report_sink.read_report(spark, report_sink.write_report(tables, f"{base}/tables"), tables)
+    _write_sheets(saved, f"{base}/sheets")
+    return _summary(saved, ["archive_year"])
 
 
 def yearly_report_from_raw(spark: SparkSession, base_dir: str, year: int | None = None
@@ -111,14 +119,11 @@ def yearly_report_from_raw(spark: SparkSession, base_dir: str, year: int | None
     messages = M.read_messages(spark, f"{base}/messages")
     if year is not None:
         messages = messages.where(F.col("archive_year") == year)
-    rows = staged.narrow_report_rows(messages, ["mailbox", "archive_year"]).persist()
+    rows = cut_lineage(staged.narrow_report_rows(messages, ARCHIVE), "report_rows")
     tables = report.annual_report(rows, ARCHIVE)
     written = report_sink.write_report(tables, f"{base}/report")
-    rows.unpersist()
     saved = report_sink.read_report(spark, written, tables)
-    if year is not None:
-        report_sink.write_sheets(report.report_sheets(saved, year, ("mailbox",)),
-                                 f"{base}/sheets/{year}")
+    _write_sheets(saved, f"{base}/sheets", ("mailbox",))
     return _summary(saved, ARCHIVE)
 
 

@@ -3,6 +3,7 @@
 from datetime import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from deskstat.operators import threads
 
@@ -35,12 +36,23 @@ def marks(spark):
         (2024, None, dt(2024, 1, 18, 8), False, "Inbox"),
         (2024, None, dt(2024, 1, 18, 9), True, "Banks"),
     ]
-    return threads.reply_marks(spark.createDataFrame(rows, SCHEMA), ["archive_year"]).cache()
+    # F: the desk's own notes to colleagues neither open nor reopen the thread.
+    own = [
+        (2024, "F", dt(2024, 1, 18, 8), False, "Inbox"),
+        (2024, "F", dt(2024, 1, 18, 12), False, "Inbox"),
+    ]
+    rows += [
+        (2024, "F", dt(2024, 1, 18, 9), False, "Inbox"),
+        (2024, "F", dt(2024, 1, 18, 10), True, "Trade"),
+    ]
+    sent = (spark.createDataFrame(rows, SCHEMA).withColumn("is_own", F.col("is_final_reply"))
+            .union(spark.createDataFrame(own, SCHEMA).withColumn("is_own", F.lit(True))))
+    return threads.reply_marks(sent, ["archive_year"]).cache()
 
 
 def test_reopen_rate(marks):
     got = [tuple(r) for r in threads.reopen_rate(marks, ["archive_year"]).collect()]
-    assert got == [(2024, 1, 4, 2, 0.5)]
+    assert got == [(2024, 1, 5, 2, 0.4)]
 
 
 def test_response_times(marks):
@@ -49,4 +61,5 @@ def test_response_times(marks):
     assert got == {
         "Banks": (2, (3600 + 144000) // 2, 1, "0 days 20 hours"),
         "Alpha": (1, 3600, 1, "0 days 01 hours"),
+        "Trade": (1, 3600, 1, "0 days 01 hours"),
     }
