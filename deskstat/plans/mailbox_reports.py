@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskstat.config import DEFAULT_RULES
-from deskstat.operators import metrics, report, sketches, staged, threads
+from deskstat.operators import inbound, metrics, report, sketches, staged, threads
 from deskstat.plans.raw_items import ARCHIVE, extraction
 from deskstat.session import bounded_broadcast, cut_lineage
 from deskstat.sources.tables import mail_desks
@@ -75,21 +75,30 @@ def approx_distinct_threads(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.coalesce(F.col("estimate"), F.lit(0)).cast("long").alias("threads_estimate")))
 
 
-def _reply_marks(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Reply marks of every thread; a mailbox's own mail carries its desk's marker."""
+def _sent(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Report rows with ``is_own``: a mailbox's own mail carries its desk's marker."""
     messages = extraction(spark, base_dir, texts=False).messages
     desks = bounded_broadcast(mail_desks(spark, base_dir).select("mailbox", "desk_marker"))
     own = F.coalesce(F.col("sender").contains(F.col("desk_marker")), F.lit(False))
-    sent = (staged.narrow_report_rows(messages, [*ARCHIVE, "sender"])
+    return (staged.narrow_report_rows(messages, ["message_id", *ARCHIVE, "sender"])
             .join(desks, "mailbox", "left").withColumn("is_own", own))
-    return threads.reply_marks(sent, ARCHIVE)
 
 
 def thread_reopen_rate_by_mailbox(spark: SparkSession, base_dir: str) -> DataFrame:
     """Answered threads of every mailbox archive per month, and the share reopened."""
-    return threads.reopen_rate(_reply_marks(spark, base_dir), ARCHIVE)
+    return threads.reopen_rate(threads.reply_marks(_sent(spark, base_dir), ARCHIVE), ARCHIVE)
 
 
 def desk_response_time_by_mailbox(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each desk's time from a thread's first inbound message to its first final reply, per area."""
-    return threads.response_times(_reply_marks(spark, base_dir), ARCHIVE)
+    return threads.response_times(threads.reply_marks(_sent(spark, base_dir), ARCHIVE), ARCHIVE)
+
+
+def open_queries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every query still waiting for a desk's reply, with its area and waiting time."""
+    return inbound.open_queries(cut_lineage(_sent(spark, base_dir), "sent_messages"))
+
+
+def queries_by_organisation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Queries of every mailbox archive per sender's mail domain, and how many were answered."""
+    return inbound.queries_by_organisation(_sent(spark, base_dir))
