@@ -170,10 +170,14 @@ class Extraction:
 
     items: DataFrame
 
+    @property
+    def accepted(self) -> DataFrame:
+        """Accepted messages with all columns, also those that the message table leaves out."""
+        return self.items.where(F.col("reject_reason").isNull() & ~F.col("is_notice"))
+
     @property
     def messages(self) -> DataFrame:
-        return (self.items.where(F.col("reject_reason").isNull() & ~F.col("is_notice"))
-                .select(*[c for c in MESSAGE_COLUMNS if c in self.items.columns]))
+        return self.accepted.select(*[c for c in MESSAGE_COLUMNS if c in self.items.columns])
 
     @property
     def rejects(self) -> DataFrame:

@@ -2,9 +2,8 @@
 
 The tree is a small fixed dimension held as an adjacency list. Walks over it
 are recursive common table expressions, so the depth of the tree never turns
-into a loop of jobs on the driver. Each walk carries a proven row bound as
-its ``LIMIT`` (see ``walk_row_bound``), so a large tree is never stopped by
-the session's default row limit for recursion.
+into a loop of jobs on the driver. Each walk ends in ``LIMIT ALL``, so a large
+tree is never stopped by the session's default row limit for recursion.
 """
 
 from __future__ import annotations
@@ -114,3 +113,25 @@ def folder_item_counts(spark: SparkSession, items: DataFrame, folders: DataFrame
             .select("folder_id", "path",
                     F.coalesce("direct_items", F.lit(0)).cast("long").alias("direct_items"),
                     F.coalesce("subtree_items", F.lit(0)).cast("long").alias("subtree_items")))
+
+
+def exclusion_effect(spark: SparkSession, messages: DataFrame, folders: DataFrame,
+                     rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """What extraction would lose if one folder name were excluded, for every name.
+
+    Excluding a name drops each archive folder that has it, with its subtree.
+    ``messages`` has ``folder_id`` and ``is_final_reply``; they are counted per
+    folder first, so only small counts meet the tree.
+    """
+    archived = (scanned_folders(spark, folders, rules).where(F.col("depth") > 0)
+                .select("folder_id", "mailbox", "archive_year"))
+    named = (folders.join(archived.select("folder_id"), "folder_id", "left_semi")
+             .select(F.col("folder_id").alias("ancestor_id"), "name"))
+    lost = (folder_ancestors(spark, folders).join(named, "ancestor_id")
+            .select("folder_id", "name").distinct().join(archived, "folder_id"))
+    filed = messages.groupBy("folder_id").agg(
+        F.count("*").alias("messages"), F.count_if("is_final_reply").alias("final_replies"))
+    return (lost.join(filed, "folder_id", "left").groupBy("mailbox", "archive_year", "name").agg(
+        F.count("*").alias("folders"),
+        F.coalesce(F.sum("messages"), F.lit(0)).alias("messages"),
+        F.coalesce(F.sum("final_replies"), F.lit(0)).alias("final_replies")))

@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskstat.config import DEFAULT_RULES
-from deskstat.operators import inbound, metrics, report, sketches, staged, threads
+from deskstat.operators import folders, inbound, metrics, report, sketches, staged, threads
 from deskstat.plans.raw_items import ARCHIVE, extraction
 from deskstat.session import bounded_broadcast, cut_lineage
-from deskstat.sources.tables import mail_desks
+from deskstat.sources.tables import mail_desks, mail_folders
 
 
 def rows(spark: SparkSession, base_dir: str, reused: bool = False) -> DataFrame:
@@ -76,12 +76,18 @@ def approx_distinct_threads(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _sent(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Report rows with ``is_own``: a mailbox's own mail carries its desk's marker."""
-    messages = extraction(spark, base_dir, texts=False).messages
+    """Report rows with ``is_own`` and ``is_colleague``.
+
+    A mailbox's own mail carries its desk's marker. Colleagues are all others
+    whose entry is in the address directory.
+    """
+    messages = extraction(spark, base_dir, texts=False).accepted
     desks = bounded_broadcast(mail_desks(spark, base_dir).select("mailbox", "desk_marker"))
     own = F.coalesce(F.col("sender").contains(F.col("desk_marker")), F.lit(False))
-    return (staged.narrow_report_rows(messages, ["message_id", *ARCHIVE, "sender"])
-            .join(desks, "mailbox", "left").withColumn("is_own", own))
+    in_directory = ~F.col("sender_rule").isin("none", "outside")
+    return (staged.narrow_report_rows(messages, ["message_id", *ARCHIVE, "sender", "sender_rule"])
+            .join(desks, "mailbox", "left").withColumn("is_own", own)
+            .withColumn("is_colleague", ~F.col("is_own") & in_directory))
 
 
 def thread_reopen_rate_by_mailbox(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -102,3 +108,19 @@ def open_queries(spark: SparkSession, base_dir: str) -> DataFrame:
 def queries_by_organisation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Queries of every mailbox archive per sender's mail domain, and how many were answered."""
     return inbound.queries_by_organisation(_sent(spark, base_dir))
+
+
+def daily_backlog(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many queries wait for each desk's reply at the end of every day."""
+    return inbound.daily_backlog(cut_lineage(_sent(spark, base_dir), "sent_messages"))
+
+
+def area_answer_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long the business areas take to answer what each desk hands over to them."""
+    return inbound.area_answer_time(_sent(spark, base_dir))
+
+
+def folder_exclusion_effect(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Folders and messages that extraction would lose by excluding each folder name."""
+    messages = extraction(spark, base_dir, texts=False).accepted
+    return folders.exclusion_effect(spark, messages, mail_folders(spark, base_dir))
