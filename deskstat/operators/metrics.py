@@ -7,7 +7,7 @@ keys: ``["archive_year"]`` for one desk's report, or ``["mailbox",
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskstat.config import DEFAULT_RULES, Rules
@@ -139,3 +139,26 @@ def cohort(rows: DataFrame, final: bool | None = None, direct: bool | None = Non
         if value is not None:
             cond = cond & (F.col(name) == F.lit(value))
     return rows.where(cond)
+
+
+def yearly_history(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Each mailbox's load and speed per archive year, and how its queries changed.
+
+    ``carried_over`` counts the queries that an earlier archive year has too;
+    ``queries_change`` is NULL unless the year just before has messages.
+    """
+    keys = ["mailbox", "archive_year"]
+    totals = rows.groupBy(*keys).agg(
+        F.count("*").alias("messages"), F.count_if(_final()).alias("final_replies"))
+    first_year = F.min("archive_year").over(Window.partitionBy("mailbox", "thread_key"))
+    queries = (rows.where(F.col("thread_key").isNotNull()).select(*keys, "thread_key").distinct()
+               .withColumn("first_year", first_year)
+               .groupBy(*keys).agg(F.count("*").alias("queries"),
+                                   F.count_if(F.col("first_year") < F.col("archive_year")).alias("carried_over")))
+    year_before = Window.partitionBy("mailbox").orderBy("archive_year").rangeBetween(-1, -1)
+    close = avg_close_time(rows, keys, rules).select(*keys, F.col("avg_seconds").alias("avg_close_seconds"))
+    return (totals.join(queries, keys, "left").fillna(0, ["queries", "carried_over"])
+            .withColumn("queries_change", F.col("queries") - F.first("queries").over(year_before))
+            .join(close, keys, "left")
+            .select(*keys, "messages", "final_replies", "queries", "carried_over", "queries_change",
+                    "avg_close_seconds"))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskstat.config import DEFAULT_RULES, KPI_LABELS, Rules
 from deskstat.functions.timefmt import days, duration_label, turnaround_seconds
 from deskstat.operators import metrics, sketches, threads
+from deskstat.session import bounded_broadcast, cut_lineage
 
 def _final() -> F.Column:
     return F.col("is_final_reply")
@@ -232,11 +233,6 @@ REPORT_SHEETS: dict[str, tuple[str, dict[str, str]]] = {
 }
 
 
-def order_report(name: str, df: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of a report table in key order: the grouping keys, then the table's own."""
-    return df.orderBy(*keys, *REPORT_ORDER.get(name, ()))
-
-
 def report_sheets(tables: dict[str, DataFrame], archive_year: int,
                   keys: tuple[str, ...] = ()) -> dict[str, DataFrame]:
     """One archive year's tables as the service report's labelled sheets.
@@ -261,3 +257,55 @@ def report_sheets(tables: dict[str, DataFrame], archive_year: int,
             *keys, *[F.col(c).alias(label) for c, label in labels.items()])
         out[sheet] = view
     return out
+
+
+def numbered(df: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """Add ``line``, which numbers the rows of each key from 1 in the order of a column.
+
+    Rows are split by range and numbered within each part; the counts of the
+    parts before give the rest, so no task sorts all rows of a key.
+    """
+    parts = cut_lineage(df.repartitionByRange(*keys, order).withColumn("_part", F.spark_partition_id()), "lines")
+    before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (parts.groupBy(*keys, "_part").agg(F.count("*").alias("_n"))
+               .select(*keys, "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before")))
+    in_part = F.row_number().over(Window.partitionBy(*keys, "_part").orderBy(order))
+    return (parts.withColumn("_line", in_part).join(bounded_broadcast(offsets), [*keys, "_part"])
+            .withColumn("line", (F.col("_line") + F.col("_before")).cast("int"))
+            .drop("_part", "_line", "_before"))
+
+
+def sheet_cells(tables: dict[str, DataFrame], keys: list[str]) -> DataFrame:
+    """The report tables as cells of labelled sheets: sheet, line, label, heading and value.
+
+    Line 0 of every sheet holds its headings, so a sheet without lines keeps
+    them; there ``label`` is the heading of the labels and ``value`` is NULL.
+    """
+    archives = cut_lineage(tables["general_statistics"].select(*keys).distinct(), "archives")
+    cells = []
+    for name, df in tables.items():
+        sheet, labels = REPORT_SHEETS[name]
+        (label, label_heading), *columns = labels.items()
+        headings = {column: F.lit(heading) for column, heading in columns}
+        if name == "general_statistics":
+            headings = {"value": F.col("archive_year").cast("string")}
+        elif name == "area_month_matrix":
+            headings = {f"m{m:02d}": F.lit(str(m)) for m in range(1, 13)}
+        # Only this sheet grows with the mail; the others have a line per area, month or less.
+        order = REPORT_ORDER[name][0]
+        if name == "media_turnaround":
+            lines = numbered(df, keys, order)
+        else:
+            lines = df.withColumn("line", F.row_number().over(Window.partitionBy(*keys).orderBy(order)))
+        values = F.array(*[F.struct(heading.alias("heading"), F.col(column).cast("string").alias("value"))
+                           for column, heading in headings.items()])
+        cells.append(lines.select(*keys, F.lit(sheet).alias("sheet"), "line",
+                                  F.col(label).cast("string").alias("label"), F.inline(values))
+                     .where(F.col("value").isNotNull()))
+        cells.append(archives.select(
+            *keys, F.lit(sheet).alias("sheet"), F.lit(0).alias("line"), F.lit(label_heading).alias("label"),
+            F.explode(F.array(*headings.values())).alias("heading"), F.lit(None).cast("string").alias("value")))
+    out = cells[0]
+    for more in cells[1:]:
+        out = out.unionByName(more)
+    return out

@@ -90,3 +90,28 @@ def accuracy(predicted: DataFrame, truth: DataFrame) -> float:
            .agg(F.avg((F.col("suggested_area") == F.col("area")).cast("double")).alias("a"))
            .first())
     return float(row["a"]) if row and row["a"] is not None else 0.0
+
+
+def accuracy_by_mailbox(filed: DataFrame) -> DataFrame:
+    """How often suggestions for held-out messages are right, next to always naming the top area.
+
+    ``filed`` also has ``held_out``; the model learns from the other rows only.
+    In a mailbox without these, nothing is suggested and every share is 0.
+    """
+    trained, tested = filed.where(~F.col("held_out")), filed.where("held_out")
+    suggested = suggest(tested, *train(trained)).select("message_id", "suggested_area")
+    counts = trained.groupBy("mailbox", "area").agg(F.count("*").alias("n"))
+    # The most frequent area, and the first by name among equals.
+    top = counts.groupBy("mailbox").agg(
+        F.sum("n").alias("trained"), F.max("n").alias("most")).join(counts, "mailbox").where(
+        F.col("n") == F.col("most")).groupBy("mailbox", "trained").agg(F.min("area").alias("top_area"))
+    return (tested.select("message_id", "mailbox", "area").join(suggested, "message_id")
+            .join(bounded_broadcast(top), "mailbox", "left")
+            .groupBy("mailbox").agg(
+                F.coalesce(F.max("trained"), F.lit(0)).alias("trained"),
+                F.count("*").alias("tested"),
+                F.count_if(F.col("suggested_area") == F.col("area")).alias("correct"),
+                F.count_if(F.col("top_area") == F.col("area")).alias("_top"))
+            .select("mailbox", "trained", "tested", "correct",
+                    (F.col("correct") / F.col("tested")).alias("accuracy"),
+                    (F.col("_top") / F.col("tested")).alias("baseline")))

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskstat.config import DEFAULT_RULES
-from deskstat.operators import components, items as it, report, router, staged
-from deskstat.plans import staged_reports
+from deskstat.functions.text import area_of, is_spam_path
+from deskstat.operators import components, items as it, metrics, report, router, staged
+from deskstat.plans import mailbox_reports, staged_reports
 from deskstat.plans.raw_items import ARCHIVE, extraction
 from deskstat.session import run_dir
 from deskstat.sources import message_csv, message_table as M, report_sink
@@ -147,3 +148,49 @@ def area_router(spark: SparkSession, base_dir: str) -> DataFrame:
                           .dropDuplicates(["message_id"]), "router_unfiled")
     suggested = router.suggest(unfiled, model, areas)
     return unfiled.select("message_id", "mailbox", "folder_id").join(suggested, "message_id")
+
+
+def area_router_accuracy(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often the area suggestion is right, per mailbox, on queries that desks filed by hand.
+
+    A fifth of the queries, by id, is held out; the model learns from the others.
+    """
+    folders = T.mail_folders(spark, base_dir).select("folder_id", area_of(F.col("path")).alias("area"))
+    filed = T.filed_queries(spark, base_dir).join(bounded_broadcast(folders), "folder_id").select(
+        F.col("query_id").alias("message_id"), "mailbox", "area", "subject", "body",
+        (F.pmod("query_id", F.lit(5)) == 0).alias("held_out"))
+    return router.accuracy_by_mailbox(cut_lineage(filed, "filed_queries"))
+
+
+def service_history(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """Each desk's yearly load and speed over its earlier message files and its mailbox exports.
+
+    Messages of both sources, without spam, are kept in one message table at
+    ``path`` (a new folder by default). An archive that was exported takes all
+    its messages from the export. Message files name no mailbox, but their
+    folder paths begin with it; those rows have no ``message_id``.
+    """
+    path = path or run_dir(spark, "history")
+    spam = is_spam_path(F.col("folder_path"))
+    M.write_messages(extraction(spark, base_dir).messages.where(~spam), path)
+    exported = M.read_messages(spark, path).where(F.col("message_id").isNotNull()).select(*ARCHIVE).distinct()
+    mailbox = F.get(F.split("folder_path", r"\\"), F.lit(2))
+    earlier = (staged_reports.typed_messages(spark, base_dir).where(~spam)
+               .withColumn("mailbox", mailbox).where(F.col("mailbox") != "")
+               .join(bounded_broadcast(exported), ARCHIVE, "left_anti")
+               .distinct().withColumn("message_id", F.lit(None).cast("long")))
+    M.write_messages(earlier, path)
+    rows = staged.narrow_report_rows(M.read_messages(spark, path), ARCHIVE)
+    return metrics.yearly_history(cut_lineage(rows, "report_rows"))
+
+
+def labelled_report(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
+    """The yearly report of every mailbox archive as labelled sheets, one row per filled cell.
+
+    ``path`` names the folder that keeps the reports; each run replaces those
+    of the archives it covers. By default it is a new folder.
+    """
+    path = path or run_dir(spark, "labelled_report")
+    rows = mailbox_reports.rows(spark, base_dir, reused=True)
+    report_sink.write_cells(report.sheet_cells(report.annual_report(rows, ARCHIVE), ARCHIVE), path)
+    return report_sink.read_cells(spark, path).where(F.col("line") > 0)

@@ -48,6 +48,16 @@ MAIL_DESKS = _schema(
     ("display_name", StringType()),
 )
 
+# Queries that a desk filed by hand, first message only.
+FILED_QUERIES = _schema(
+    ("query_id", LongType()),
+    ("mailbox", StringType()),
+    ("received_at", TimestampNTZType()),
+    ("subject", StringType()),
+    ("body", StringType()),
+    ("folder_id", LongType()),
+)
+
 # Staged message rows as the message file holds them: every field is text.
 EXTRACTED_MAIL = _schema(
     ("archive_year", IntegerType()),
@@ -110,4 +120,16 @@ TABLE_SCHEMAS = {
     "address_book": ADDRESS_BOOK,
     "mail_desks": MAIL_DESKS,
     "extracted_mail": EXTRACTED_MAIL,
+    "filed_queries": FILED_QUERIES,
 }
+
+# Cells of the labelled report sheets; line 0 holds a sheet's headings.
+REPORT_CELLS = _schema(
+    ("mailbox", StringType()),
+    ("archive_year", IntegerType()),
+    ("sheet", StringType()),
+    ("line", IntegerType()),
+    ("label", StringType()),
+    ("heading", StringType()),
+    ("value", StringType()),
+)

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from deskstat.operators.report import REPORT_ORDER
+from deskstat.schemas import REPORT_CELLS
 
 
 def write_report(tables: Mapping[str, DataFrame], path: str) -> dict[str, str]:
@@ -45,3 +46,16 @@ def write_sheets(sheets: Mapping[str, DataFrame], path: str) -> dict[str, str]:
         df.write.mode("overwrite").options(header="true", encoding="UTF-8").csv(target)
         written[sheet] = target
     return written
+
+
+def write_cells(cells: DataFrame, path: str) -> None:
+    """Write report cells, replacing the reports of the archives present and no others."""
+    keys = ["mailbox", "archive_year"]
+    (cells.select(*REPORT_CELLS.fieldNames()).hint("rebalance", *keys)
+     .sortWithinPartitions(*keys, "sheet", "line")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path))
+
+
+def read_cells(spark: SparkSession, path: str) -> DataFrame:
+    """Written report cells, headings (line 0) included."""
+    return spark.read.schema(REPORT_CELLS).parquet(path).select(*REPORT_CELLS.fieldNames())

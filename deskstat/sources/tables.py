@@ -35,3 +35,8 @@ def mail_desks(spark: SparkSession, base_dir: str) -> DataFrame:
 def extracted_mail(spark: SparkSession, base_dir: str) -> DataFrame:
     """Staged message rows, every field as text, never inferred."""
     return read_table(spark, base_dir, "extracted_mail")
+
+
+def filed_queries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Queries that desks filed by hand, whose folder names their business area."""
+    return read_table(spark, base_dir, "filed_queries")
