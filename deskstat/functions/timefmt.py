@@ -88,10 +88,5 @@ def percent_rounded(share: Column) -> Column:
     return F.rint(share * 100) / 100
 
 
-def to_hours(seconds: Column) -> Column:
-    """A duration in seconds as fractional hours."""
-    return seconds.cast("double") / 3600
-
-
 def days(n: int) -> int:
     return n * DAY_SECONDS

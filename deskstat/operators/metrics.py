@@ -90,11 +90,15 @@ def follow_ups(rows: DataFrame, keys: list[str]) -> DataFrame:
         ).cast("long").alias("follow_ups"))
 
 
+def direct_percentage() -> F.Column:
+    """Direct replies as a percentage of final replies; NULL without final replies."""
+    return F.when(F.col("final_replies") != 0,
+                  F.col("direct_replies").cast("double") * 100 / F.col("final_replies"))
+
+
 def direct_share(kpis: DataFrame, keys: list[str]) -> DataFrame:
-    """Direct replies as a percentage of final replies, with the report's text."""
-    share = F.when(F.col("final_replies") != 0,
-                   F.col("direct_replies").cast("double") * 100 / F.col("final_replies"))
-    return kpis.select(*keys, share.alias("share")).select(
+    """The share of direct replies, with the report's text."""
+    return kpis.select(*keys, direct_percentage().alias("share")).select(
         *keys, "share",
         percent_rounded(F.col("share")).alias("share_rounded"),
         percent_text(F.col("share")).alias("share_text"),

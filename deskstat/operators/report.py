@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskstat.config import DEFAULT_RULES, KPI_LABELS, Rules
-from deskstat.functions.timefmt import days, duration_label, turnaround_seconds
+from deskstat.functions.timefmt import days, duration_label, percent_text, turnaround_seconds
 from deskstat.operators import metrics, sketches, threads
 from deskstat.session import bounded_broadcast, cut_lineage
 
@@ -143,10 +143,9 @@ def media_histogram(rows: DataFrame, keys: list[str], rules: Rules = DEFAULT_RUL
 
 def general_statistics(rows: DataFrame, keys: list[str], rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Nine labelled metrics per key, values as text, in report order."""
-    kpis = metrics.kpi_counts(rows, keys)
-    wide = (kpis
+    wide = (metrics.kpi_counts(rows, keys)
+            .withColumn("share_text", percent_text(metrics.direct_percentage()))
             .join(metrics.follow_ups(rows, keys), keys, "left")
-            .join(metrics.direct_share(kpis, keys), keys, "left")
             .join(metrics.avg_close_time(rows, keys, rules), keys, "left"))
     values = [
         "emails", "distinct_queries", "crm_queries", "follow_ups", "final_replies",
