@@ -25,8 +25,9 @@ from pyspark.sql.utils import AnalysisException
 from deskstat.config import DEFAULT_RULES, Rules
 from deskstat.functions.text import is_spam_path, thread_key
 from deskstat.functions.timefmt import turnaround_seconds
-from deskstat.operators.extract import extract, folder_map
+from deskstat.operators.extract import Extraction, extract, folder_map
 from deskstat.schemas import MAIL_ITEMS, MESSAGES, REJECTS
+from deskstat.session import cut_lineage
 
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = (
@@ -71,27 +72,24 @@ def _batch_writer(spark: SparkSession, layout: StreamLayout, folders: DataFrame,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         result = extract(spark, batch, folders, book, desks, rules, scanned=scanned)
-        items = result.items.persist()
-        try:
-            messages = result.messages
-            _write_batch(messages, layout.output("messages"), batch_id)
-            _write_batch(result.rejects, layout.output("rejects"), batch_id)
-            report = messages.where(~is_spam_path(F.col("folder_path"), rules))
-            daily = (report.where(F.col("is_final_reply"))
-                     .groupBy("mailbox", F.to_date("sent_at").alias("sent_date"))
-                     .agg(F.count("*").alias("replies")))
-            _write_batch(daily, layout.output("daily_final_replies"), batch_id)
-            spans = (report
-                     .withColumn("thread_key", thread_key(F.col("ticket_id"),
-                                                          F.col("conversation_id")))
-                     .where(F.col("thread_key").isNotNull())
-                     .groupBy(*SPAN_KEYS)
-                     .agg(F.min("sent_at").alias("first_sent"),
-                          F.max("sent_at").alias("last_sent"),
-                          F.count("*").alias("messages")))
-            _write_batch(spans, layout.output("thread_spans"), batch_id)
-        finally:
-            items.unpersist()
+        result = Extraction(cut_lineage(result.items, "streamed"))
+        messages = result.messages
+        _write_batch(messages, layout.output("messages"), batch_id)
+        _write_batch(result.rejects, layout.output("rejects"), batch_id)
+        report = messages.where(~is_spam_path(F.col("folder_path"), rules))
+        daily = (report.where(F.col("is_final_reply"))
+                 .groupBy("mailbox", F.to_date("sent_at").alias("sent_date"))
+                 .agg(F.count("*").alias("replies")))
+        _write_batch(daily, layout.output("daily_final_replies"), batch_id)
+        spans = (report
+                 .withColumn("thread_key", thread_key(F.col("ticket_id"),
+                                                      F.col("conversation_id")))
+                 .where(F.col("thread_key").isNotNull())
+                 .groupBy(*SPAN_KEYS)
+                 .agg(F.min("sent_at").alias("first_sent"),
+                      F.max("sent_at").alias("last_sent"),
+                      F.count("*").alias("messages")))
+        _write_batch(spans, layout.output("thread_spans"), batch_id)
     return write
 
 
@@ -121,8 +119,10 @@ def start_extraction(spark: SparkSession, items: DataFrame, folders: DataFrame,
 def _read_outputs(spark: SparkSession, path: str, schema_fields: list[str],
                   empty_schema) -> DataFrame:
     try:
-        return spark.read.parquet(path).select(*schema_fields)
-    except AnalysisException:
+        return spark.read.schema(empty_schema).parquet(path).select(*schema_fields)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], empty_schema)
 
 
