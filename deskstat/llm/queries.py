@@ -14,6 +14,7 @@ from deskstat.llm.licences import find_licences
 from deskstat.llm.line_runs import drop_shared_lines
 from deskstat.llm.near_duplicates import near_duplicates
 from deskstat.llm.quality_rules import kept, learn_rules, measure
+from deskstat.llm.quotations import link_quotations
 from deskstat.llm.text import held_out
 from deskstat.llm.toxicity import learn_toxicity, toxicity
 from deskstat.llm.url_blocks import Rule, judge_pages
@@ -91,3 +92,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page is allowed or blocked, by rules on its address or on an alias."""
     return judge_pages(_table(spark, folder, "pages"), PAGE_RULES)
+
+
+def reply_threads(spark: SparkSession, folder: str) -> DataFrame:
+    """Conversations with the turn that each turn answers, and quotations taken out."""
+    return link_quotations(_table(spark, folder, "conversations"))
