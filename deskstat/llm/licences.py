@@ -1,9 +1,10 @@
 """Recognises licences by the sequence of known licence sentences in a text.
 
-Each sentence is normalised and mapped to the identifier of the licence
-sentence it is, if any. Ordered rules over the identifiers then name the
-licences; a rule takes away the identifiers it explains, so that general rules
-only see what special ones have left.
+Comment marks are taken out and wrapped lines joined, so that a sentence is
+found wherever it stands and however it is laid out. Each one found has the
+identifier of the licence sentence it is. Ordered rules over the identifiers
+then name the licences; a rule takes away the identifiers it explains, so that
+general rules only see what special ones have left.
 """
 
 from __future__ import annotations
@@ -11,30 +12,45 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Beginnings of normalised licence sentences, as patterns, with the identifier
-# of each. The first that fits counts. Special wordings stand before general.
+# Where a sentence or a line that isn't a wrapped one starts, and where one ends.
+_START, _END = r"(?<!\S|[^.!?;\n]\x20)", r"(?![^.!;\n])"
+_UNDER = r"(?:licensed|free software[:;,]? ?you (?:can|may) redistribute it and ?or modify it) under (?:the terms of )?"
+
+
+def _gnu(names: str, version: str) -> str:
+    """A grant under a GNU licence, with its version before or after the name."""
+    name = rf"(?:the )?(?:gnu )?(?:{names})"
+    published = r"(?: as published by the free software foundation[,;:.]?(?: either)?)?"
+    return (rf"{_UNDER}(?:version {version}(?:\.0)?(?: only)? of {name}"
+            rf"|{name},?{published} ?\(?(?:version|v)? ?{version}\b)")
+
+
+# Normalised licence sentences, as patterns, with the identifier of each. At
+# one place the first that fits counts. Special wordings stand before general.
 SENTENCES = (
-    ("apache-2", r".*licensed under (?:the )?apache licen[sc]e,? ?(?:version|v)? ?2(?:\.0)?\b"),
-    ("mit", r".*(?:licensed|released|distributed) under (?:the )?(?:terms of the )?mit licen[sc]e\b"),
-    ("mit-title", r"(?:the )?mit licen[sc]e(?: \(mit\))?$"),
+    ("apache-2", r"licensed under (?:the )?apache licen[sc]e,? ?(?:version|v)? ?2(?:\.0)?\b"),
+    ("mit", r"(?:licensed|released|distributed) under (?:the )?(?:terms of the )?mit licen[sc]e\b"),
+    ("mit-title", _START + r"(?:the )?mit licen[sc]e(?: \(mit\))?" + _END),
     ("mit-grant", r"permission is hereby granted, free of charge, to any person obtaining a copy"),
     ("notice-kept", r"the above copyright notice and this permission notice shall be included"),
-    ("agpl-3", r".*licensed under (?:the )?(?:gnu )?(?:affero general public licen[sc]e|agpl),? ?(?:version|v)? ?3\b"),
-    ("lgpl", r".*licensed under (?:the )?(?:gnu )?(?:lesser general public licen[sc]e|lgpl)\b"),
-    ("gpl-3", r".*licensed under (?:the )?(?:gnu )?(?:general public licen[sc]e|gpl),? ?(?:version|v)? ?3\b"),
-    ("gpl-2", r".*licensed under (?:the )?(?:gnu )?(?:general public licen[sc]e|gpl),? ?(?:version|v)? ?2\b"),
-    ("gpl-free", r"this program is free software: ?you can redistribute it"),
-    ("cc-by-nc", r".*licensed under (?:a )?(?:cc|creative commons) (?:by-nc|attribution-noncommercial)\b(?!-)"),
-    ("cc-by-sa", r".*licensed under (?:a )?(?:cc|creative commons) (?:by-sa|attribution-sharealike)\b(?!-)"),
-    ("cc-by", r".*licensed under (?:a )?(?:cc|creative commons) (?:by|attribution)\b(?!-)"),
+    ("agpl-3", _gnu("affero general public licen[sc]e|agpl", "3")),
+    ("lgpl", _UNDER + r"(?:version [\d.]+(?: only)? of )?(?:the )?(?:gnu )?"
+                      r"(?:(?:lesser|library) general public licen[sc]e|lgpl)"),
+    ("gpl-3", _gnu("general public licen[sc]e|gpl", "3")),
+    ("gpl-2", _gnu("general public licen[sc]e|gpl", "2")),
+    ("gpl-free", _UNDER + r"(?:the )?(?:gnu )?(?:general public licen[sc]e|gpl)\b"),
+    ("gpl-free", r"this program is free software[:;,]? ?you can redistribute it(?! and ?or modify it under)"),
+    ("cc-by-nc", r"licensed under (?:a )?(?:cc|creative commons) (?:by-nc|attribution-noncommercial)\b(?!-)"),
+    ("cc-by-sa", r"licensed under (?:a )?(?:cc|creative commons) (?:by-sa|attribution-sharealike)\b(?!-)"),
+    ("cc-by", r"licensed under (?:a )?(?:cc|creative commons) (?:by|attribution)\b(?!-)"),
     ("bsd-grant", r"redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("bsd-endorse", r".*neither the name of .* may be used to endorse"),
-    ("bsd", r".*licensed under (?:the )?(?:2-clause |3-clause |new )?bsd licen[sc]e\b"),
-    ("mpl-2", r".*subject to the terms of the mozilla public licen[sc]e,? v(?:\.|ersion) ?2"),
-    ("no-warranty", r"(?:the|this) software is provided \"?as is"),
-    ("public-domain", r".*(?:released into|dedicated to|is in) the public domain\b"),
-    ("reserved", r".*all rights reserved$"),
-    ("copyright", r"(?:copyright|\(c\)|©)"),
+    ("bsd-endorse", r"may (?:not )?be used to endorse or promote products"),
+    ("bsd", r"licensed under (?:the )?(?:2-clause |3-clause |new )?bsd licen[sc]e\b"),
+    ("mpl-2", r"subject to the terms of the mozilla public licen[sc]e,? v(?:\.|ersion) ?2"),
+    ("no-warranty", _START + r"(?:the|this) software is provided \"?as is"),
+    ("public-domain", r"(?:released into|dedicated to|is in) the public domain\b"),
+    ("reserved", r"\ball rights reserved" + _END),
+    ("copyright", _START + r"(?:copyright|\(c\)|©)"),
 )
 
 # Licences by the identifiers they show in this order; .* lets others stand
@@ -50,20 +66,25 @@ RULES = (
 
 # A text without any of these words has no licence sentence.
 _CUES = r"(?i)licen[sc]|permission|copyright|©|\(c\)|redistribut|warrant|endorse|provided \"?as is|public domain|rights reserved"
-# After the end of a sentence, or where a line starts with anything but a small letter.
-_SENTENCE_END = r"(?<=[.!?;])\s+|\n(?=\s*[^\p{Ll}\s])"
+# White space and comment marks where a line starts, and inside it.
+_LINE_START, _GAP = r"\n[\s*#/;%!'~|<>=-]*", r"[\s*#/&&[^\n]]+"
+
+
+def _normalised(text: Column) -> Column:
+    """Lower case and single spaces, without comment marks; a line break only where the next line isn't a wrapped one."""
+    lines = F.regexp_replace(F.concat(F.lit("\n"), text), _LINE_START, "\n")
+    spaced = F.regexp_replace(lines, _GAP, " ")
+    return F.lower(F.regexp_replace(F.regexp_replace(spaced, r" \n", "\n"), r"\n(?=\p{Ll})", " "))
 
 
-def _normalised(sentence: Column) -> Column:
-    """Lower case, single spaces, no comment marks in front, no full stop behind."""
-    plain = F.regexp_replace(F.lower(sentence), r"[\s*#/]+", " ")
-    return F.regexp_replace(F.trim(plain), r"[.!;]+$", "")
+def _any_space(pattern: str) -> str:
+    return pattern.replace(" ", r"\s")
 
 
 def _identifier(sentence: Column) -> Column:
     found = F.lit(None).cast("string")
     for name, pattern in reversed(SENTENCES):
-        found = F.when(sentence.rlike("^(?:" + pattern + ")"), F.lit(name)).otherwise(found)
+        found = F.when(sentence.rlike("^(?:" + _any_space(pattern) + ")$"), F.lit(name)).otherwise(found)
     return found
 
 
@@ -90,9 +111,9 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     them, have no row; repeated rows repeat.
     """
     cued = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where(F.col("text").rlike(_CUES))
-    sentences = F.filter(F.split("text", _SENTENCE_END), lambda s: s.rlike(_CUES))
-    found = (cued.select("doc_id", F.explode(F.array(F.array_compact(F.transform(
-        sentences, lambda s: _identifier(_normalised(s)))))).alias("sentences"))
-        .where(F.size("sentences") > 0))
+    known = "|".join(_any_space(pattern) for _, pattern in SENTENCES)
+    sentences = F.regexp_extract_all(_normalised(F.col("text")), F.lit(known), F.lit(0))
+    found = (cued.select("doc_id", F.explode(F.array(F.transform(sentences, _identifier))).alias("sentences"))
+             .where(F.size("sentences") > 0))
     return found.select("doc_id", _licences(F.concat(F.array_join("sentences", " "), F.lit(" "))).alias("licences"),
                         "sentences")

@@ -163,6 +163,30 @@ def test_licences_are_named(spark):
     assert found == {1: ["Apache-2.0"], 2: ["MIT"], 4: ["MIT", "all-rights-reserved"]}
 
 
+@pytest.mark.parametrize("mark", ["", "# ", " * ", "// ", ";; "])
+def test_licences_are_named_in_wrapped_headers(spark, mark):
+    # Standard wordings, wrapped as in source files; the names in them are made up.
+    gnu = ("This program is free software{} you can redistribute it and/or modify\nit under the terms of the GNU {} as "
+           "published\nby the Free Software Foundation{} either version {} of the\nLicense, or (at your option) any later "
+           "version.").format
+    bsd = ("Copyright (c) 2010, Made Up Inc.\n\nRedistribution and use in source and binary forms, with or without\n"
+           "modification, are permitted provided that the following conditions are met:\n")
+    headers = {
+        "GPL-2.0": gnu(";", "General Public License", ";", "2"), "GPL-3.0": gnu(":", "General Public\nLicense", ",", "3"),
+        "AGPL-3.0": gnu(":", "Affero General Public License", ",", "3"),
+        "LGPL": gnu(":", "Lesser General Public\nLicense", ",", "3"), "GPL": gnu(";", "General Public License", ";", "1"),
+        "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the "
+                   "MPL was not distributed with this\nfile, You can obtain one.",
+        "BSD-2-Clause": bsd,
+        "BSD-3-Clause": bsd + "Neither the name of Made Up Inc. nor the names of its contributors may be\nused to endorse or "
+                              "promote products derived from this software.",
+        "Apache-2.0": "Licensed under the Apache License,\nVersion 2.0 (the \"License\");\nyou may not use this file.",
+    }
+    texts = spark.createDataFrame([(name, "\n".join(mark + line for line in text.split("\n")))
+                                   for name, text in headers.items()], "doc_id string, text string")
+    assert {r["doc_id"]: r["licences"] for r in find_licences(texts).collect()} == {name: [name] for name in headers}
+
+
 def test_pages_follow_their_aliases(spark):
     link = '<link rel="canonical" href="{}">'.format
     rows = [(1, "http://bad.test/x", None), (2, "https://copy.net/1", link("http://bad.test/x")),
