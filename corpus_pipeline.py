@@ -52,10 +52,14 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode each text; ``token_ids`` takes the place of ``text`` and ``n_tokens`` counts them."""
+    """Encode each text and decode it again.
+
+    ``token_ids`` and the ``decoded`` text take the place of ``text``, and ``n_tokens`` counts the ids.
+    """
     vocabulary = read_vocabulary(spark, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    ids = tokens(F.col("text"), vocabulary, decode=False)["ids"]
-    return docs.select("doc_id", "source", "lang", ids.alias("token_ids")).withColumn("n_tokens", F.size("token_ids"))
+    found = docs.select("doc_id", "source", "lang", tokens(F.col("text"), vocabulary).alias("found"))
+    return found.select("doc_id", "source", "lang", F.col("found.ids").alias("token_ids"), "found.decoded",
+                        F.size("found.ids").alias("n_tokens"))
 
 
 STAGES = [

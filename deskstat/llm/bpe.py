@@ -27,7 +27,7 @@ _NO_RANK = np.iinfo(np.int64).max
 
 # Words a worker remembers after each use, and characters of text it splits at once.
 REMEMBERED_WORDS = 100_000
-SLICE_CHARS = 1_000_000
+SLICE_CHARS = 250_000
 
 _ENCODED = "ids array<int>, decoded string"
 # Control characters that str.split() takes for white space and \s does not.
@@ -297,11 +297,9 @@ def _encoder(vocabulary: Vocabulary) -> Encoder:
     return _ENCODERS[vocabulary.key]
 
 
-def tokens(text: Column, vocabulary: Vocabulary, decode: bool = True) -> Column:
+def tokens(text: Column, vocabulary: Vocabulary) -> Column:
     """Encode a text column and decode it again: a struct of ``ids`` and ``decoded``.
 
-    Without ``decode``, only the ids are made and ``decoded`` is null.
-
     A null or blank text has no ids and decodes to an empty text. Special
     tokens spelled out in a text become their own ids.
     """
@@ -315,7 +313,7 @@ def tokens(text: Column, vocabulary: Vocabulary, decode: bool = True) -> Column:
             if size >= SLICE_CHARS or at == len(texts):
                 found = encoder.encode(held)
                 counts += map(len, found)
-                decoded.append(pa.array(map(encoder.decode, found) if decode else [None] * len(found), pa.string()))
+                decoded.append(pa.array(map(encoder.decode, found), pa.string()))
                 ids.append(np.fromiter(chain.from_iterable(found), np.int32))
                 held, size = [], 0
         offsets = pa.array(np.cumsum(counts), pa.int32())
