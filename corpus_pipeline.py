@@ -17,12 +17,16 @@ from deskstat.llm.line_runs import drop_shared_lines
 from deskstat.llm.near_duplicates import near_duplicates
 from deskstat.session import bounded_broadcast, cut_lineage, run_dir
 
-# A document goes if no language reaches this share of it.
+# A document goes if no learned language reaches this share of it. Shares add up
+# to 1, so with three languages or fewer one always does.
 LEAST_LANGUAGE_SCORE = 0.3
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text or letters, and those in no language that the labels name."""
+    """Drop documents without text or letters, and those whose shares of the learned languages are nearly even.
+
+    A text in a language that the labels do not name mostly counts as the learned one it is most like, and stays.
+    """
     found = language(F.col("text"), learn_languages(docs))
     return docs.where((found["language"] != UNKNOWN) & (found["score"] >= LEAST_LANGUAGE_SCORE))
 
