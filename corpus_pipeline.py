@@ -39,15 +39,23 @@ def own_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return cleaned
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+def _without(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id") -> DataFrame:
     """Documents whose id is not in ``dropped``; those with a null id stay."""
-    ids = bounded_broadcast(cut_lineage(dropped.select("doc_id").distinct(), "dropped"))
-    return docs.join(ids, "doc_id", "left_anti").select(docs.columns)
+    ids = bounded_broadcast(cut_lineage(dropped.select(id_col).distinct(), "dropped"))
+    return docs.join(ids, id_col, "left_anti").select(docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return _without(docs, near_duplicates(docs, percent=80).where("not kept"))
+    """Keep one document of each group of near duplicates: the one with the smallest id.
+
+    Rows are told apart by a number of their own, since ids may repeat or be null.
+    """
+    rows = cut_lineage(docs.withColumn("row_id", F.monotonically_increasing_id()), "rows")
+    found = near_duplicates(rows, percent=80, id_col="row_id").select(F.col("doc_id").alias("row_id"), "component_id")
+    groups = cut_lineage(found.join(rows.select("row_id", "doc_id"), "row_id"), "groups")
+    first = groups.groupBy("component_id").agg(
+        F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row_id")).alias("first")).select("first.row_id")
+    return _without(rows, groups.join(first, "row_id", "left_anti"), "row_id").select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

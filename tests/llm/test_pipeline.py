@@ -16,3 +16,11 @@ def test_texts_are_encoded_and_decoded(spark):
         ids = library.encode(texts[row["doc_id"]], add_special_tokens=False).ids
         assert (row["token_ids"], row["n_tokens"]) == (ids, len(ids))
         assert row["decoded"] == library.decode(ids, skip_special_tokens=False)
+
+
+def test_one_row_stays_of_each_group(spark):
+    texts = {name: " ".join(f"{name}{n}" for n in range(40)) for name in "abcd"}
+    rows = [(1, "a"), (1, "a"), (2, "a"), (None, "b"), (None, "b"), (None, "c"), (5, "c"), (6, "d"), (6, None), (None, None)]
+    docs = spark.createDataFrame([(n, texts.get(name)) for n, name in rows], "doc_id bigint, text string")
+    left = [(r["doc_id"], r["text"] and r["text"][0]) for r in corpus_pipeline.one_of_each(spark, docs, "").collect()]
+    assert sorted(left, key=str) == sorted([(1, "a"), (None, "b"), (5, "c"), (6, "d"), (6, None), (None, None)], key=str)
