@@ -104,13 +104,13 @@ class ItemFinder:
 
     @staticmethod
     def search(automaton: ahocorasick.Automaton, text: str) -> dict[int, int]:
-        """The items in a text, each with its errors where it was first found."""
+        """The items in a text, each with its errors where it has the fewest."""
         text = normalised(text)
         found: dict[int, int] = {}
         tried: dict[tuple[int, int], int] = {}
         for end, parts in automaton.iter(text):
             for part in parts:
-                if part.item in found:
+                if found.get(part.item) == 0:
                     continue
                 begin = end + 1 - len(part.text) - part.start  # where the item would begin
                 errors, step = 0, part.whole
@@ -125,7 +125,7 @@ class ItemFinder:
                         break
                     step = step.whole
                 else:
-                    found[part.item] = errors
+                    found[part.item] = min(errors, found.get(part.item, errors))
         return found
 
 
@@ -159,7 +159,8 @@ def find_items(docs: DataFrame, items: DataFrame, error_percent: int = ERROR_PER
                item_text_col: str = "text") -> DataFrame:
     """Every test item that a document holds, with its number of changed characters.
 
-    Returns ``doc_id, item_id, errors``, one row for each document and item.
+    Returns ``doc_id, item_id, errors``, one row for each document and item,
+    with the errors of the best match.
     Case and white space do not count. Null texts hold nothing; null items,
     items without an id and items under ``LEAST_CHARS`` characters are not
     searched for. Repeated rows are judged each on its own, so they repeat in

@@ -97,6 +97,13 @@ def test_benchmark_items_are_found_with_edits(spark):
     assert find_items(documents(spark, rows), items.limit(0)).count() == 0
 
 
+def test_the_best_match_of_a_benchmark_item_counts(spark):
+    item = " ".join(words(5, 30))
+    docs = documents(spark, [(1, f"{item[:40]}XY{item[42:]} and then {item}"), (2, f"{item} and then {item[:40]}XY{item[42:]}")])
+    items = spark.createDataFrame([(7, item)], "item_id bigint, text string")
+    assert {tuple(r) for r in find_items(docs, items).collect()} == {(1, 7, 0), (2, 7, 0)}
+
+
 def test_encoding_matches_the_tokenizers_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     vocabulary, library = Vocabulary(open(path, encoding="utf-8").read()), Tokenizer.from_file(path)
