@@ -21,8 +21,9 @@ from deskstat.llm.text import text_udf
 from deskstat.session import cut_lineage
 
 ERROR_PERCENT = 10
-# Shorter items are everyday phrases, which say nothing about a leak.
-LEAST_CHARS = 20
+# Shorter items count only unchanged and as whole words: with a few other
+# characters they would be other phrases.
+SHORT_CHARS = 20
 # Items searched for in one pass over the documents, by count and length.
 BLOCK_ITEMS = 5_000
 BLOCK_CHARS = 2_000_000
@@ -60,6 +61,11 @@ def edit_distance(pattern: str, text: str) -> int:
     return best
 
 
+def whole_words(text: str, start: int, end: int) -> bool:
+    """Whether a part of a text neither starts nor ends inside a word."""
+    return not any(0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum() for at in (start, end))
+
+
 @dataclass(frozen=True)
 class Part:
     """A part of an item with its share of the errors, and the part it is half of."""
@@ -94,7 +100,8 @@ class ItemFinder:
     def automaton(self) -> ahocorasick.Automaton:
         parts: dict[str, list[Part]] = {}
         for item, text in self.items:
-            for part in pieces(item, text, len(text) * self.error_percent // 100):
+            errors = len(text) * self.error_percent // 100 if len(text) >= SHORT_CHARS else 0
+            for part in pieces(item, text, errors):
                 parts.setdefault(part.text, []).append(part)
         found = ahocorasick.Automaton()
         for text, own in parts.items():
@@ -114,6 +121,8 @@ class ItemFinder:
                     continue
                 begin = end + 1 - len(part.text) - part.start  # where the item would begin
                 errors, step = 0, part.whole
+                if step is None and len(part.text) < SHORT_CHARS and not whole_words(text, begin, end + 1):
+                    continue
                 while step is not None:
                     place = (id(step), begin)
                     if place not in tried:
@@ -133,7 +142,7 @@ def _blocks(items: DataFrame, id_col: str, text_col: str) -> Iterator[list[tuple
     block, size = [], 0
     for row in items.select(id_col, text_col).where(f"`{text_col}` is not null").toLocalIterator():
         text = normalised(row[1])
-        if row[0] is None or len(text) < LEAST_CHARS:
+        if row[0] is None or not text:
             continue
         block.append((row[0], text))
         size += len(text)
@@ -161,9 +170,9 @@ def find_items(docs: DataFrame, items: DataFrame, error_percent: int = ERROR_PER
 
     Returns ``doc_id, item_id, errors``, one row for each document and item,
     with the errors of the best match.
-    Case and white space do not count. Null texts hold nothing; null items,
-    items without an id and items under ``LEAST_CHARS`` characters are not
-    searched for. Repeated rows are judged each on its own, so they repeat in
+    Case and white space do not count. Items under ``SHORT_CHARS`` characters
+    are found unchanged and as whole words only. Null texts hold nothing; null
+    or blank items and items without an id are not searched for. Repeated rows are judged each on its own, so they repeat in
     the result. Items are taken in blocks of bounded size, each with a pass
     over the documents, so any number of them can be searched for.
     """

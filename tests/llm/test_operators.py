@@ -104,6 +104,12 @@ def test_the_best_match_of_a_benchmark_item_counts(spark):
     assert {tuple(r) for r in find_items(docs, items).collect()} == {(1, 7, 0), (2, 7, 0)}
 
 
+def test_short_benchmark_items_are_found_as_whole_words(spark):
+    docs = documents(spark, [(1, "Well: who  wrote\nEmma?"), (2, "who wrote emmas"), (3, "who wrote Emmy?"), *ODD])
+    items = spark.createDataFrame([(7, "Who wrote Emma"), (8, " ")], "item_id bigint, text string")
+    assert [tuple(r) for r in find_items(docs, items).collect()] == [(1, 7, 0)]
+
+
 def test_encoding_matches_the_tokenizers_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     vocabulary, library = Vocabulary(open(path, encoding="utf-8").read()), Tokenizer.from_file(path)
