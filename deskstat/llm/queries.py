@@ -13,8 +13,11 @@ from deskstat.llm.language_id import language, learn_languages
 from deskstat.llm.licences import find_licences
 from deskstat.llm.line_runs import drop_shared_lines
 from deskstat.llm.near_duplicates import near_duplicates
+from deskstat.llm.periodic_runs import periodic_runs
+from deskstat.llm.phrases import collocations
 from deskstat.llm.quality_rules import kept, learn_rules, measure
 from deskstat.llm.quotations import link_quotations
+from deskstat.llm.repeated_passages import drop_repeated_passages
 from deskstat.llm.text import held_out
 from deskstat.llm.toxicity import learn_toxicity, toxicity
 from deskstat.llm.url_blocks import Rule, judge_pages
@@ -97,3 +100,30 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def reply_threads(spark: SparkSession, folder: str) -> DataFrame:
     """Conversations with the turn that each turn answers, and quotations taken out."""
     return link_quotations(_table(spark, folder, "conversations"))
+
+
+def unique_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document keeps once passages of 100 bytes that start earlier are gone."""
+    cut = drop_repeated_passages(_table(spark, folder, "documents"), length=100)
+    removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, span: total + span["length"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of each language."""
+    return collocations(_table(spark, folder, "documents"))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """The periodic runs of each document: their number, the longest one, and digests of all."""
+    found = docs.select("doc_id", periodic_runs(F.col("text")).alias("found")).select("doc_id", "found.*")
+    longest = F.array_max(F.transform("runs", lambda run: F.struct(
+        run["length"].alias("length"), (-run["start"]).alias("start"), (-run["period"]).alias("period"))))
+    lines = F.transform("runs", lambda run: F.concat_ws(",", run["start"], run["length"], run["period"]))
+    return (found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), (-F.col("longest.start")).alias("start"),
+        "longest.length", (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda line: F.concat(line, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256")))

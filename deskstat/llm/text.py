@@ -34,17 +34,22 @@ def held_out(doc_id: Column) -> Column:
 _BATCH_SETTING, _BATCH_DEFAULT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "67108864b", "8m"
 
 
-def text_udf(function: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:
+def bound_batches() -> None:
+    """Lower the session's Arrow batch size, unless it has been set."""
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, _BATCH_DEFAULT) == _BATCH_DEFAULT:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
+def text_udf(function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """An Arrow function over texts, in batches of bounded size that leave no memory behind.
 
     Lowers the session's Arrow batch size, unless it has been set.
     """
-    settings = SparkSession.active().conf
-    if settings.get(_BATCH_SETTING, _BATCH_DEFAULT) == _BATCH_DEFAULT:
-        settings.set(_BATCH_SETTING, _BATCH_BYTES)
+    bound_batches()
 
-    def bounded(texts: pa.Array) -> pa.Array:
-        result = function(texts)
+    def bounded(*columns: pa.Array) -> pa.Array:
+        result = function(*columns)
         pa.default_memory_pool().release_unused()
         return result
     return F.arrow_udf(bounded, returns)
