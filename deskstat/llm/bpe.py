@@ -15,6 +15,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -25,13 +26,14 @@ from deskstat.llm.text import text_udf
 SHORT_WORD = 32
 _NO_RANK = np.iinfo(np.int64).max
 
-# Words a worker remembers after each use, and characters of text it splits at once.
-REMEMBERED_WORDS = 100_000
+# Words a worker keeps when its memory is full, which is at twice as many, and
+# characters of text it splits at once.
+REMEMBERED_WORDS = 150_000
 SLICE_CHARS = 250_000
 
 _ENCODED = "ids array<int>, decoded string"
-# Control characters that str.split() takes for white space and \s does not.
-_SPLIT_ONLY = regex.compile(r"[\x1c-\x1f]")
+# Stands before special tokens among remembered words. No word has white space.
+_SPECIAL = " "
 
 
 def _byte_characters() -> dict[int, str]:
@@ -216,22 +218,44 @@ class Vocabulary:
         return guesses
 
 
-class Memory(dict):
-    """Remembers what was used lately: at least the last ``REMEMBERED_WORDS`` keys, at most twice as many."""
+class Memory:
+    """Token ids of words, in flat arrays. When it is full, the half that was used lately stays."""
 
     def __init__(self):
-        super().__init__()
-        self.older: dict = {}
-
-    def missing(self, keys: set) -> set:
-        """The keys that are not known. When the memory is full, what isn't used again is forgotten."""
-        if len(self) > REMEMBERED_WORDS:
-            self.older = dict(self)
-            self.clear()
-        new = {key for key in keys if key not in self}
-        known = {key for key in new if key in self.older}
-        self.update((key, self.older[key]) for key in known)
-        return new - known
+        self.numbers: dict[str, int] = {}
+        self.used = np.zeros(2 * REMEMBERED_WORDS, np.int64)
+        self.starts, self.ids = np.zeros(1, np.int64), np.empty(0, np.int32)
+        self.time = 0
+
+    def add(self, words: list[str], tokens: list[list[int]]) -> None:
+        counts = np.fromiter(map(len, tokens), np.int64, len(tokens))
+        self.numbers.update(zip(words, range(len(self.numbers), len(self.numbers) + len(words)), strict=True))
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(counts)])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(tokens), np.int32, int(counts.sum()))])
+        if len(self.numbers) > len(self.used):
+            self.used = np.append(self.used, np.zeros(len(self.numbers), np.int64))
+
+    def read(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and how many each word has."""
+        self.time += 1
+        numbers = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+        self.used[numbers] = self.time
+        return self._take(numbers)
+
+    def _take(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        counts = self.starts[numbers + 1] - self.starts[numbers]
+        places = np.repeat(self.starts[numbers] - np.cumsum(counts) + counts, counts)
+        return self.ids[places + np.arange(len(places))], counts
+
+    def make_room(self) -> None:
+        if len(self.numbers) <= 2 * REMEMBERED_WORDS:
+            return
+        kept = np.sort(np.argsort(-self.used[:len(self.numbers)], kind="stable")[:REMEMBERED_WORDS])
+        words = list(self.numbers)
+        self.ids, counts = self._take(kept)
+        self.starts = np.concatenate([[0], np.cumsum(counts)])
+        self.numbers = {words[old]: new for new, old in enumerate(kept.tolist())}
+        self.used = np.append(self.used[kept], np.zeros(REMEMBERED_WORDS, np.int64))
 
 
 class Encoder:
@@ -241,50 +265,46 @@ class Encoder:
         self.vocabulary = vocabulary
         self.pattern = regex.compile(vocabulary.words)
         self.special = regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")")
-        self.known, self.words = Memory(), Memory()
-
-    def encode(self, texts: list[str]) -> list[list[int]]:
-        pieces = [self._pieces(text) for text in texts]
-        self._learn(list(self.known.missing(set(chain.from_iterable(pieces)))))
-        return [list(chain.from_iterable(map(self.known.__getitem__, found))) for found in pieces]
-
-    def decode(self, ids: list[int]) -> str:
+        self.names = pa.array(vocabulary.names, pa.string())
+        self.memory = Memory()
+        self.memory.add([_SPECIAL + token for token in vocabulary.special], [[i] for i in vocabulary.special.values()])
+
+    def encode(self, texts: list[str]) -> pa.ListArray:
+        """The token ids of each text."""
+        found = [self._words(text) for text in texts]
+        words = list(chain.from_iterable(found))
+        new = list(set(words).difference(self.memory.numbers))
+        self.memory.add(new, self._learn(new))
+        ids, counts = self.memory.read(words)
+        self.memory.make_room()
+        ends = np.concatenate([[0], np.cumsum(counts)])[np.cumsum([0, *map(len, found)])]
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids))
+
+    def decode(self, ids: pa.ListArray) -> pa.Array:
         """Token texts with spaces between them, as a tokenizer without a decoder gives them."""
-        return " ".join(map(self.vocabulary.names.__getitem__, ids))
-
-    def _pieces(self, text: str) -> list[str]:
-        """Runs between white space, and special tokens on their own."""
-        if "<|" in text or self.vocabulary.special.keys() - {"<|startoftext|>", "<|endoftext|>"}:
-            parts = self.special.split(text)
-        else:
-            parts = [text]
-        pieces = []
-        for part in parts:
-            if part in self.vocabulary.special:
-                pieces.append(part)
-            elif _SPLIT_ONLY.search(part):
-                pieces += regex.findall(r"\S+", part)
-            else:
-                pieces += part.split()
-        return pieces
-
-    def _learn(self, pieces: list[str]) -> None:
-        found = []
-        for piece in pieces:
-            if piece in self.vocabulary.special:
-                self.known[piece] = (self.vocabulary.special[piece],)
-            elif piece.isascii():
-                found.append((piece, self.pattern.findall(piece.lower())))
-            else:
-                # One letter at a time: a final sigma stays an ordinary one.
-                text = unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower()
-                found.append((piece, self.pattern.findall(text)))
-        new = list(self.words.missing(set(chain.from_iterable(words for _, words in found))))
-        written = ["".join(map(_BYTE_CHARACTER.__getitem__, word.encode())) for word in new]
-        self.words.update(zip(new, map(tuple, self.vocabulary.encode_words(written)), strict=True))
-        for piece, words in found:
-            self.known[piece] = self.words[words[0]] if len(words) == 1 else tuple(
-                token for word in words for token in self.words[word])
+        return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, self.names.take(ids.values)), " ")
+
+    def _words(self, text: str) -> list[str]:
+        """The words of a text in lower case, and special tokens on their own."""
+        if not self.special.search(text):
+            return self._plain_words(text)
+        words = []
+        for part in self.special.split(text):
+            words += [_SPECIAL + part] if part in self.vocabulary.special else self._plain_words(part)
+        return words
+
+    def _plain_words(self, text: str) -> list[str]:
+        if not text.isascii():
+            # One letter at a time: a final sigma stays an ordinary one.
+            text = unicodedata.normalize("NFC", text).replace("Σ", "σ")
+        return self.pattern.findall(text.lower())
+
+    def _learn(self, words: list[str]) -> list[list[int]]:
+        special = [self.vocabulary.special.get(word[1:]) if word[0] == _SPECIAL else None for word in words]
+        written = [word if word.isascii() and word.isprintable() else "".join(map(_BYTE_CHARACTER.__getitem__, word.encode()))
+                   for word in words]
+        return [found if token is None else [token]
+                for token, found in zip(special, self.vocabulary.encode_words(written), strict=True)]
 
 
 _ENCODERS: dict[int, Encoder] = {}
@@ -305,22 +325,16 @@ def tokens(text: Column, vocabulary: Vocabulary) -> Column:
     """
     def encode(texts: pa.Array) -> pa.Array:
         encoder = _encoder(vocabulary)
-        counts, ids, decoded = [0], [], []
+        ids, decoded = [pa.array([], pa.list_(pa.int32()))], [pa.array([], pa.string())]
         held, size = [], 0
         for at, text in enumerate(texts, start=1):
             held.append(text.as_py() or "")
             size += len(held[-1])
             if size >= SLICE_CHARS or at == len(texts):
-                found = encoder.encode(held)
-                counts += map(len, found)
-                decoded.append(pa.array(map(encoder.decode, found), pa.string()))
-                ids.append(np.fromiter(chain.from_iterable(found), np.int32))
+                ids.append(encoder.encode(held))
+                decoded.append(encoder.decode(ids[-1]))
                 held, size = [], 0
-        offsets = pa.array(np.cumsum(counts), pa.int32())
-        flat = pa.array(np.concatenate(ids) if ids else np.empty(0, np.int32))
-        return pa.StructArray.from_arrays(
-            [pa.ListArray.from_arrays(offsets, flat), pa.concat_arrays(decoded) if decoded else pa.array([], pa.string())],
-            ["ids", "decoded"])
+        return pa.StructArray.from_arrays([pa.concat_arrays(ids), pa.concat_arrays(decoded)], ["ids", "decoded"])
 
     return text_udf(encode, _ENCODED)(text)
 
