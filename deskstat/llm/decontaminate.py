@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import ahocorasick
 import pyarrow as pa
@@ -21,9 +22,6 @@ from deskstat.llm.text import text_udf
 from deskstat.session import cut_lineage
 
 ERROR_PERCENT = 10
-# Shorter items count only unchanged and as whole words: with a few other
-# characters they would be other phrases.
-SHORT_CHARS = 20
 # Items searched for in one pass over the documents, by count and length.
 BLOCK_ITEMS = 5_000
 BLOCK_CHARS = 2_000_000
@@ -91,16 +89,23 @@ def pieces(item: int, text: str, errors: int) -> Iterator[Part]:
     return halve(Part(item, text, 0, errors, None))
 
 
+@dataclass(frozen=True)
 class ItemFinder:
-    """Searches texts for a block of items, given as (id, text) rows."""
+    """Searches texts for a block of items, given as (id, text) rows.
+
+    Items under ``word_chars`` characters are found unchanged and as whole words only.
+    """
 
-    def __init__(self, items: list[tuple[int, str]], error_percent: int):
-        self.items, self.error_percent = items, error_percent
+    items: tuple[tuple[int, str], ...]
+    error_percent: int
+    word_chars: int = 0
 
+    @lru_cache(maxsize=1)
     def automaton(self) -> ahocorasick.Automaton:
+        """Built once by each worker, for all its batches."""
         parts: dict[str, list[Part]] = {}
         for item, text in self.items:
-            errors = len(text) * self.error_percent // 100 if len(text) >= SHORT_CHARS else 0
+            errors = len(text) * self.error_percent // 100 if len(text) >= self.word_chars else 0
             for part in pieces(item, text, errors):
                 parts.setdefault(part.text, []).append(part)
         found = ahocorasick.Automaton()
@@ -109,8 +114,7 @@ class ItemFinder:
         found.make_automaton()
         return found
 
-    @staticmethod
-    def search(automaton: ahocorasick.Automaton, text: str) -> dict[int, int]:
+    def search(self, automaton: ahocorasick.Automaton, text: str) -> dict[int, int]:
         """The items in a text, each with its errors where it has the fewest."""
         text = normalised(text)
         found: dict[int, int] = {}
@@ -121,7 +125,7 @@ class ItemFinder:
                     continue
                 begin = end + 1 - len(part.text) - part.start  # where the item would begin
                 errors, step = 0, part.whole
-                if step is None and len(part.text) < SHORT_CHARS and not whole_words(text, begin, end + 1):
+                if step is None and len(part.text) < self.word_chars and not whole_words(text, begin, end + 1):
                     continue
                 while step is not None:
                     place = (id(step), begin)
@@ -165,21 +169,23 @@ def items_in(text: Column, finder: ItemFinder) -> Column:
 
 def find_items(docs: DataFrame, items: DataFrame, error_percent: int = ERROR_PERCENT,
                id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id",
-               item_text_col: str = "text") -> DataFrame:
+               item_text_col: str = "text", word_chars: int = 0) -> DataFrame:
     """Every test item that a document holds, with its number of changed characters.
 
     Returns ``doc_id, item_id, errors``, one row for each document and item,
     with the errors of the best match.
-    Case and white space do not count. Items under ``SHORT_CHARS`` characters
-    are found unchanged and as whole words only. Null texts hold nothing; null
-    or blank items and items without an id are not searched for. Repeated rows are judged each on its own, so they repeat in
-    the result. Items are taken in blocks of bounded size, each with a pass
-    over the documents, so any number of them can be searched for.
+    Case and white space do not count. Items under ``word_chars`` characters
+    are found unchanged and as whole words only; by default all are searched
+    for alike, inside words, too. Null texts hold nothing; null or blank items
+    and items without an id are not searched for. Repeated rows are judged each
+    on its own, so they repeat in the result. Items are taken in blocks of
+    bounded size, each with a pass over the documents, so any number of them
+    can be searched for.
     """
     found = None
     for number, block in enumerate(_blocks(items, item_id_col, item_text_col)):
         hits = (docs.select(F.col(id_col).alias("doc_id"), F.explode(
-            items_in(F.col(text_col), ItemFinder(block, error_percent))).alias("hit"))
+            items_in(F.col(text_col), ItemFinder(tuple(block), error_percent, word_chars))).alias("hit"))
             .select("doc_id", "hit.item_id", "hit.errors"))
         if number:
             hits = cut_lineage(hits, "items")

@@ -127,7 +127,9 @@ def isotonic(margins: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[np
             _, hits, size = pools.pop()
             pools[-1][1] += hits
             pools[-1][2] += size
-    return np.array([p[0] for p in pools]), np.array([(p[1] + 0.5) / (p[2] + 1) for p in pools])
+    # All shares move away from 0 and 1 alike, so that they still rise.
+    total = weight.sum()
+    return np.array([p[0] for p in pools]), np.array([(p[1] / p[2] * total + 0.5) / (total + 1) for p in pools])
 
 
 @dataclass

@@ -19,7 +19,7 @@ from deskstat.llm.licences import find_licences
 from deskstat.llm.line_runs import drop_shared_lines
 from deskstat.llm.near_duplicates import near_duplicates
 from deskstat.llm.quotations import link_quotations
-from deskstat.llm.toxicity import learn_toxicity, toxicity
+from deskstat.llm.toxicity import isotonic, learn_toxicity, toxicity
 from deskstat.llm.url_blocks import Rule, judge_pages
 
 DOCS = "doc_id bigint, text string, n_lines string, lang string"
@@ -107,7 +107,29 @@ def test_the_best_match_of_a_benchmark_item_counts(spark):
 def test_short_benchmark_items_are_found_as_whole_words(spark):
     docs = documents(spark, [(1, "Well: who  wrote\nEmma?"), (2, "who wrote emmas"), (3, "who wrote Emmy?"), *ODD])
     items = spark.createDataFrame([(7, "Who wrote Emma"), (8, " ")], "item_id bigint, text string")
-    assert [tuple(r) for r in find_items(docs, items).collect()] == [(1, 7, 0)]
+    assert [tuple(r) for r in find_items(docs, items, word_chars=20).collect()] == [(1, 7, 0)]
+
+
+def test_benchmark_items_of_all_lengths_match_a_full_search(spark):
+    draw = random.Random(11)
+    items = [(n, "".join(draw.choices("abc ", k=size)).strip() or "a") for n, size in enumerate([1, 3, 9, 10, 15, 19, 20, 35, 60])]
+    texts = ["".join(draw.choices("abc ", k=draw.randint(0, 90))) for _ in range(60)]
+    for text in [text for _, text in items for _ in range(3)]:
+        at = draw.randrange(len(text))
+        texts.append(f"{''.join(draw.choices('abc ', k=9))}{text[:at]}{draw.choice(['', 'x', text[at]])}{text[at + 1:]} cab")
+
+    def fewest_errors(item, text):
+        row = [0] * (len(text) + 1)
+        for char in item:
+            last, row = row, [row[0] + 1]
+            for at, other in enumerate(text):
+                row.append(min(last[at] + (char != other), last[at + 1] + 1, row[at] + 1))
+        return min(row)
+    found = find_items(documents(spark, enumerate(texts)), spark.createDataFrame(items, "item_id bigint, text string"))
+    plain = [" ".join(text.split()) for text in texts]
+    wanted = {(n, item) for n, text in enumerate(plain) for item, own in items
+              if fewest_errors(" ".join(own.split()), text) <= len(" ".join(own.split())) // 10}
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == wanted
 
 
 def test_encoding_matches_the_tokenizers_library(spark):
@@ -149,6 +171,15 @@ def test_toxicity_is_learned_from_invented_words(spark):
     assert learn_toxicity(docs, labels.limit(0)) is None
 
 
+def test_calibrated_scores_never_fall():
+    draw = np.random.default_rng(1)
+    for count in (1, 2, 60, 500):
+        margins, y = draw.normal(size=count), draw.integers(0, 2, count).astype(float)
+        at, share = isotonic(margins, y, draw.random(count) + 0.1)
+        assert (np.diff(at) > 0).all() and (np.diff(share) > 0).all()
+        assert 0 < share.min() and share.max() < 1
+
+
 def test_quality_statistics_and_rules(spark):
     good = [(n, " ".join(words(n, 60))) for n in range(120)]
     noisy = [(n, " ".join(w + "###" for w in words(n, 60))) for n in range(200, 290)]
@@ -223,3 +254,12 @@ def test_replies_are_linked_by_quotations(spark):
              for r in link_quotations(messages).collect()}
     assert found == {(1, 0): (None, 0, "First question\nwith two lines"), (1, 1): (0, 0, "An answer"),
                      (1, 2): (0, 2, "Thanks"), (1, 3): (2, 0, ""), (None, 1): (None, 1, ""), (2, 5): (None, 0, "Alone")}
+
+
+def test_quotations_name_the_answered_turn(spark):
+    # The turns and their quotations are made up: each quotes the one before, every fourth the one before that.
+    lines = [f"Made-up line {n}" for n in range(8)]
+    answered = [None, 0, 1, 1, 3, 4, 5, 5]
+    rows = [(1, n, "user", line if n == 0 else f"{line}\n> {lines[answered[n]]}") for n, line in enumerate(lines)]
+    turns = spark.createDataFrame(rows, "conv_id int, turn int, role string, text string")
+    assert {r["turn"]: r["reply_to"] for r in link_quotations(turns).collect()} == dict(enumerate(answered))
