@@ -21,13 +21,20 @@ from deskstat.session import bounded_broadcast, cut_lineage, run_dir
 # to 1, so with three languages or fewer one always does.
 LEAST_LANGUAGE_SCORE = 0.3
 
+# Numbers the rows while groups are told apart.
+ROW = "_pipeline_row"
+
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without text or letters, and those whose shares of the learned languages are nearly even.
 
     A text in a language that the labels do not name mostly counts as the learned one it is most like, and stays.
+    Without any labelled text nothing can be told, and all documents stay.
     """
-    found = language(F.col("text"), learn_languages(docs))
+    model = learn_languages(docs)
+    if model is None:
+        return docs
+    found = language(F.col("text"), model)
     return docs.where((found["language"] != UNKNOWN) & (found["score"] >= LEAST_LANGUAGE_SCORE))
 
 
@@ -50,12 +57,12 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Rows are told apart by a number of their own, since ids may repeat or be null.
     """
-    rows = cut_lineage(docs.withColumn("row_id", F.monotonically_increasing_id()), "rows")
-    found = near_duplicates(rows, percent=80, id_col="row_id").select(F.col("doc_id").alias("row_id"), "component_id")
-    groups = cut_lineage(found.join(rows.select("row_id", "doc_id"), "row_id"), "groups")
+    rows = cut_lineage(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
+    found = near_duplicates(rows, percent=80, id_col=ROW).select(F.col("doc_id").alias(ROW), "component_id")
+    groups = cut_lineage(found.join(rows.select(ROW, "doc_id"), ROW), "groups")
     first = groups.groupBy("component_id").agg(
-        F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "row_id")).alias("first")).select("first.row_id")
-    return _without(rows, groups.join(first, "row_id", "left_anti"), "row_id").select(docs.columns)
+        F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", ROW)).alias("first")).select(f"first.{ROW}")
+    return _without(rows, groups.join(first, ROW, "left_anti"), ROW).select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
