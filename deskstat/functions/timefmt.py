@@ -46,6 +46,11 @@ def turnaround_seconds(first: Column, last: Column) -> Column:
     return days * DAY_SECONDS + F.pmod(elapsed, F.lit(DAY_SECONDS))
 
 
+def to_hours(seconds: Column) -> Column:
+    """A duration in fractional hours: 5,400 seconds are 1.5."""
+    return seconds / 3600
+
+
 def duration_text(seconds: Column) -> Column:
     """``D days HH:MM:SS`` with unpadded days, as the report prints durations."""
     s = seconds.cast("long")

@@ -204,9 +204,11 @@ def folder_map(spark: SparkSession, folders: DataFrame, rules: Rules = DEFAULT_R
 
 def archived_mail(spark: SparkSession, items: DataFrame, folders: DataFrame,
                   rules: Rules = DEFAULT_RULES, archive_year: int | None = None,
-                  scanned: DataFrame | None = None) -> DataFrame:
+                  scanned: DataFrame | None = None, exported: bool = False) -> DataFrame:
     """Mail items of scanned archive folders with archive columns, copies kept.
 
+    ``exported`` keeps ``exported_at``.
+
     With ``archive_year``, only that year's archive folders are scanned.
     ``scanned`` is a ready folder map (see ``folder_map``), if one exists.
     """
@@ -214,7 +216,7 @@ def archived_mail(spark: SparkSession, items: DataFrame, folders: DataFrame,
         scanned = folder_map(spark, folders, rules, archive_year)
     scanned = bounded_broadcast(scanned)
     return (items.where(F.col("item_class") == rules.mail_item_class)
-            .drop("mailbox", "archive_year", "exported_at", "item_class")
+            .drop("mailbox", "archive_year", "item_class", *([] if exported else ["exported_at"]))
             .join(scanned, "folder_id"))
 
 
@@ -252,18 +254,18 @@ def classify(items: DataFrame, book: DataFrame, desks: DataFrame,
         is_direct_path(F.col("folder_path"), rules).alias("is_direct_reply"),
         is_media_path(F.col("folder_path"), rules).alias("is_media"),
         "is_crm", F.month("sent_at").alias("month"), "is_notice",
-        reject_reason(rules).alias("reject_reason"),
+        reject_reason(rules).alias("reject_reason"), *[c for c in ("exported_at",) if c in out.columns],
     )
 
 
 def extract(spark: SparkSession, items: DataFrame, folders: DataFrame, book: DataFrame,
             desks: DataFrame, rules: Rules = DEFAULT_RULES,
             archive_year: int | None = None, scanned: DataFrame | None = None,
-            texts: bool = True) -> Extraction:
+            texts: bool = True, exported: bool = False) -> Extraction:
     """Whole extraction of every mailbox's archives (or one year's); see ``Extraction``.
 
     Without ``texts``, messages have no subject, body or CC text, and none of
-    these is shuffled.
+    these is shuffled. With ``exported``, accepted messages have ``exported_at``.
     """
-    archived = archived_mail(spark, items, folders, rules, archive_year, scanned)
+    archived = archived_mail(spark, items, folders, rules, archive_year, scanned, exported)
     return Extraction(classify(archived, book, desks, rules, texts))

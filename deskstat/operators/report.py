@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskstat.config import DEFAULT_RULES, KPI_LABELS, Rules
-from deskstat.functions.timefmt import days, duration_label, percent_text, turnaround_seconds
+from deskstat.functions.timefmt import days, duration_label, percent_text, to_hours, turnaround_seconds
 from deskstat.operators import metrics, sketches, threads
 from deskstat.session import bounded_broadcast, cut_lineage
 
@@ -90,6 +90,11 @@ def media_population(rows: DataFrame, keys: list[str], rules: Rules = DEFAULT_RU
         (t > 0) & (t < days(rules.media_cap_days)))
 
 
+def media_hours(rows: DataFrame, keys: list[str], rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Turnaround in hours of every media thread within the media cap: what the histogram counts."""
+    return media_population(rows, keys, rules).select(*keys, "thread_key", to_hours(F.col("turnaround_seconds")).alias("hours"))
+
+
 def media_summary(rows: DataFrame, keys: list[str], rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Mean, sample deviation, min, exact interpolated quartiles and max.
 
@@ -120,19 +125,17 @@ def media_histogram(rows: DataFrame, keys: list[str], rules: Rules = DEFAULT_RUL
     one conditional aggregation and are unpivoted, so empty bins and keys
     without media threads show 0 without any join.
     """
-    width = rules.histogram_bin_hours * 3600
-    top = rules.histogram_last_edge_hours * 3600
     n_bins = rules.histogram_last_edge_hours // rules.histogram_bin_hours
     in_media = F.col("is_media") & F.col("thread_key").isNotNull()
     spans = rows.groupBy(*keys, F.when(in_media, F.col("thread_key")).alias("_thread")).agg(
         F.min("sent_at").alias("first_sent"), F.max("sent_at").alias("last_sent"))
     t = turnaround_seconds(F.col("first_sent"), F.col("last_sent"))
     kept = (F.col("_thread").isNotNull() & (t > 0) & (t < days(rules.media_cap_days))
-            & (t <= top))
+            & (to_hours(t) <= rules.histogram_last_edge_hours))
     # Each thread's bin (NULL when outside the population) is computed once,
     # so the per-bin counters compare a plain column.
     binned = spans.select(
-        *keys, F.when(kept, F.least(F.floor(t / width), F.lit(n_bins - 1))).alias("_bin"))
+        *keys, F.when(kept, F.least(F.floor(to_hours(t) / rules.histogram_bin_hours), F.lit(n_bins - 1))).alias("_bin"))
     counts = binned.groupBy(*keys).agg(*[
         F.count_if(F.col("_bin") == b).alias(f"b{b}") for b in range(n_bins)
     ])

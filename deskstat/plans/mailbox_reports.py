@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskstat.config import DEFAULT_RULES
-from deskstat.operators import folders, inbound, metrics, report, sketches, staged, threads
+from deskstat.functions.timefmt import days
+from deskstat.operators import folders, inbound, metrics, periods, report, sketches, staged, threads
 from deskstat.plans.raw_items import ARCHIVE, extraction
-from deskstat.session import bounded_broadcast, cut_lineage
+from deskstat.session import bounded_broadcast, cut_lineage, run_dir
+from deskstat.sources import report_store
 from deskstat.sources.tables import mail_desks, mail_folders
 
 
@@ -124,3 +126,50 @@ def folder_exclusion_effect(spark: SparkSession, base_dir: str) -> DataFrame:
     """Folders and messages that extraction would lose by excluding each folder name."""
     messages = extraction(spark, base_dir, texts=False).accepted
     return folders.exclusion_effect(spark, messages, mail_folders(spark, base_dir))
+
+
+def _month_of(time: str) -> F.Column:
+    return F.trunc(time, "month")
+
+
+def monthly_report_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each archive's numbers after every month's export, kept in a report store.
+
+    The months up to the last one are taken in together, as for a new store;
+    the last one then finds what they left.
+    """
+    messages = extraction(spark, base_dir, texts=False, exported=True).accepted
+    r = cut_lineage(staged.narrow_report_rows(messages, [*ARCHIVE, "exported_at"])
+                    .withColumn(report_store.MONTH, _month_of("exported_at")), "exported_rows")
+    store = run_dir(spark, "report_store")
+    last = r.agg(F.max(report_store.MONTH).alias("month"))
+    for part in ("left_anti", "left_semi"):
+        report_store.take_in(spark, r.join(F.broadcast(last), r[report_store.MONTH] == last["month"], part), store)
+    return report_store.report_numbers(spark, store).select(report_store.MONTH, *ARCHIVE, "new_messages", *(
+        name for name in periods.NUMBERS if name not in ("distinct_tickets", "final_reply_messages")))
+
+
+def any_period_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each mailbox's numbers for every run of months, from what each month contributes."""
+    r = rows(spark, base_dir).withColumn("sent_month", _month_of("sent_at"))
+    contributed = cut_lineage(periods.contributions(r, ["mailbox"], "sent_month"), "contributions")
+    amounts = cut_lineage(periods.amounts(contributed, ["mailbox"], "sent_month"), "amounts")
+    return periods.period_numbers(amounts, periods.all_periods(amounts, ["mailbox"]), ["mailbox"])
+
+
+def thread_carryover(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many queries continue, end or start between any two months of a mailbox."""
+    r = rows(spark, base_dir).withColumn("sent_month", _month_of("sent_at"))
+    return periods.carryover(r, ["mailbox"], "sent_month")
+
+
+def any_period_answer_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Median and 90th-percentile time to close a query, for every run of months of a mailbox."""
+    spans = threads.with_turnaround(threads.thread_spans(rows(spark, base_dir), ARCHIVE))
+    seconds = F.col("turnaround_seconds")
+    closed = spans.where((seconds > 0) & (seconds < days(DEFAULT_RULES.close_cap_days))).withColumn(
+        "closed_month", _month_of("last_sent"))
+    monthly = cut_lineage(sketches.monthly_quantile_sketches(closed, ["mailbox"], "closed_month", "turnaround_seconds"),
+                          "quantile_sketches")
+    return sketches.period_quantiles(monthly, ["mailbox"], "closed_month", {"p50_seconds": 0.5, "p90_seconds": 0.9}
+                                     ).withColumnRenamed("n", "threads")

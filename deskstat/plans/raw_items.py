@@ -27,14 +27,15 @@ ARCHIVE = ["mailbox", "archive_year"]
 
 
 def extraction(spark: SparkSession, base_dir: str, archive_year: int | None = None,
-               texts: bool = True) -> ex.Extraction:
+               texts: bool = True, exported: bool = False) -> ex.Extraction:
     """Extraction of every mailbox archive, or of one archive year's.
 
-    Jobs that return no subject, body or CC text leave them out with ``texts``.
+    Jobs that return no subject, body or CC text leave them out with ``texts``;
+    those that follow the exports ask for their time with ``exported``.
     """
     return ex.extract(spark, T.mail_items(spark, base_dir), T.mail_folders(spark, base_dir),
                       T.address_book(spark, base_dir), T.mail_desks(spark, base_dir),
-                      archive_year=archive_year, texts=texts)
+                      archive_year=archive_year, texts=texts, exported=exported)
 
 
 def _distinct_items(spark: SparkSession, base_dir: str, *cols: str) -> DataFrame:

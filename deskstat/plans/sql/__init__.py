@@ -5,6 +5,8 @@ registered as views under their own names. Shared pieces are written once:
 ``{{report_rows}}`` expands to the common table expressions ``typed`` (the
 staged rows typed) and ``rows`` (report rows: spam dropped, thread key and
 area added), ``{{archived}}`` to the extraction's common table expressions,
+``{{period_numbers}}`` to ``numbers``, the report numbers of each period whose
+messages ``in_period`` has,
 and ``{{turnaround:rel}}`` to a subquery over ``rel`` (which has
 ``first_sent`` and ``last_sent``) that adds ``elapsed_seconds``,
 ``business_days`` and ``turnaround_seconds``.
@@ -15,7 +17,7 @@ from __future__ import annotations
 import re
 from importlib import resources
 
-_SNIPPETS = ("report_rows", "archived")
+_SNIPPETS = ("report_rows", "archived", "period_numbers")
 
 
 def _text(name: str) -> str:

@@ -115,6 +115,11 @@ def media_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     return report.media_histogram(rows(spark, base_dir), YEAR)
 
 
+def to_hours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Turnaround in hours of the media threads that the histogram counts."""
+    return report.media_hours(rows(spark, base_dir), YEAR)
+
+
 def final_replies_by_area(spark: SparkSession, base_dir: str) -> DataFrame:
     return report.final_replies_by_area(rows(spark, base_dir), YEAR)
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from deskstat.schemas import MESSAGES, REJECTS
@@ -42,23 +43,24 @@ def write_rejects(rejects: DataFrame, path: str) -> None:
     _write(rejects.select(*REJECTS.fieldNames()), path)
 
 
-def _read(spark: SparkSession, path: str, schema) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A written table with the columns of ``schema``, or an empty one if nothing was written yet."""
+    empty = spark.createDataFrame([], schema)
     try:
-        df = spark.read.schema(schema).parquet(path)
+        return spark.read.schema(empty.schema).parquet(path).select(empty.columns)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)
-    return df.select(*schema.fieldNames())
+        return empty
 
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
     """The message table, or an empty one if nothing was written yet."""
-    return _read(spark, path, MESSAGES)
+    return read_or_empty(spark, path, MESSAGES)
 
 
 def read_rejects(spark: SparkSession, path: str) -> DataFrame:
-    return _read(spark, path, REJECTS)
+    return read_or_empty(spark, path, REJECTS)
 
 
 def upsert_messages(spark: SparkSession, batch: DataFrame, path: str) -> None:
