@@ -7,10 +7,9 @@ pairs, each labelled with its smallest message id, and messages are labelled
 once at the end. A conversation holding a large share of the mail thus shrinks
 to its few pairs before any join.
 
-Components are found by min-label propagation: every id takes the smallest
-label of its pairs, then every pair the smallest label of its ids, until no
-label changes. Each round's labels are written to the shared folder, so a lost
-executor recomputes at most one round.
+Every id links its pairs to the smallest of them, and the components of these
+links are found in a number of rounds that grows with the logarithm of the
+longest chain.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from deskstat.operators import graph
 from deskstat.session import cut_lineage
 
 IDS = ["mailbox", "ticket_id", "conversation_id"]
@@ -45,17 +45,10 @@ def connected_components(messages: DataFrame) -> DataFrame:
     pairs = cut_lineage(messages.where(linked).groupBy(*IDS).agg(
         F.min("message_id").alias("pair"), F.count("*").alias("messages")), "component_pairs")
     edges = cut_lineage(id_links(pairs), "component_edges")
-    labels = pairs.select("pair", F.col("pair").alias("label"))
-    changed = True
-    while changed:
-        node_label = (edges.join(labels, "pair")
-                      .groupBy("mailbox", "node").agg(F.min("label").alias("node_label")))
-        proposed = (edges.join(node_label, ["mailbox", "node"])
-                    .groupBy("pair").agg(F.min("node_label").alias("new_label")))
-        updated = cut_lineage(labels.join(proposed, "pair"), "component_labels")
-        changed = not updated.where(F.col("new_label") < F.col("label")).isEmpty()
-        labels = updated.select("pair", F.col("new_label").alias("label"))
-    labelled = pairs.join(labels, "pair")
+    first = edges.groupBy("mailbox", "node").agg(F.min("pair").alias("first"))
+    links = edges.join(first, ["mailbox", "node"]).select("pair", "first")
+    found = graph.connected_components(links).select(F.col("node").alias("pair"), "component")
+    labelled = pairs.join(found, "pair", "left").withColumn("label", F.coalesce("component", "pair"))
     sized = labelled.groupBy("label").agg(F.sum("messages").alias("component_size"))
     found = labelled.join(sized, "label").select(*IDS, "label", "component_size")
     same_ids = [messages[c].eqNullSafe(found[c]) for c in IDS]
