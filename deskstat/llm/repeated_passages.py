@@ -64,10 +64,13 @@ def drop_repeated_passages(docs: DataFrame, length: int = 100,
     runs = (anchored.join(owners, _TEXT).where(own)
             .select("doc_id", *_TEXT, F.explode("found").alias("run")).select("doc_id", *_TEXT, "run.*"))
     twice = cut_lineage(runs.groupBy("anchor").count().where("count > 1").select("anchor"), "repeated-anchors")
-    runs = cut_lineage(runs.join(bounded_broadcast(twice, max_bytes=BROADCAST_BYTES), "anchor"), "repeated-runs")
+    found = cut_lineage(runs.join(bounded_broadcast(twice, max_bytes=BROADCAST_BYTES), "anchor")
+                        .groupBy("doc_id", *_TEXT).agg(F.collect_list(F.struct("first", "runs", "anchor")).alias("found")),
+                        "repeated-anchors")
 
-    passages = cut_lineage(_distinct(texts, runs, length), "passages")
-    later = runs.join(passages, [*_TEXT, "first"], "left_anti").select(*_TEXT, "first", "runs")
+    passages = cut_lineage(_distinct(texts, found, length), "passages")
+    later = (found.select(*_TEXT, F.inline("found")).join(passages, [*_TEXT, "first"], "left_anti")
+             .select(*_TEXT, "first", "runs"))
     repeated = later.unionByName(_repeated_runs(passages, length))
     cuts = cut_lineage(repeated.groupBy(*_TEXT).agg(
         F.collect_list("first").alias("firsts"), F.collect_list("runs").alias("runs")), "cuts")
@@ -81,11 +84,9 @@ def drop_repeated_passages(docs: DataFrame, length: int = 100,
                          cut("text", "firsts", "runs").alias("cut")).select("doc_id", "n_bytes", "cut.removed", "cut.kept")
 
 
-def _distinct(texts: DataFrame, runs: DataFrame, length: int) -> DataFrame:
+def _distinct(texts: DataFrame, found: DataFrame, length: int) -> DataFrame:
     """The bytes around each repeated anchor, once each, with the first place that has them."""
-    wanted = cut_lineage(runs.groupBy("doc_id", *_TEXT).agg(
-        F.collect_list(F.struct("first", "runs", "anchor")).alias("found")), "wanted")
-    wanted = bounded_broadcast(wanted.select(F.col("doc_id").alias("owner"), *_TEXT, "found"), max_bytes=BROADCAST_BYTES)
+    wanted = bounded_broadcast(found.select(F.col("doc_id").alias("owner"), *_TEXT, "found"), max_bytes=BROADCAST_BYTES)
 
     def around(run: Column) -> Column:
         return F.struct(run["anchor"].alias("anchor"), run["first"].alias("first"), F.substring(
@@ -100,16 +101,17 @@ def _distinct(texts: DataFrame, runs: DataFrame, length: int) -> DataFrame:
 
 def _repeated_runs(passages: DataFrame, length: int) -> DataFrame:
     """Runs inside distinct passages that an earlier one has, too."""
-    sizes = passages.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-    shared = passages.join(sizes, "anchor")
+    # At most one anchor for every SURROUNDINGS passages.
+    large = F.broadcast(passages.groupBy("anchor").agg(F.count("*").alias("n"))
+                        .where(F.col("n") > SURROUNDINGS).select("anchor"))
     tasks = math.ceil(passages.count() / SURROUNDINGS) or 1
-    sorted_ = (shared.where(F.col("n") <= SURROUNDINGS).drop("n")
+    sorted_ = (passages.join(large, "anchor", "left_anti")
                .groupBy(F.pmod(F.xxhash64("anchor"), F.lit(tasks)).alias("task"))
                .applyInArrow(_sorter(length), "key_a bigint, key_b bigint, first int, runs int"))
 
     offset = F.explode(F.sequence(F.lit(0), F.octet_length("passage") - length)).alias("offset")
     run = F.substring(F.col("passage"), F.col("offset") + 1, F.lit(length))
-    single = (shared.where(F.col("n") > SURROUNDINGS)
+    single = (passages.join(large, "anchor")
               .select("no_id", "doc_id", *_TEXT, "first", "passage", offset)
               .select(F.struct("no_id", "doc_id", *_TEXT, (F.col("first") + F.col("offset")).alias("first")).alias("at"),
                       F.xxhash64(run).alias("run_a"), F.xxhash64(F.lit(1), run).alias("run_b")))
@@ -121,6 +123,9 @@ def _repeated_runs(passages: DataFrame, length: int) -> DataFrame:
 
 def _sorter(length: int):
     def find(table: pa.Table) -> pa.Table:
+        # Passages that share their anchor with no other have no run in common with one.
+        _, anchor, counts = np.unique(table["anchor"].to_numpy(), return_inverse=True, return_counts=True)
+        table = table.filter(pa.array(counts[anchor] > 1))
         table = table.sort_by([(name, "ascending") for name in ("no_id", "doc_id", *_TEXT, "first")])
         sizes = pc.binary_length(table["passage"]).to_numpy().astype(np.int64)
         begins = np.cumsum(sizes) - sizes

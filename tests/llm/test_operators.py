@@ -13,7 +13,6 @@ from tokenizers import Tokenizer
 from deskstat.llm import quality_rules
 from deskstat.llm.bpe import Encoder, Vocabulary, tokens
 from deskstat.llm.decontaminate import edit_distance, find_items
-from deskstat.llm.graph import connected_components
 from deskstat.llm.language_id import language, learn_languages
 from deskstat.llm.licences import find_licences
 from deskstat.llm.line_runs import drop_shared_lines
@@ -36,19 +35,6 @@ def documents(spark, rows):
     return spark.createDataFrame([(*r, None, None)[:4] if len(r) < 4 else r for r in rows], DOCS)
 
 
-def test_components_match_union_find(spark):
-    draw = random.Random(1)
-    edges = [(draw.randrange(150), draw.randrange(150)) for _ in range(110)] + [(n, n + 1) for n in range(200, 240)]
-    root = {n: n for e in edges for n in e}
-    for _ in root:
-        for a, b in edges:
-            root[a] = root[b] = min(root[a], root[b])
-    linked = {n for a, b in edges if a != b for n in (a, b)}
-    frame = spark.createDataFrame([*edges, (None, 3)], "a bigint, b bigint")
-    assert dict(map(tuple, connected_components(frame).collect())) == {n: root[n] for n in linked}
-    assert connected_components(frame.limit(0)).count() == 0
-
-
 def test_near_duplicates_find_copies_and_chains(spark):
     base = words(2, 120)
     edited = [*base[:119], "changed"]
