@@ -11,6 +11,7 @@ from __future__ import annotations
 import heapq
 import json
 import unicodedata
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -82,7 +83,11 @@ class Vocabulary:
         self.last = {t.removesuffix(self.end): i for t, i in ids.items() if t.endswith(self.end) and usable[i]}
         self.inner = {t: i for t, i in ids.items() if not t.endswith(self.end) and usable[i]}
         self.longest = max(map(len, [*self.inner, *self.last]), default=1)
-        self.key = hash(definition)
+        self.definition = definition
+
+    def __reduce__(self):
+        """Travel as the definition; a worker reads it once, however many tasks bring it."""
+        return _vocabulary, (self.definition,)
 
     def _reachable(self) -> np.ndarray:
         """Tokens that merging their own text gives back."""
@@ -307,14 +312,15 @@ class Encoder:
                 for token, found in zip(special, self.vocabulary.encode_words(written), strict=True)]
 
 
-_ENCODERS: dict[int, Encoder] = {}
+@lru_cache(maxsize=1)
+def _vocabulary(definition: str) -> Vocabulary:
+    return Vocabulary(definition)
 
 
+@lru_cache(maxsize=1)
 def _encoder(vocabulary: Vocabulary) -> Encoder:
     """This worker's encoder, whose remembered words outlive a task."""
-    if vocabulary.key not in _ENCODERS:
-        _ENCODERS[vocabulary.key] = Encoder(vocabulary)
-    return _ENCODERS[vocabulary.key]
+    return Encoder(vocabulary)
 
 
 def tokens(text: Column, vocabulary: Vocabulary) -> Column:

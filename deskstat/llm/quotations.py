@@ -2,12 +2,13 @@
 
 Lines that start with > are quoted, once for each >. The normalised text of
 every quoted line is matched, by its hash, with the lines that other messages
-of the conversation wrote themselves.
+of the conversation wrote themselves. Only lines that are found there are
+taken out; other quoted text, such as console output, stays.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskstat.session import cut_lineage
@@ -18,25 +19,45 @@ _INTRODUCTION = r"(?i)^(?:on .*wrote|am .*schrieb.*|le .*écrit ?|el .*escribió
 
 
 def _quoted_lines(text: Column) -> Column:
-    """Lines with their quote level, their bare text and the hash of that, null if it is blank."""
+    """Lines with their quote level, and the hash of what they quote or say, null if it is blank."""
     def parse(line: Column) -> Column:
         bare = F.regexp_replace(line, _MARKS, "")
         plain = F.lower(F.trim(F.regexp_replace(bare, r"\s+", " ")))
         level = F.length(F.regexp_replace(F.regexp_extract(line, _MARKS, 0), "[^>]", ""))
-        return F.struct(level.alias("level"), bare.alias("text"), F.when(plain != "", F.xxhash64(plain)).alias("hash"))
+        return F.struct(level.alias("level"), line.alias("text"), F.when(plain != "", F.xxhash64(plain)).alias("hash"))
     return F.transform(F.split(F.coalesce(text, F.lit("")), r"\r?\n"), parse)
 
 
+# Turns of a conversation that are looked through at once.
+_BLOCK = 1000
+
+
+def _last_writer(lines: DataFrame, keys: list[str]) -> DataFrame:
+    """For each turn of ``keys``, the last earlier one that is ``own``, as ``source``.
+
+    Looks inside blocks of turns first, then at what earlier blocks end with,
+    so that no task sorts all turns of a large conversation.
+    """
+    blocks = lines.withColumn("block", F.floor(F.col("turn") / _BLOCK))
+    own = F.max(F.when(F.col("own"), F.col("turn")))
+    before = [Window.partitionBy(*keys, *more).orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+              for more, order in ((["block"], "turn"), ([], "block"))]
+    ends = blocks.groupBy(*keys, "block").agg(own.alias("end")).select(*keys, "block", F.max("end").over(before[1]).alias("end"))
+    return (blocks.join(ends, [*keys, "block"])
+            .select(*keys, "turn", "own", F.coalesce(own.over(before[0]), "end").alias("source")))
+
+
 def link_quotations(messages: DataFrame, conversation_col: str = "conv_id", turn_col: str = "turn",
                     role_col: str = "role", text_col: str = "text") -> DataFrame:
     """Conversations without quotations, in which every message names the one it answers.
 
     Returns ``conv_id, turn, role, reply_to, quoted_lines, content``, one row a
     message. ``reply_to`` is the earlier turn that wrote most of the lines
-    quoted at the first level; the later one in a tie; the turn numbered one
-    less if nothing is quoted or known; null if there is none. An answer never comes
-    before what it answers, so the order of turns is the order of replies.
-    ``content`` is the text of the message itself.
+    quoted at the first level, where the last one to write a line counts; the
+    later one in a tie; the last earlier turn if nothing is quoted or known;
+    null if there is none. An answer never comes before what it answers, so the
+    order of turns is the order of replies. ``content`` is the message without
+    the lines that an earlier turn wrote and without the line that introduces them.
 
     Messages stay apart as rows, since one conversation can hold a large part
     of them. A null text is empty. Repeated turns are answered as one and each
@@ -47,20 +68,30 @@ def link_quotations(messages: DataFrame, conversation_col: str = "conv_id", turn
         _quoted_lines(F.col(text_col)).alias("lines")), "messages")
     lines = parsed.where("conv_id is not null and turn is not null").select(
         "conv_id", "turn", F.explode(F.array_distinct("lines")).alias("line")).where("line.hash is not null")
-    quoted = lines.where("line.level = 1").select("conv_id", "turn", F.col("line.hash").alias("hash")).distinct()
-    written = lines.where("line.level = 0").select(
-        "conv_id", F.col("turn").alias("source"), F.col("line.hash").alias("hash")).distinct()
-    linked = (quoted.join(written, ["conv_id", "hash"]).where("source < turn")
-              .groupBy("conv_id", "turn", "source").agg(F.count("*").alias("shared"))
+    said = lines.select("conv_id", "turn", F.col("line.hash").alias("hash"), F.col("line.level").alias("level"))
+    found = cut_lineage(
+        _last_writer(said.groupBy("conv_id", "hash", "turn").agg(
+            F.bool_or(F.col("level") == 0).alias("own")), ["conv_id", "hash"])
+        .where("source is not null").drop("own").join(said.where("level > 0").distinct(), ["conv_id", "hash", "turn"]),
+        "quoted-lines")
+    linked = (found.where("level = 1").groupBy("conv_id", "turn", "source").agg(F.count("*").alias("shared"))
               .groupBy("conv_id", "turn").agg(F.max(F.struct("shared", "source")).alias("best")))
+    known = found.groupBy("conv_id", "turn").agg(F.collect_set("hash").alias("known"))
+
+    turns = parsed.select("conv_id", "turn", F.lit(True).alias("own")).where(
+        "conv_id is not null and turn is not null").distinct()
+    answers = (_last_writer(turns, ["conv_id"]).join(linked, ["conv_id", "turn"], "left")
+               .join(known, ["conv_id", "turn"], "left")
+               .select("conv_id", "turn", F.coalesce("best.source", "source").alias("reply_to"), "known"))
 
-    turns = parsed.select("conv_id", "turn").where("conv_id is not null and turn is not null").distinct()
-    before = turns.select("conv_id", (F.col("turn") + 1).alias("turn"), F.col("turn").alias("previous"))
-    answers = (turns.join(before, ["conv_id", "turn"], "left").join(linked, ["conv_id", "turn"], "left")
-               .select("conv_id", "turn", F.coalesce("best.source", "previous").alias("reply_to")))
+    def gone(line: Column) -> Column:
+        # Blank quoted lines go with the others.
+        return F.coalesce((line["level"] > 0) & F.coalesce(F.array_contains("known", line["hash"]), F.size("known") > 0),
+                          F.lit(False))
 
-    own = F.filter("lines", lambda line: (line["level"] == 0) & ~line["text"].rlike(_INTRODUCTION))
+    def kept(line: Column, at: Column) -> Column:
+        return ~gone(line) & ~(line["text"].rlike(_INTRODUCTION) & gone(F.get("lines", at + 1)))
     quotes = F.size(F.filter("lines", lambda line: line["level"] > 0))
-    content = F.trim(F.array_join(F.transform(own, lambda line: line["text"]), "\n"))
+    content = F.trim(F.array_join(F.transform(F.filter("lines", kept), lambda line: line["text"]), "\n"))
     return (parsed.join(answers, ["conv_id", "turn"], "left")
             .select("conv_id", "turn", "role", "reply_to", quotes.alias("quoted_lines"), content.alias("content")))

@@ -234,12 +234,14 @@ def test_pages_follow_their_aliases(spark):
 def test_replies_are_linked_by_quotations(spark):
     rows = [(1, 0, "user", "First question\nwith two lines"), (1, 1, "assistant", "An answer"),
             (1, 2, "user", "On Monday, A wrote:\n> first  question\n> > older\nThanks"), (1, 3, "user", None),
-            (None, 1, "user", "> lost"), (2, 5, "user", "Alone")]
+            (None, 1, "user", "> lost"), (2, 5, "user", "Alone"), (2, 2000, "user", "Late\n> Alone\n> \n>> unknown"),
+            (3, 0, "user", "Run this:\n>>> print(1)\nOn balance the critic wrote:\nkeep me")]
     messages = spark.createDataFrame(rows, "conv_id int, turn int, role string, text string")
     found = {(r["conv_id"], r["turn"]): (r["reply_to"], r["quoted_lines"], r["content"])
              for r in link_quotations(messages).collect()}
     assert found == {(1, 0): (None, 0, "First question\nwith two lines"), (1, 1): (0, 0, "An answer"),
-                     (1, 2): (0, 2, "Thanks"), (1, 3): (2, 0, ""), (None, 1): (None, 1, ""), (2, 5): (None, 0, "Alone")}
+                     (1, 2): (0, 2, "> > older\nThanks"), (1, 3): (2, 0, ""), (None, 1): (None, 1, "> lost"),
+                     (2, 5): (None, 0, "Alone"), (2, 2000): (5, 3, "Late\n>> unknown"), (3, 0): (None, 1, rows[-1][3])}
 
 
 def test_quotations_name_the_answered_turn(spark):
