@@ -48,15 +48,17 @@ class PhraseIndex:
         before[np.argsort(previous, kind="stable")] = np.arange(len(words), dtype=np.int32)
         return cls(np.concatenate([[0], np.cumsum(np.bincount(words))]).astype(np.int32), before)
 
-    def extend(self, first: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, ...]:
+    def extend(self, first: np.ndarray, count: np.ndarray, part: slice) -> tuple[np.ndarray, ...]:
         """Put every possible word before phrases of one length, given as ranges in ascending order.
 
+        Only the phrases in ``part`` are continued.
         Returns the ranges of the longer phrases, the word put before each, and
         which of the given phrases it continues. A longer phrase is left out
         unless the phrase without its last word is among the given ones, too.
         """
-        owner = np.repeat(np.arange(len(first)), count)
-        inside = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
+        own = count[part]
+        owner = np.repeat(np.arange(len(first))[part], own)
+        inside = np.arange(len(owner)) - np.repeat(np.cumsum(own) - own, own)
         # Where the longer phrases are; each owns neighbouring places.
         places = self.before[first[owner] + inside]
         order = np.argsort(places)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from array import array
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,14 +21,16 @@ from deskstat.llm.phrase_index import BREAK, PhraseIndex
 from deskstat.llm.text import bound_batches
 from deskstat.session import bounded_broadcast, cut_lineage
 
-# Words in one index.
-SHARD_WORDS = 2_000_000
-BROADCAST_BYTES = 64 * 1024 * 1024
+# Words that a worker holds before it indexes those of one language.
+SHARD_WORDS = 1_500_000
+BROADCAST_BYTES = 160 * 1024 * 1024
 
 # The language of texts without one.
 NO_LANGUAGE = "und"
 
 _SLICE = 1 << 20
+# Places in an index that are followed at once.
+_PLACES = 200_000
 # No UTF-8 text has this byte. It stands for the characters that end a piece.
 _END = b"\xff"
 _BREAKS = b".,;:!?\n\v\f\r"
@@ -61,7 +64,7 @@ def collocations(docs: DataFrame, min_count: int = 100, longest: int = 5, top: i
                                .where(F.col("a") >= min_count), "frequent-phrases")
         found.append(frequent.withColumn("n_words", F.lit(n_words)))
         if n_words < longest:
-            ranges = cut_lineage(_longer(shards, ranges, frequent), "phrase-ranges")
+            ranges = _longer(shards, ranges, frequent, n_words)
     counts = found[0]
     for more in found[1:]:
         counts = counts.unionByName(more)
@@ -72,14 +75,25 @@ def collocations(docs: DataFrame, min_count: int = 100, longest: int = 5, top: i
             .select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score"))
 
 
-def _longer(shards: DataFrame, ranges: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Ranges, in each shard, of the phrases that are a word longer than frequent ones."""
+def _longer(shards: DataFrame, ranges: DataFrame, frequent: DataFrame, n_words: int) -> DataFrame:
+    """Ranges, in each shard, of the phrases that are a word longer than frequent ones.
+
+    There are many, of which few are frequent, so they are listed again when
+    needed instead of being written. Most words in a shard are frequent or rare
+    everywhere, so pairs of words are listed first and those with a rare word go.
+    """
     frequent = bounded_broadcast(frequent.select("lang", "phrase"), max_bytes=BROADCAST_BYTES)
+    listed = "shard bigint, lang string, phrase string, first int, count int"
+    if n_words == 1:
+        pairs = shards.select("shard", "lang", "words", "before").mapInArrow(_extend, listed)
+        for at in (1, -1):
+            word = F.substring_index("phrase", " ", at)
+            pairs = pairs.withColumn("word", word).join(frequent.withColumnRenamed("phrase", "word"), ["lang", "word"], "left_semi")
+        return pairs.drop("word")
     grown = ranges.join(frequent, ["lang", "phrase"]).groupBy("shard").agg(
         F.collect_list(F.struct("phrase", "first", "count")).alias("found"))
     grown = bounded_broadcast(cut_lineage(grown, "frequent-ranges"), max_bytes=BROADCAST_BYTES)
-    return shards.join(grown, "shard").select("shard", "lang", "words", "before", "found").mapInArrow(
-        _extend, "shard bigint, lang string, phrase string, first int, count int")
+    return shards.join(grown, "shard").select("shard", "lang", "words", "before", "found").mapInArrow(_extend, listed)
 
 
 def _scores(counts: DataFrame, sizes: DataFrame) -> DataFrame:
@@ -122,8 +136,8 @@ def _shards(docs: DataFrame, longest: int, text_col: str, lang_col: str) -> Data
             for lang, text in zip(batch["lang"], batch["text"], strict=True):
                 held.setdefault(lang.as_py(), _Words()).add(text.as_py())
                 if sum(len(words.numbers) for words in held.values()) >= SHARD_WORDS:
-                    yield from _indexed(held, longest)
-                    held = {}
+                    largest = max(held, key=lambda lang: len(held[lang].numbers))
+                    yield from _indexed({largest: held.pop(largest)}, longest)
         yield from _indexed(held, longest)
 
     return cut_lineage(
@@ -169,16 +183,23 @@ def _indexed(held: dict[str, _Words], longest: int) -> Iterator[pa.RecordBatch]:
 
 
 def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """List the phrases that are a word longer than those ``found``, or than single words without that column."""
     for batch in batches:
         for at in range(len(batch)):
-            words, found = batch["words"][at].values, batch["found"][at].values
-            found = found.take(pc.array_sort_indices(found.field("first")))
-            starts = words.field("first").to_numpy()
+            words = found = batch["words"][at].values
+            if "found" in batch.schema.names:
+                found = batch["found"][at].values
+                found = found.take(pc.array_sort_indices(found.field("first")))
             before = np.frombuffer(batch["before"][at].as_buffer(), np.int32)
-            index = PhraseIndex(np.concatenate([[0], starts, [len(before)]]), before)
-            first, count, word, longer = index.extend(found.field("first").to_numpy(), found.field("count").to_numpy())
-            phrases = pc.binary_join_element_wise(
-                words.field("phrase").take(pa.array(word - 1)), found.field("phrase").take(pa.array(longer)), " ")
-            yield pa.RecordBatch.from_arrays(
-                [pa.repeat(batch["shard"][at], len(first)), pa.repeat(batch["lang"][at], len(first)), phrases,
-                 pa.array(first, pa.int32()), pa.array(count, pa.int32())], ["shard", "lang", "phrase", "first", "count"])
+            index = PhraseIndex(np.concatenate([[0], words.field("first").to_numpy(), [len(before)]]), before)
+            given = found.field("first").to_numpy(), found.field("count").to_numpy()
+            step = np.cumsum(given[1], dtype=np.int64) // _PLACES
+            edges = [0, *(np.flatnonzero(np.diff(step)) + 1).tolist(), len(step)]
+            for start, end in pairwise(edges):
+                first, count, word, longer = index.extend(*given, slice(start, end))
+                phrases = pc.binary_join_element_wise(
+                    words.field("phrase").take(pa.array(word - 1)), found.field("phrase").take(pa.array(longer)), " ")
+                yield pa.RecordBatch.from_arrays(
+                    [pa.repeat(batch["shard"][at], len(first)), pa.repeat(batch["lang"][at], len(first)), phrases,
+                     pa.array(first, pa.int32()), pa.array(count, pa.int32())],
+                    ["shard", "lang", "phrase", "first", "count"])

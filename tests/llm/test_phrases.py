@@ -51,6 +51,7 @@ def test_counts_and_scores_of_all_phrases(spark, monkeypatch, shard_words, broad
     monkeypatch.setattr(phrases, "SHARD_WORDS", shard_words)
     monkeypatch.setattr(phrases, "BROADCAST_BYTES", broadcast)
     monkeypatch.setattr(phrases, "_SLICE", 40)
+    monkeypatch.setattr(phrases, "_PLACES", 30)
     draw = random.Random(shard_words)
     known = ["a", "B", "b", "É", "é", "new", "York", "new york", "x-y", "\U0001F600"]
     rows = [("".join(draw.choice(known) + draw.choice([" ", " ", "\t", "  ", ", ", ".", "\r\n", "\v"])
