@@ -22,7 +22,7 @@ from deskstat.llm.text import bound_batches
 from deskstat.session import bounded_broadcast, cut_lineage
 
 # Words that a worker holds before it indexes those of one language.
-SHARD_WORDS = 1_500_000
+SHARD_WORDS = 1_000_000
 BROADCAST_BYTES = 160 * 1024 * 1024
 
 # The language of texts without one.
@@ -203,3 +203,5 @@ def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     [pa.repeat(batch["shard"][at], len(first)), pa.repeat(batch["lang"][at], len(first)), phrases,
                      pa.array(first, pa.int32()), pa.array(count, pa.int32())],
                     ["shard", "lang", "phrase", "first", "count"])
+        del batch, words, found, before, index
+        pa.default_memory_pool().release_unused()
