@@ -85,15 +85,17 @@ def _longer(shards: DataFrame, ranges: DataFrame, frequent: DataFrame, n_words:
     frequent = bounded_broadcast(frequent.select("lang", "phrase"), max_bytes=BROADCAST_BYTES)
     listed = "shard bigint, lang string, phrase string, first int, count int"
     if n_words == 1:
-        pairs = shards.select("shard", "lang", "words", "before").mapInArrow(_extend, listed)
+        pairs = shards.select("shard", "lang", "words", "before").mapInArrow(lambda batches: _extend(batches, n_words), listed)
         for at in (1, -1):
             word = F.substring_index("phrase", " ", at)
             pairs = pairs.withColumn("word", word).join(frequent.withColumnRenamed("phrase", "word"), ["lang", "word"], "left_semi")
         return pairs.drop("word")
+    # The index tells the words of a range, so only its numbers are gathered.
     grown = ranges.join(frequent, ["lang", "phrase"]).groupBy("shard").agg(
-        F.collect_list(F.struct("phrase", "first", "count")).alias("found"))
+        F.collect_list(F.struct("first", "count")).alias("found")).select("shard", "found.first", "found.count")
     grown = bounded_broadcast(cut_lineage(grown, "frequent-ranges"), max_bytes=BROADCAST_BYTES)
-    return shards.join(grown, "shard").select("shard", "lang", "words", "before", "found").mapInArrow(_extend, listed)
+    return (shards.join(grown, "shard").select("shard", "lang", "words", "before", "first", "count")
+            .mapInArrow(lambda batches: _extend(batches, n_words), listed))
 
 
 def _scores(counts: DataFrame, sizes: DataFrame) -> DataFrame:
@@ -182,26 +184,30 @@ def _indexed(held: dict[str, _Words], longest: int) -> Iterator[pa.RecordBatch]:
              pa.array([index.before.tobytes()], pa.binary())], ["lang", "words", "before"])
 
 
-def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """List the phrases that are a word longer than those ``found``, or than single words without that column."""
+def _extend(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[pa.RecordBatch]:
+    """List the phrases that are a word longer than those of the given ranges, or than all single words."""
     for batch in batches:
         for at in range(len(batch)):
-            words = found = batch["words"][at].values
-            if "found" in batch.schema.names:
-                found = batch["found"][at].values
-                found = found.take(pc.array_sort_indices(found.field("first")))
+            words = batch["words"][at].values
+            names = found = words.field("phrase")
+            given = words.field("first").to_numpy(), words.field("count").to_numpy()
             before = np.frombuffer(batch["before"][at].as_buffer(), np.int32)
-            index = PhraseIndex(np.concatenate([[0], words.field("first").to_numpy(), [len(before)]]), before)
-            given = found.field("first").to_numpy(), found.field("count").to_numpy()
+            index = PhraseIndex(np.concatenate([[0], given[0], [len(before)]]), before)
+            if n_words > 1:
+                given = batch["first"][at].values.to_numpy(), batch["count"][at].values.to_numpy()
+                order = np.argsort(given[0])
+                given = given[0][order], given[1][order]
+                found = pc.binary_join_element_wise(
+                    *(names.take(pa.array(word - 1)) for word in index.words(given[0], n_words)), " ")
             step = np.cumsum(given[1], dtype=np.int64) // _PLACES
             edges = [0, *(np.flatnonzero(np.diff(step)) + 1).tolist(), len(step)]
             for start, end in pairwise(edges):
                 first, count, word, longer = index.extend(*given, slice(start, end))
                 phrases = pc.binary_join_element_wise(
-                    words.field("phrase").take(pa.array(word - 1)), found.field("phrase").take(pa.array(longer)), " ")
+                    names.take(pa.array(word - 1)), found.take(pa.array(longer)), " ")
                 yield pa.RecordBatch.from_arrays(
                     [pa.repeat(batch["shard"][at], len(first)), pa.repeat(batch["lang"][at], len(first)), phrases,
                      pa.array(first, pa.int32()), pa.array(count, pa.int32())],
                     ["shard", "lang", "phrase", "first", "count"])
-        del batch, words, found, before, index
+        del batch, words, names, found, given, before, index
         pa.default_memory_pool().release_unused()
