@@ -4,13 +4,13 @@ The item stream is de-duplicated by ``message_id`` in the streaming state
 store, so a copy that arrives again, in the same batch or a year later, is
 dropped once and for all. Each micro-batch is then extracted with the batch
 rules and written under its batch id: accepted messages, rejects, the batch's
-final replies per (mailbox, sent day) and its partial thread spans.
+final replies per (mailbox, sent day) and the threads it changed.
 
 Every output folder of a batch is replaced when the batch runs again, and the
 checkpoint records which batches have committed, so a restart after any
-failure resumes after the last committed batch and repeats nothing. Running
-totals (daily replies, thread spans) are merges of the small per-batch
-partials, so a late item simply adds to an earlier day or thread.
+failure resumes after the last committed batch and repeats nothing. Daily
+replies are sums of the small per-batch counts, so a late item simply adds to
+an earlier day.
 """
 
 from __future__ import annotations
@@ -24,15 +24,14 @@ from pyspark.sql.utils import AnalysisException
 
 from deskstat.config import DEFAULT_RULES, Rules
 from deskstat.functions.text import is_spam_path, thread_key
-from deskstat.functions.timefmt import turnaround_seconds
 from deskstat.operators.extract import Extraction, extract, folder_map
 from deskstat.schemas import MAIL_ITEMS, MESSAGES, REJECTS
 from deskstat.session import cut_lineage
+from deskstat.streaming import thread_table
 
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = (
     "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-SPAN_KEYS = ["mailbox", "archive_year", "thread_key"]
 
 
 @dataclass(frozen=True)
@@ -81,15 +80,8 @@ def _batch_writer(spark: SparkSession, layout: StreamLayout, folders: DataFrame,
                  .groupBy("mailbox", F.to_date("sent_at").alias("sent_date"))
                  .agg(F.count("*").alias("replies")))
         _write_batch(daily, layout.output("daily_final_replies"), batch_id)
-        spans = (report
-                 .withColumn("thread_key", thread_key(F.col("ticket_id"),
-                                                      F.col("conversation_id")))
-                 .where(F.col("thread_key").isNotNull())
-                 .groupBy(*SPAN_KEYS)
-                 .agg(F.min("sent_at").alias("first_sent"),
-                      F.max("sent_at").alias("last_sent"),
-                      F.count("*").alias("messages")))
-        _write_batch(spans, layout.output("thread_spans"), batch_id)
+        keyed = report.withColumn("thread_key", thread_key(F.col("ticket_id"), F.col("conversation_id")))
+        thread_table.add_batch(spark, keyed, layout.output("threads"), batch_id)
     return write
 
 
@@ -145,14 +137,5 @@ def daily_final_replies(spark: SparkSession, layout: StreamLayout) -> DataFrame:
 
 
 def thread_spans(spark: SparkSession, layout: StreamLayout) -> DataFrame:
-    """Current span and turnaround of every thread, merged from batch partials."""
-    partials = _read_outputs(
-        spark, layout.output("thread_spans"),
-        [*SPAN_KEYS, "first_sent", "last_sent", "messages"],
-        "mailbox string, archive_year int, thread_key string, first_sent timestamp_ntz, "
-        "last_sent timestamp_ntz, messages bigint")
-    merged = partials.groupBy(*SPAN_KEYS).agg(
-        F.min("first_sent").alias("first_sent"), F.max("last_sent").alias("last_sent"),
-        F.sum("messages").cast("long").alias("messages"))
-    return merged.withColumn(
-        "turnaround_seconds", turnaround_seconds(F.col("first_sent"), F.col("last_sent")))
+    """Current span and turnaround of every thread."""
+    return thread_table.current_threads(spark, layout.output("threads"))
