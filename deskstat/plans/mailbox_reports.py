@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from deskstat.config import DEFAULT_RULES
 from deskstat.functions.timefmt import days
-from deskstat.operators import folders, inbound, metrics, periods, report, sketches, staged, threads
+from deskstat.operators import folders, forecast, inbound, metrics, periods, report, sketches, staged, threads
 from deskstat.plans.raw_items import ARCHIVE, extraction
 from deskstat.session import bounded_broadcast, cut_lineage, run_dir
 from deskstat.sources import report_store
@@ -122,6 +122,11 @@ def area_answer_time(spark: SparkSession, base_dir: str) -> DataFrame:
     return inbound.area_answer_time(_sent(spark, base_dir))
 
 
+def query_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """New queries that each desk can expect on every day of its latest archive year and the next year."""
+    return forecast.daily_forecast(forecast.new_queries(_sent(spark, base_dir)))
+
+
 def folder_exclusion_effect(spark: SparkSession, base_dir: str) -> DataFrame:
     """Folders and messages that extraction would lose by excluding each folder name."""
     messages = extraction(spark, base_dir, texts=False).accepted
