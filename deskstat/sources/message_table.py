@@ -56,11 +56,26 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> D
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
     """The message table, or an empty one if nothing was written yet."""
-    return read_or_empty(spark, path, MESSAGES)
+    return read_or_empty(spark, path, MESSAGES).where(F.col("folder_path").isNotNull())
 
 
 def read_rejects(spark: SparkSession, path: str) -> DataFrame:
-    return read_or_empty(spark, path, REJECTS)
+    return read_or_empty(spark, path, REJECTS).where(F.col("message_id").isNotNull())
+
+
+def replace_rows(current: DataFrame, new: DataFrame, ids: DataFrame, path: str) -> None:
+    """Put ``new`` in place of the rows with one of ``ids`` in the table at ``path``, read as ``current``.
+
+    Only the archives of these rows are rewritten. One that is left without
+    rows gets a row of nulls, which readers skip, since a write replaces only
+    partitions that it has rows for.
+    """
+    old = current.join(ids, "message_id", "left_semi")
+    touched = cut_lineage(old.select(*PARTITIONS).unionByName(new.select(*PARTITIONS)).distinct(), "touched")
+    kept = current.join(bounded_broadcast(touched), PARTITIONS, "left_semi").join(ids, "message_id", "left_anti")
+    merged = cut_lineage(kept.unionByName(new.select(*current.columns)), "merged")
+    emptied = touched.join(merged.select(*PARTITIONS).distinct(), PARTITIONS, "left_anti")
+    _write(merged.unionByName(emptied, allowMissingColumns=True), path)
 
 
 def upsert_messages(spark: SparkSession, batch: DataFrame, path: str) -> None:
