@@ -30,7 +30,7 @@ NO_LANGUAGE = "und"
 
 _SLICE = 1 << 20
 # Places in an index that are followed at once.
-_PLACES = 200_000
+_PLACES = 50_000
 # No UTF-8 text has this byte. It stands for the characters that end a piece.
 _END = b"\xff"
 _BREAKS = b".,;:!?\n\v\f\r"
@@ -139,8 +139,11 @@ def _shards(docs: DataFrame, longest: int, text_col: str, lang_col: str) -> Data
                 held.setdefault(lang.as_py(), _Words()).add(text.as_py())
                 if sum(len(words.numbers) for words in held.values()) >= SHARD_WORDS:
                     largest = max(held, key=lambda lang: len(held[lang].numbers))
-                    yield from _indexed({largest: held.pop(largest)}, longest)
-        yield from _indexed(held, longest)
+                    yield _indexed(largest, held.pop(largest), longest)
+                    _give_back()
+        for lang in list(held):
+            yield _indexed(lang, held.pop(lang), longest)
+        _give_back()
 
     return cut_lineage(
         texts.mapInArrow(index, "lang string, words array<struct<phrase: string, first: int, count: int>>, before binary")
@@ -172,16 +175,22 @@ class _Words:
             start = end
 
 
-def _indexed(held: dict[str, _Words], longest: int) -> Iterator[pa.RecordBatch]:
-    for lang, words in held.items():
-        index = PhraseIndex.build(np.frombuffer(words.numbers, np.int32), longest)
-        # The break stands first, and no phrase has it.
-        names = pa.array([word.decode() for word in list(words.known)[1:]], pa.string())
-        ranges = pa.StructArray.from_arrays(
-            [names, pa.array(index.starts[1:-1]), pa.array(np.diff(index.starts[1:]))], fields=list(_RANGE))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([lang], pa.string()), pa.ListArray.from_arrays(pa.array([0, len(ranges)], pa.int32()), ranges),
-             pa.array([index.before.tobytes()], pa.binary())], ["lang", "words", "before"])
+def _give_back() -> None:
+    """Return freed memory, Arrow's and numpy's, to the system: a worker lives on between tasks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def _indexed(lang: str, words: _Words, longest: int) -> pa.RecordBatch:
+    # The break stands first, and no phrase has it.
+    names = pa.array(list(words.known)[1:], pa.binary()).cast(pa.string())
+    words.known.clear()
+    index = PhraseIndex.build(np.frombuffer(words.numbers, np.int32), longest)
+    ranges = pa.StructArray.from_arrays(
+        [names, pa.array(index.starts[1:-1]), pa.array(np.diff(index.starts[1:]))], fields=list(_RANGE))
+    return pa.RecordBatch.from_arrays(
+        [pa.array([lang], pa.string()), pa.ListArray.from_arrays(pa.array([0, len(ranges)], pa.int32()), ranges),
+         pa.array([index.before.tobytes()], pa.binary())], ["lang", "words", "before"])
 
 
 def _extend(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[pa.RecordBatch]:
@@ -210,4 +219,4 @@ def _extend(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[pa.Reco
                      pa.array(first, pa.int32()), pa.array(count, pa.int32())],
                     ["shard", "lang", "phrase", "first", "count"])
         del batch, words, names, found, given, before, index
-        pa.default_memory_pool().release_unused()
+        _give_back()
