@@ -190,8 +190,8 @@ def folder_map(spark: SparkSession, folders: DataFrame, rules: Rules = DEFAULT_R
                archive_year: int | None = None) -> DataFrame:
     """Scanned folders with their archive and written path, computed once.
 
-    The map is a small dimension derived from the folder tree by a recursive
-    walk; it is written once to the shared folder so every later use (size
+    The map is a small dimension derived from the folder tree by walking
+    it; it is written once to the shared folder so every later use (size
     check, broadcast, each micro-batch of a stream) reads the result instead
     of walking the tree again.
     """

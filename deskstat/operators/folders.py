@@ -1,9 +1,8 @@
 """The mailbox folder tree: archive roots, scanned folders, subtree counts.
 
-The tree is a small fixed dimension held as an adjacency list. Walks over it
-are recursive common table expressions, so the depth of the tree never turns
-into a loop of jobs on the driver. Each walk ends in ``LIMIT ALL``, so a large
-tree is never stopped by the session's default row limit for recursion.
+The tree is held as an adjacency list and walked by pointer doubling (see
+``deskstat.operators.tree``), so the joins grow with the logarithm of its depth
+and neither its depth nor its size has a limit.
 """
 
 from __future__ import annotations
@@ -13,6 +12,11 @@ from pyspark.sql import functions as F
 
 from deskstat.config import DEFAULT_RULES, Rules
 from deskstat.functions.text import normalize_path
+from deskstat.operators.tree import ancestors, nearest_marked
+
+
+def _links(folders: DataFrame) -> DataFrame:
+    return folders.select(F.col("folder_id").alias("node"), F.col("parent_id").alias("parent"))
 
 
 def archive_roots(folders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -42,23 +46,13 @@ def expand_folders(spark: SparkSession, folders: DataFrame, roots: DataFrame,
 
     A folder whose name is excluded is skipped with its whole subtree, which
     is the same as dropping it from the tree before walking. Depth counts the
-    steps below the root; the fallback root has depth 0.
+    steps below the root; the fallback root has depth 0. Roots don't lie inside
+    one another, as all archive roots are equally deep.
     """
     tree = folders.where(~F.col("name").isin(*exclude)) if exclude else folders
-    walk = spark.sql(
-        """
-        WITH RECURSIVE walk(root_id, folder_id, depth, path) AS (
-          SELECT r.root_id, f.folder_id, 1, f.path
-          FROM {roots} r JOIN {tree} f ON f.parent_id = r.root_id
-          UNION ALL
-          SELECT w.root_id, f.folder_id, w.depth + 1, f.path
-          FROM walk w JOIN {tree} f ON f.parent_id = w.folder_id
-        )
-        SELECT root_id, folder_id, CAST(depth AS INT) AS depth, path FROM walk
-        LIMIT ALL
-        """,
-        roots=roots.select("root_id"), tree=tree.select("folder_id", "parent_id", "path"),
-    )
+    walk = (nearest_marked(_links(tree), roots.select(F.col("root_id").alias("node")))
+            .toDF("folder_id", "root_id", "depth").join(tree.select("folder_id", "path"), "folder_id")
+            .select("root_id", "folder_id", "depth", "path"))
     # A root has descendants exactly when it has a child left after pruning,
     # so the fallback is found from the children, without walking again.
     children = tree.select(F.col("parent_id").alias("root_id")).where(F.col("root_id").isNotNull())
@@ -80,19 +74,7 @@ def scanned_folders(spark: SparkSession, folders: DataFrame,
 
 def folder_ancestors(spark: SparkSession, folders: DataFrame) -> DataFrame:
     """Every (folder, ancestor-or-self) pair of the tree."""
-    return spark.sql(
-        """
-        WITH RECURSIVE up(folder_id, ancestor_id, parent_id) AS (
-          SELECT folder_id, folder_id, parent_id FROM {tree}
-          UNION ALL
-          SELECT u.folder_id, t.folder_id, t.parent_id
-          FROM up u JOIN {tree} t ON t.folder_id = u.parent_id
-        )
-        SELECT folder_id, ancestor_id FROM up
-        LIMIT ALL
-        """,
-        tree=folders.select("folder_id", "parent_id"),
-    )
+    return ancestors(_links(folders)).select(F.col("node").alias("folder_id"), F.col("ancestor").alias("ancestor_id"))
 
 
 def folder_item_counts(spark: SparkSession, items: DataFrame, folders: DataFrame) -> DataFrame:
