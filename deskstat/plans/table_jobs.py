@@ -22,6 +22,9 @@ from deskstat.sources import tables as T
 from deskstat.operators.extract import Extraction, folder_map
 from deskstat.session import bounded_broadcast, cut_lineage
 
+# Messages that one task writes into one message file, a few GB of text.
+MESSAGE_FILE_ROWS = 2_000_000
+
 
 def dedupe_items(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every mailbox item once with its copy count, written as Parquet."""
@@ -62,9 +65,14 @@ def rebuild_archive_partitions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def messages_csv_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the message files (one per mailbox archive year) and read them back typed."""
+    """Write the message files and read them back typed.
+
+    A mailbox archive year is one file, unless it has over ``MESSAGE_FILE_ROWS``
+    messages; then several tasks write it as several headed files.
+    """
     path = run_dir(spark, "message_files")
-    message_csv.write_message_files(extraction(spark, base_dir).messages, path)
+    messages = cut_lineage(extraction(spark, base_dir).messages, "extracted")
+    message_csv.write_message_files(messages, path, rows_per_file=MESSAGE_FILE_ROWS)
     back = message_csv.read_message_files(spark, path)
     typed = staged.load_extracted_mail(message_csv.as_staged_rows(back))
     return typed.select("mailbox", *[c for c in typed.columns if c != "mailbox"])
