@@ -57,7 +57,7 @@ def read_item_stream(spark: SparkSession, landing: str, files_per_batch: int | N
     return reader.parquet(landing)
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     (df.withColumn("batch_id", F.lit(batch_id))
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
@@ -73,13 +73,13 @@ def _batch_writer(spark: SparkSession, layout: StreamLayout, folders: DataFrame,
         result = extract(spark, batch, folders, book, desks, rules, scanned=scanned)
         result = Extraction(cut_lineage(result.items, "streamed"))
         messages = result.messages
-        _write_batch(messages, layout.output("messages"), batch_id)
-        _write_batch(result.rejects, layout.output("rejects"), batch_id)
+        write_batch(messages, layout.output("messages"), batch_id)
+        write_batch(result.rejects, layout.output("rejects"), batch_id)
         report = messages.where(~is_spam_path(F.col("folder_path"), rules))
         daily = (report.where(F.col("is_final_reply"))
                  .groupBy("mailbox", F.to_date("sent_at").alias("sent_date"))
                  .agg(F.count("*").alias("replies")))
-        _write_batch(daily, layout.output("daily_final_replies"), batch_id)
+        write_batch(daily, layout.output("daily_final_replies"), batch_id)
         keyed = report.withColumn("thread_key", thread_key(F.col("ticket_id"), F.col("conversation_id")))
         thread_table.add_batch(spark, keyed, layout.output("threads"), batch_id)
     return write
