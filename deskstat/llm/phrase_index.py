@@ -48,16 +48,6 @@ class PhraseIndex:
         before[np.argsort(previous, kind="stable")] = np.arange(len(words), dtype=np.int32)
         return cls(np.concatenate([[0], np.cumsum(np.bincount(words))]).astype(np.int32), before)
 
-    def words(self, places: np.ndarray, length: int) -> list[np.ndarray]:
-        """The ``length`` words that begin at each place: the first ones, the second ones and so on."""
-        after = np.empty_like(self.before)
-        after[self.before] = np.arange(len(after), dtype=after.dtype)
-        found = []
-        for _ in range(length):
-            found.append(np.searchsorted(self.starts, places, side="right") - 1)
-            places = after[places]
-        return found
-
     def extend(self, first: np.ndarray, count: np.ndarray, part: slice) -> tuple[np.ndarray, ...]:
         """Put every possible word before phrases of one length, given as ranges in ascending order.
 

@@ -1,14 +1,15 @@
 """Finds phrases whose words occur together more often than chance has it.
 
-Texts are indexed in shards. Phrases grow word by word: each shard lists the
-longer phrases in its index with their counts, the counts are summed over all
-shards, and only phrases that are frequent everywhere taken together grow on.
+Texts are indexed in shards. In each index phrases grow word by word, with their
+counts, which are then summed over all shards. The indexes are walked twice:
+first for hashes alone, which show the phrases that are rare for certain, then
+to spell out and count the rest. No index is ever shuffled.
 """
 
 from __future__ import annotations
 
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -17,20 +18,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from deskstat.llm import phrase_filter
 from deskstat.llm.phrase_index import BREAK, PhraseIndex
 from deskstat.llm.text import bound_batches
-from deskstat.session import bounded_broadcast, cut_lineage
+from deskstat.session import cut_lineage
 
 # Words that a worker holds before it indexes those of one language.
 SHARD_WORDS = 1_000_000
-BROADCAST_BYTES = 160 * 1024 * 1024
 
 # The language of texts without one.
 NO_LANGUAGE = "und"
 
 _SLICE = 1 << 20
 # Places in an index that are followed at once.
-_PLACES = 50_000
+_PLACES = 500_000
+# Phrases that a worker returns at once.
+_ROWS = 50_000
 # No UTF-8 text has this byte. It stands for the characters that end a piece.
 _END = b"\xff"
 _BREAKS = b".,;:!?\n\v\f\r"
@@ -56,46 +59,37 @@ def collocations(docs: DataFrame, min_count: int = 100, longest: int = 5, top: i
     Other columns are ignored.
     """
     shards = _shards(docs, longest, text_col, lang_col)
-    ranges = shards.select("shard", "lang", F.explode("words").alias("found")).select("shard", "lang", "found.*")
-    sizes = ranges.groupBy("lang").agg(F.sum("count").alias("n"))
-    found = []
-    for n_words in range(1, longest + 1):
-        frequent = cut_lineage(ranges.groupBy("lang", "phrase").agg(F.sum("count").alias("a"))
-                               .where(F.col("a") >= min_count), "frequent-phrases")
-        found.append(frequent.withColumn("n_words", F.lit(n_words)))
-        if n_words < longest:
-            ranges = _longer(shards, ranges, frequent, n_words)
-    counts = found[0]
-    for more in found[1:]:
-        counts = counts.unionByName(more)
-    counts = cut_lineage(counts, "phrase-counts")
+    words = shards.select("lang", F.inline("words")).select("lang", "phrase", F.lit(1).alias("n_words"), "count")
+    sizes = cut_lineage(shards.select("lang", F.explode("words.count").alias("count"))
+                        .groupBy("lang").agg(F.sum("count").alias("n")), "language-sizes")
+    total = sizes.agg(F.sum("n")).first()[0] or 0
+    counts = cut_lineage(words.unionByName(_candidates(shards, total, min_count, longest))
+                         .groupBy("lang", "phrase", "n_words").agg(F.sum("count").alias("a"))
+                         .where(F.col("a") >= min_count), "phrase-counts")
     scored = _without_covered(_scores(counts, sizes), covered_percent)
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
     return (scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
             .select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score"))
 
 
-def _longer(shards: DataFrame, ranges: DataFrame, frequent: DataFrame, n_words: int) -> DataFrame:
-    """Ranges, in each shard, of the phrases that are a word longer than frequent ones.
+def _candidates(shards: DataFrame, total: int, min_count: int, longest: int) -> DataFrame:
+    """Each shard's count of every phrase that may be frequent, among ``total`` words in all.
 
-    There are many, of which few are frequent, so they are listed again when
-    needed instead of being written. Most words in a shard are frequent or rare
-    everywhere, so pairs of words are listed first and those with a rare word go.
+    In a corpus too large for the filter to reject much, all phrases are listed.
     """
-    frequent = bounded_broadcast(frequent.select("lang", "phrase"), max_bytes=BROADCAST_BYTES)
-    listed = "shard bigint, lang string, phrase string, first int, count int"
-    if n_words == 1:
-        pairs = shards.select("shard", "lang", "words", "before").mapInArrow(lambda batches: _extend(batches, n_words), listed)
-        for at in (1, -1):
-            word = F.substring_index("phrase", " ", at)
-            pairs = pairs.withColumn("word", word).join(frequent.withColumnRenamed("phrase", "word"), ["lang", "word"], "left_semi")
-        return pairs.drop("word")
-    # The index tells the words of a range, so only its numbers are gathered.
-    grown = ranges.join(frequent, ["lang", "phrase"]).groupBy("shard").agg(
-        F.collect_list(F.struct("first", "count")).alias("found")).select("shard", "found.first", "found.count")
-    grown = bounded_broadcast(cut_lineage(grown, "frequent-ranges"), max_bytes=BROADCAST_BYTES)
-    return (shards.join(grown, "shard").select("shard", "lang", "words", "before", "first", "count")
-            .mapInArrow(lambda batches: _extend(batches, n_words), listed))
+    hashes = F.transform("words.phrase", lambda word: F.xxhash64("lang", word))
+    shards = shards.select("lang", "words", "before", hashes.alias("hashes"))
+    n_cells = phrase_filter.cell_count(total * (longest - 1), min_count)
+    full = None
+    if n_cells:
+        tallies = shards.mapInArrow(lambda batches: _tallies(batches, longest, n_cells, min_count), phrase_filter.TALLY)
+        full = shards.sparkSession.sparkContext.broadcast(phrase_filter.full_cells(tallies, n_cells, min_count))
+
+    def may_be_frequent(hashes: np.ndarray) -> np.ndarray:
+        return phrase_filter.is_full(full.value, phrase_filter.cells_of(hashes, n_cells))
+
+    return shards.mapInArrow(lambda batches: _spelled(batches, longest, may_be_frequent if n_cells else None),
+                             "lang string, phrase string, n_words int, count int")
 
 
 def _scores(counts: DataFrame, sizes: DataFrame) -> DataFrame:
@@ -127,7 +121,7 @@ def _without_covered(scored: DataFrame, covered_percent: int) -> DataFrame:
 
 
 def _shards(docs: DataFrame, longest: int, text_col: str, lang_col: str) -> DataFrame:
-    """Indexes over all texts, each of one language: ``shard, lang, words, before``."""
+    """Indexes over all texts, each of one language: ``lang, words, before``."""
     bound_batches()
     texts = docs.select(F.coalesce(F.col(lang_col), F.lit(NO_LANGUAGE)).alias("lang"),
                         F.col(text_col).cast("binary").alias("text")).where("text is not null")
@@ -146,8 +140,8 @@ def _shards(docs: DataFrame, longest: int, text_col: str, lang_col: str) -> Data
         _give_back()
 
     return cut_lineage(
-        texts.mapInArrow(index, "lang string, words array<struct<phrase: string, first: int, count: int>>, before binary")
-        .withColumn("shard", F.monotonically_increasing_id()), "phrase-shards")
+        texts.mapInArrow(index, "lang string, words array<struct<phrase: string, first: int, count: int>>, before binary"),
+        "phrase-shards")
 
 
 class _Numbers(dict):
@@ -193,30 +187,54 @@ def _indexed(lang: str, words: _Words, longest: int) -> pa.RecordBatch:
          pa.array([index.before.tobytes()], pa.binary())], ["lang", "words", "before"])
 
 
-def _extend(batches: Iterator[pa.RecordBatch], n_words: int) -> Iterator[pa.RecordBatch]:
-    """List the phrases that are a word longer than those of the given ranges, or than all single words."""
+def _walk(shard: pa.RecordBatch, longest: int, wanted: Callable[[np.ndarray], np.ndarray] | None = None
+          ) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each length from two words on: the count, hash, first word and rest of a shard's phrases.
+
+    The rest is a position among the phrases of the length before. Phrases that
+    aren't ``wanted``, by their hash, are left out with all that contain them.
+    """
+    words = shard["words"][0].values
+    first, count = words.field("first").to_numpy(), words.field("count").to_numpy()
+    before = np.frombuffer(shard["before"][0].as_buffer(), np.int32)
+    index = PhraseIndex(np.concatenate([[0], first, [len(before)]]), before)
+    hashes = word_hashes = shard["hashes"][0].values.to_numpy().view(np.uint64)
+    for _ in range(1, longest):
+        if not len(first):
+            return
+        step = np.cumsum(count, dtype=np.int64) // _PLACES
+        edges = [0, *(np.flatnonzero(np.diff(step)) + 1).tolist(), len(step)]
+        parts = [index.extend(first, count, slice(start, end)) for start, end in pairwise(edges)]
+        first, count, word, rest = (np.concatenate(column) for column in zip(*parts, strict=True))
+        del parts
+        hashes = phrase_filter.prefixed(word_hashes[word - 1], hashes[rest])
+        kept = np.argsort(first, kind="stable")
+        if wanted:
+            kept = kept[wanted(hashes[kept])]
+        first, count, hashes = first[kept], count[kept], hashes[kept]
+        yield count, hashes, word[kept] - 1, rest[kept]
+
+
+def _each_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for at in range(len(batch)):
-            words = batch["words"][at].values
-            names = found = words.field("phrase")
-            given = words.field("first").to_numpy(), words.field("count").to_numpy()
-            before = np.frombuffer(batch["before"][at].as_buffer(), np.int32)
-            index = PhraseIndex(np.concatenate([[0], given[0], [len(before)]]), before)
-            if n_words > 1:
-                given = batch["first"][at].values.to_numpy(), batch["count"][at].values.to_numpy()
-                order = np.argsort(given[0])
-                given = given[0][order], given[1][order]
-                found = pc.binary_join_element_wise(
-                    *(names.take(pa.array(word - 1)) for word in index.words(given[0], n_words)), " ")
-            step = np.cumsum(given[1], dtype=np.int64) // _PLACES
-            edges = [0, *(np.flatnonzero(np.diff(step)) + 1).tolist(), len(step)]
-            for start, end in pairwise(edges):
-                first, count, word, longer = index.extend(*given, slice(start, end))
-                phrases = pc.binary_join_element_wise(
-                    names.take(pa.array(word - 1)), found.take(pa.array(longer)), " ")
-                yield pa.RecordBatch.from_arrays(
-                    [pa.repeat(batch["shard"][at], len(first)), pa.repeat(batch["lang"][at], len(first)), phrases,
-                     pa.array(first, pa.int32()), pa.array(count, pa.int32())],
-                    ["shard", "lang", "phrase", "first", "count"])
-        del batch, words, names, found, given, before, index
+        yield from (batch.slice(at, 1) for at in range(len(batch)))
         _give_back()
+
+
+def _tallies(batches: Iterator[pa.RecordBatch], longest: int, n_cells: int, min_count: int) -> Iterator[pa.RecordBatch]:
+    for shard in _each_shard(batches):
+        for count, hashes, _, _ in _walk(shard, longest):
+            yield phrase_filter.tally(phrase_filter.cells_of(hashes, n_cells), count, min_count)
+
+
+def _spelled(batches: Iterator[pa.RecordBatch], longest: int, wanted: Callable[[np.ndarray], np.ndarray] | None
+             ) -> Iterator[pa.RecordBatch]:
+    for shard in _each_shard(batches):
+        names = found = shard["words"][0].values.field("phrase")
+        for n_words, (count, _, word, rest) in enumerate(_walk(shard, longest, wanted), start=2):
+            found = pc.binary_join_element_wise(names.take(pa.array(word)), found.take(pa.array(rest)), " ")
+            for start in range(0, len(found), _ROWS):
+                part = found.slice(start, _ROWS)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.repeat(shard["lang"][0], len(part)), part, pa.repeat(pa.scalar(n_words, pa.int32()), len(part)),
+                     pa.array(count[start:start + _ROWS], pa.int32())], ["lang", "phrase", "n_words", "count"])

@@ -4,9 +4,10 @@ import collections
 import random
 import re
 
+import numpy as np
 import pytest
 
-from deskstat.llm import phrases
+from deskstat.llm import phrase_filter, phrases
 from deskstat.llm.phrases import collocations
 
 DOCS = "doc_id bigint, text string, lang string, phrase string, n int"
@@ -46,10 +47,10 @@ def expected(rows, min_count, longest, top, covered_percent=100):
     return sorted(result)
 
 
-@pytest.mark.parametrize("shard_words, broadcast, covered", [(2_000_000, 2**26, 100), (150, 0, 60)])
-def test_counts_and_scores_of_all_phrases(spark, monkeypatch, shard_words, broadcast, covered):
+@pytest.mark.parametrize("shard_words, max_cells, covered", [(2_000_000, 2**30, 100), (150, 1, 60), (150, 8000, 100)])
+def test_counts_and_scores_of_all_phrases(spark, monkeypatch, shard_words, max_cells, covered):
     monkeypatch.setattr(phrases, "SHARD_WORDS", shard_words)
-    monkeypatch.setattr(phrases, "BROADCAST_BYTES", broadcast)
+    monkeypatch.setattr(phrase_filter, "MAX_CELLS", max_cells)
     monkeypatch.setattr(phrases, "_SLICE", 40)
     monkeypatch.setattr(phrases, "_PLACES", 30)
     draw = random.Random(shard_words)
@@ -75,3 +76,29 @@ def test_products_past_64_bits(spark):
     sizes = spark.createDataFrame([("en", 9 * 10**15)], "lang string, n bigint")
     [row] = phrases._scores(counts, sizes).collect()
     assert row["score"] == 1000 * 3 * 10**9 * 9 * 10**15 // (5 * 10**12 * 7 * 10**9)
+
+
+@pytest.mark.parametrize("min_count", [100, 70_000])
+def test_filter_marks_the_cells_that_reach_the_minimum(spark, min_count):
+    draw, n_cells = np.random.default_rng(1), 200_000
+    parts = [(draw.integers(0, n_cells, 90_000).astype(np.uint64), draw.integers(1, min_count + 9, 90_000)) for _ in range(3)]
+    rows = [tuple(row.values()) for part in parts for row in phrase_filter.tally(*part, min_count).to_pylist()]
+    bits = phrase_filter.full_cells(spark.createDataFrame(rows, phrase_filter.TALLY), n_cells, min_count)
+    sums = sum(np.bincount(cells.astype(int), counts, n_cells) for cells, counts in parts)
+    assert (phrase_filter.is_full(bits, np.arange(n_cells, dtype=np.uint64)) == (sums >= min_count)).all()
+
+
+def test_an_index_walked_in_parts_lists_the_same(monkeypatch):
+    draw = random.Random(2)
+    words = phrases._Words()
+    words.add(" ".join(draw.choice(["a", "b", "c", "d."]) for _ in range(2000)).encode())
+    shard = phrases._indexed("en", words, 4)
+    shard = shard.append_column("hashes", [[1, 2, 3, 4]])
+
+    def listed():
+        return [row for batch in phrases._spelled([shard], 4, None) for row in batch.to_pylist()]
+
+    whole = listed()
+    monkeypatch.setattr(phrases, "_PLACES", 30)
+    monkeypatch.setattr(phrases, "_ROWS", 7)
+    assert len(whole) > 100 and listed() == whole
