@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame
 
 # One bit a cell is broadcast, so 128 MB at most.
 MAX_CELLS = 1 << 30
-TALLY = "block int, cells binary, counts binary"
+TALLY = "block int, size int, entries binary"
 
 # An average cell holds the minimum count divided by this.
 _HEADROOM = 8
-# Cells are summed in blocks, within which two bytes name a cell.
-_BLOCK = 1 << 16
+# Cells are summed in this many blocks, whose sums take 32 MB each at most.
+_BLOCKS = 256
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -42,37 +42,44 @@ def cells_of(hashes: np.ndarray, n_cells: int) -> np.ndarray:
     return (hashes >> 32) * np.uint64(n_cells) >> 32
 
 
-def tally(cells: np.ndarray, counts: np.ndarray, min_count: int) -> pa.RecordBatch:
-    """What some phrases add to their cells, one row a block; no count needs to pass the minimum."""
-    packed = np.sort(cells << 32 | counts.astype(np.uint64))
-    blocks = (packed >> 32) // _BLOCK
-    starts = np.flatnonzero(np.diff(blocks.astype(np.int32), prepend=-1))
-    edges = np.append(starts, len(packed))
+def _block_width(n_cells: int) -> int:
+    """Cells in a block: whole bytes of bits."""
+    return (n_cells // (8 * _BLOCKS) + 1) * 8
 
-    def by_block(values: np.ndarray) -> pa.Array:
-        offsets = (edges * values.itemsize).astype(np.int32)
-        return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
 
+def tally(cells: np.ndarray, counts: np.ndarray, n_cells: int) -> pa.RecordBatch:
+    """What some phrases add to their cells, one row a block: gaps between the cells, and counts, compressed."""
+    packed = np.sort(cells << 32 | counts.astype(np.uint64))
+    cells, counts = (packed >> 32).astype(np.int32), packed.astype(np.int32)
+    width, codec = _block_width(n_cells), pa.Codec("zstd")
+    edges = np.searchsorted(cells, np.arange(_BLOCKS + 1) * width)
+    sizes = np.diff(edges)
+    blocks = np.flatnonzero(sizes)
+    gaps = np.diff(cells, prepend=np.int32(0))
+    gaps[edges[blocks]] = cells[edges[blocks]] - blocks * width
+    entries = [codec.compress(gaps[start:end].tobytes() + counts[start:end].tobytes(), asbytes=True)
+               for start, end in zip(edges[blocks], edges[blocks + 1], strict=True)]
     return pa.RecordBatch.from_arrays(
-        [pa.array(blocks[starts].astype(np.int32)), by_block((packed >> 32).astype(np.uint16)),
-         by_block(np.minimum(packed & 0xFFFFFFFF, min_count).astype(np.min_scalar_type(min_count)))],
-        ["block", "cells", "counts"])
+        [pa.array(blocks, pa.int32()), pa.array(sizes[blocks], pa.int32()), pa.array(entries, pa.binary())],
+        ["block", "size", "entries"])
 
 
 def full_cells(tallies: DataFrame, n_cells: int, min_count: int) -> np.ndarray:
     """One bit a cell, set if its tallies add up to ``min_count``. A task holds one block at a time."""
-    kind = np.min_scalar_type(min_count)
+    width = _block_width(n_cells)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd")
         rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns), strict=True))
         for block, parts in groupby(rows, itemgetter(0)):
-            sums = np.zeros(_BLOCK, np.int64)
-            for _, cells, counts in parts:
-                np.add.at(sums, np.frombuffer(cells, np.uint16), np.frombuffer(counts, kind).astype(np.int64))
+            sums = np.zeros(width, np.int64)
+            for _, size, entries in parts:
+                values = np.frombuffer(codec.decompress(entries, 8 * size, asbytes=True), np.int32).astype(np.int64)
+                np.add.at(sums, values[:size].cumsum(), values[size:])
             full = np.packbits(sums >= min_count, bitorder="little").tobytes()
             yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([full])], ["block", "bits"])
 
-    bits = np.zeros((n_cells // _BLOCK + 1, _BLOCK // 8), np.uint8)
+    bits = np.zeros((_BLOCKS, width // 8), np.uint8)
     blocks = tallies.repartition("block").sortWithinPartitions("block").mapInArrow(add_up, "block int, bits binary")
     for block, full in blocks.collect():
         bits[block] = np.frombuffer(full, np.uint8)

@@ -82,7 +82,7 @@ def _candidates(shards: DataFrame, total: int, min_count: int, longest: int) ->
     n_cells = phrase_filter.cell_count(total * (longest - 1), min_count)
     full = None
     if n_cells:
-        tallies = shards.mapInArrow(lambda batches: _tallies(batches, longest, n_cells, min_count), phrase_filter.TALLY)
+        tallies = shards.mapInArrow(lambda batches: _tallies(batches, longest, n_cells), phrase_filter.TALLY)
         full = shards.sparkSession.sparkContext.broadcast(phrase_filter.full_cells(tallies, n_cells, min_count))
 
     def may_be_frequent(hashes: np.ndarray) -> np.ndarray:
@@ -221,10 +221,10 @@ def _each_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _give_back()
 
 
-def _tallies(batches: Iterator[pa.RecordBatch], longest: int, n_cells: int, min_count: int) -> Iterator[pa.RecordBatch]:
+def _tallies(batches: Iterator[pa.RecordBatch], longest: int, n_cells: int) -> Iterator[pa.RecordBatch]:
     for shard in _each_shard(batches):
         for count, hashes, _, _ in _walk(shard, longest):
-            yield phrase_filter.tally(phrase_filter.cells_of(hashes, n_cells), count, min_count)
+            yield phrase_filter.tally(phrase_filter.cells_of(hashes, n_cells), count, n_cells)
 
 
 def _spelled(batches: Iterator[pa.RecordBatch], longest: int, wanted: Callable[[np.ndarray], np.ndarray] | None

@@ -82,7 +82,7 @@ def test_products_past_64_bits(spark):
 def test_filter_marks_the_cells_that_reach_the_minimum(spark, min_count):
     draw, n_cells = np.random.default_rng(1), 200_000
     parts = [(draw.integers(0, n_cells, 90_000).astype(np.uint64), draw.integers(1, min_count + 9, 90_000)) for _ in range(3)]
-    rows = [tuple(row.values()) for part in parts for row in phrase_filter.tally(*part, min_count).to_pylist()]
+    rows = [tuple(row.values()) for part in parts for row in phrase_filter.tally(*part, n_cells).to_pylist()]
     bits = phrase_filter.full_cells(spark.createDataFrame(rows, phrase_filter.TALLY), n_cells, min_count)
     sums = sum(np.bincount(cells.astype(int), counts, n_cells) for cells, counts in parts)
     assert (phrase_filter.is_full(bits, np.arange(n_cells, dtype=np.uint64)) == (sums >= min_count)).all()
