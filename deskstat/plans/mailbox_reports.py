@@ -17,6 +17,7 @@ from deskstat.plans.raw_items import ARCHIVE, extraction
 from deskstat.session import bounded_broadcast, cut_lineage, run_dir
 from deskstat.sources import report_store
 from deskstat.sources.tables import mail_desks, mail_folders
+from deskstat.sources.thread_set_store import MONTH as SENT_MONTH, ThreadSets
 
 
 def rows(spark: SparkSession, base_dir: str, reused: bool = False) -> DataFrame:
@@ -178,3 +179,34 @@ def any_period_answer_times(spark: SparkSession, base_dir: str) -> DataFrame:
                           "quantile_sketches")
     return sketches.period_quantiles(monthly, ["mailbox"], "closed_month", {"p50_seconds": 0.5, "p90_seconds": 0.9}
                                      ).withColumnRenamed("n", "threads")
+
+
+def _thread_sets(spark: SparkSession, base_dir: str) -> ThreadSets:
+    """A new store with the threads of all report rows."""
+    store = ThreadSets(spark, run_dir(spark, "thread_sets"))
+    store.take_in(rows(spark, base_dir))
+    return store
+
+
+def seasonal_queries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each mailbox's exact distinct queries in every season, over all years together.
+
+    A season is a month of the year (``Jan``), a quarter (``Q1``) or ``all``.
+    """
+    store = _thread_sets(spark, base_dir)
+    names = F.array(F.date_format(SENT_MONTH, "MMM"), F.concat(F.lit("Q"), F.quarter(SENT_MONTH)), F.lit("all"))
+    seasons = store.months().select(F.explode(names).alias("period"), SENT_MONTH)
+    return store.distinct_counts(seasons).withColumnRenamed("period", "season")
+
+
+def quarterly_turnover(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated threads of each mailbox that continue, end or start from one quarter to the next.
+
+    Quarters are written as their first day. The threads of a mailbox's first
+    quarter all start, and those of its last one all end.
+    """
+    store = _thread_sets(spark, base_dir)
+    quarters = store.months().select(F.trunc(SENT_MONTH, "quarter").alias("period"), SENT_MONTH)
+    pairs = (quarters.select(F.explode(F.array("period", F.add_months("period", -3))).alias("period"))
+             .withColumn("later_period", F.add_months("period", 3)))
+    return store.overlap(quarters, pairs).withColumnsRenamed({"period": "quarter", "later_period": "next_quarter"})
