@@ -33,21 +33,29 @@ def dedupe_items(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _archives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every archive that extraction scans, with or without items."""
+    return folder_map(spark, T.mail_folders(spark, base_dir)).select(*ARCHIVE)
+
+
 def extract_messages(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
     """Extract every archive into the message table and return what was written.
 
     ``path`` names the table; its archives are replaced, so running a year
-    again changes nothing else. By default it is a new folder.
+    again changes nothing else, and one that now has no messages loses its old
+    ones. By default it is a new folder.
     """
+    replaced = _archives(spark, base_dir) if path else None
     path = path or run_dir(spark, "messages")
-    M.write_messages(extraction(spark, base_dir).messages, path)
+    M.write_messages(extraction(spark, base_dir).messages, path, replaced)
     return M.read_messages(spark, path)
 
 
 def extract_rejects(spark: SparkSession, base_dir: str, path: str | None = None) -> DataFrame:
     """Write the items that extraction cannot process to the quarantine and return them."""
+    replaced = _archives(spark, base_dir) if path else None
     path = path or run_dir(spark, "rejects")
-    M.write_rejects(extraction(spark, base_dir, texts=False).rejects, path)
+    M.write_rejects(extraction(spark, base_dir, texts=False).rejects, path, replaced)
     return M.read_rejects(spark, path)
 
 

@@ -14,6 +14,7 @@ from deskstat.config import DEFAULT_RULES, Rules
 from deskstat.operators.extract import Extraction, extract
 from deskstat.session import bounded_broadcast, cut_lineage
 from deskstat.sources import message_table as M
+from deskstat.sources.entry_index import EntryIndex, named_entries
 
 _ADDRESSED = ["sender", "recipients", "is_final_reply"]
 
@@ -28,21 +29,30 @@ def changed_entries(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def items_naming(items: DataFrame, entries: DataFrame) -> DataFrame:
     """``message_id`` of items with one of the directory entries as sender or recipient."""
-    named = F.concat(F.array("sender_entry_id"), F.coalesce("recipient_entry_ids", F.array().cast("array<string>")))
-    return (items.select("message_id", F.explode(named).alias("entry_id"))
+    return (items.select("message_id", named_entries().alias("entry_id"))
             .join(bounded_broadcast(entries), "entry_id", "left_semi").select("message_id").distinct())
 
 
 def renew(spark: SparkSession, items: DataFrame, folders: DataFrame, old_book: DataFrame, new_book: DataFrame,
-          desks: DataFrame, messages_path: str, rejects_path: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+          desks: DataFrame, messages_path: str, rejects_path: str, rules: Rules = DEFAULT_RULES,
+          index: EntryIndex | None = None) -> DataFrame:
     """Renew both tables, written with ``old_book``, for ``new_book``; return what changed.
 
     One row per item whose sender, recipients, final-reply flag or reject
     reason differs: ``was_accepted`` and ``accepted`` tell whether the message
     table had and has it, the other columns hold the new values. A second run
     changes nothing more.
+
+    With an ``index`` that holds all ``items``, their addresses are not searched,
+    and an export partitioned by archive is read only where it has such items.
     """
-    ids = cut_lineage(items_naming(items, changed_entries(old_book, new_book)), "renewed_ids")
+    changed = changed_entries(old_book, new_book)
+    if index is None:
+        ids = cut_lineage(items_naming(items, changed), "renewed_ids")
+    else:
+        found = cut_lineage(index.items_naming(cut_lineage(changed, "changed_entries")), "renewed_ids")
+        ids = found.select("message_id")
+        items = items.join(bounded_broadcast(found.select(*M.PARTITIONS).distinct()), M.PARTITIONS, "left_semi")
     again = extract(spark, items.join(ids, "message_id", "left_semi"), folders, new_book, desks, rules)
     again = Extraction(cut_lineage(again.items, "renewed_items"))
     messages, rejects = M.read_messages(spark, messages_path), M.read_rejects(spark, rejects_path)

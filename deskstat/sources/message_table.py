@@ -20,12 +20,15 @@ from deskstat.session import bounded_broadcast, cut_lineage
 PARTITIONS = ["mailbox", "archive_year"]
 
 
-def _write(df: DataFrame, path: str) -> None:
+def _write(df: DataFrame, path: str, archives: DataFrame | None = None) -> None:
     """Write by archive partition, in few files of a good size.
 
     Adaptive execution splits a huge archive over many tasks and puts small
-    ones together.
+    ones together. A write replaces only partitions that it has rows for, so
+    each of ``archives`` gets a row of nulls, which readers skip.
     """
+    if archives is not None:
+        df = df.unionByName(archives.select(*PARTITIONS).distinct(), allowMissingColumns=True)
     (df.hint("rebalance", *PARTITIONS)
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
@@ -33,14 +36,14 @@ def _write(df: DataFrame, path: str) -> None:
        .parquet(path))
 
 
-def write_messages(messages: DataFrame, path: str) -> None:
-    """Replace the partitions of the archives present in ``messages``."""
-    _write(messages.select(*MESSAGES.fieldNames()), path)
+def write_messages(messages: DataFrame, path: str, archives: DataFrame | None = None) -> None:
+    """Replace the partitions of the archives present in ``messages``, and of ``archives`` even if left empty."""
+    _write(messages.select(*MESSAGES.fieldNames()), path, archives)
 
 
-def write_rejects(rejects: DataFrame, path: str) -> None:
-    """Replace the quarantine partitions of the archives present in ``rejects``."""
-    _write(rejects.select(*REJECTS.fieldNames()), path)
+def write_rejects(rejects: DataFrame, path: str, archives: DataFrame | None = None) -> None:
+    """Replace the quarantine partitions of the archives present in ``rejects``, and of ``archives`` even if left empty."""
+    _write(rejects.select(*REJECTS.fieldNames()), path, archives)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
@@ -66,16 +69,14 @@ def read_rejects(spark: SparkSession, path: str) -> DataFrame:
 def replace_rows(current: DataFrame, new: DataFrame, ids: DataFrame, path: str) -> None:
     """Put ``new`` in place of the rows with one of ``ids`` in the table at ``path``, read as ``current``.
 
-    Only the archives of these rows are rewritten. One that is left without
-    rows gets a row of nulls, which readers skip, since a write replaces only
-    partitions that it has rows for.
+    Only the archives of these rows are rewritten, also those left without rows.
     """
     old = current.join(ids, "message_id", "left_semi")
     touched = cut_lineage(old.select(*PARTITIONS).unionByName(new.select(*PARTITIONS)).distinct(), "touched")
     kept = current.join(bounded_broadcast(touched), PARTITIONS, "left_semi").join(ids, "message_id", "left_anti")
     merged = cut_lineage(kept.unionByName(new.select(*current.columns)), "merged")
     emptied = touched.join(merged.select(*PARTITIONS).distinct(), PARTITIONS, "left_anti")
-    _write(merged.unionByName(emptied, allowMissingColumns=True), path)
+    _write(merged, path, emptied)
 
 
 def upsert_messages(spark: SparkSession, batch: DataFrame, path: str) -> None:
