@@ -44,7 +44,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle_words: int = 5,
     Returns for each row of ``docs`` its ``doc_id``, ``n_shingles`` (size of
     its set), ``component_id`` (the smallest id reachable over links) and
     ``kept`` (true for the document that stands for its component). Other
-    columns are ignored, whatever their names.
+    columns are ignored, whatever their names. Ids are numbers or text.
 
     A null, empty or blank text has no shingles and is linked with nothing.
     Repeated rows share a verdict. Rows with a null id join the component of
@@ -120,8 +120,8 @@ def _links(texts: DataFrame, sets: DataFrame, hasher: MinHash, percent: int,
 
     candidates = (texts.join(bounded_broadcast(members), texts["doc_id"] == members["set_id"])
                   .select("task", "component", "set_id", "signature", "text"))
-    return candidates.groupBy("task").applyInArrow(
-        _confirmer(hasher.bands * hasher.rows, percent, shingle_words), "a bigint, b bigint")
+    link = sets.select(F.col("set_id").alias("a"), F.col("set_id").alias("b")).schema
+    return candidates.groupBy("task").applyInArrow(_confirmer(hasher.bands * hasher.rows, percent, shingle_words), link)
 
 
 def _shared_bands(sets: DataFrame) -> DataFrame:
@@ -135,17 +135,15 @@ def _shared_bands(sets: DataFrame) -> DataFrame:
 def _confirmer(functions: int, percent: int, shingle_words: int):
     def confirm(table: pa.Table) -> pa.Table:
         table = table.sort_by([("component", "ascending"), ("set_id", "ascending")])
-        ids = table["set_id"].to_numpy()
-        ends = np.flatnonzero(np.diff(table["component"].to_numpy(), append=np.nan)) + 1
-        links = []
+        groups = table["component"].to_numpy()
+        ends = [*(np.flatnonzero(groups[1:] != groups[:-1]) + 1), len(groups)]
+        roots = np.arange(len(groups))
         for start, end in zip([0, *ends[:-1]], ends, strict=True):
             sets = [shingle_set(t.as_py(), shingle_words) for t in table["text"][start:end]]
             packed = np.frombuffer(b"".join(table["signature"][start:end].to_pylist()), np.uint64)
-            roots = link_sets(sets, packed.reshape(end - start, -1), functions, percent)
-            own = ids[start:end]
-            links += [(own[i], own[root]) for i, root in enumerate(roots) if i != root]
-        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()),
-                         "b": pa.array([b for _, b in links], pa.int64())})
+            roots[start:end] = start + link_sets(sets, packed.reshape(end - start, -1), functions, percent)
+        linked = np.flatnonzero(roots != np.arange(len(groups)))
+        return pa.table({"a": table["set_id"].take(linked), "b": table["set_id"].take(roots[linked])})
     return confirm
 
 
