@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -135,11 +136,13 @@ def learn_rules(measured: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     known = (measured.where("not base_failed").join(marks, "doc_id")
              .select("low", F.pmod(F.xxhash64("doc_id"), F.lit(3)).alias("part"),
                      *(F.expr(value).cast("double").alias(name) for name, value in MEASURES.items())))
-    steps = [n / _CANDIDATES for n in range(1, _CANDIDATES)]
+    steps = [n / _CANDIDATES for n in range(_CANDIDATES + 1)]
     quantiles = known.groupBy("low").agg(*(F.percentile_approx(m, steps, 1000).alias(m) for m in MEASURES)).collect()
     if len(quantiles) < 2:
         return []
-    limits = {m: sorted({v for row in quantiles for v in row[m]}) for m in MEASURES}
+    # A limit lies midway between two values seen, which leaves a margin for unseen texts on both sides.
+    limits = {m: [(low + high) / 2 for low, high in pairwise(sorted({v for row in quantiles for v in row[m]}))]
+              for m in MEASURES}
 
     def range_of(name: str, cuts: list[float]) -> Column:
         return sum(((F.col(name) > cut).cast("int") for cut in cuts), F.lit(0))
