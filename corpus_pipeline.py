@@ -11,19 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deskstat.llm.bpe import read_vocabulary, tokens
-from deskstat.llm.decontaminate import find_items
+from deskstat.llm.decontaminate import drop_contaminated
 from deskstat.llm.language_id import UNKNOWN, language, learn_languages
 from deskstat.llm.line_runs import drop_shared_lines
 from deskstat.llm.near_duplicates import near_duplicates
+from deskstat.llm.text import unused_name
 from deskstat.session import bounded_broadcast, cut_lineage, run_dir
 
 # A document goes if no learned language reaches this share of it. Shares add up
 # to 1, so with three languages or fewer one always does.
 LEAST_LANGUAGE_SCORE = 0.3
 
-# Numbers the rows while groups are told apart.
-ROW = "_pipeline_row"
-
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without text or letters, and those whose shares of the learned languages are nearly even.
@@ -46,39 +44,39 @@ def own_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return cleaned
 
 
-def _without(docs: DataFrame, dropped: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """Documents whose id is not in ``dropped``; those with a null id stay."""
-    ids = bounded_broadcast(cut_lineage(dropped.select(id_col).distinct(), "dropped"))
-    return docs.join(ids, id_col, "left_anti").select(docs.columns)
-
-
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates: the one with the smallest id.
 
     Rows are told apart by a number of their own, since ids may repeat or be null.
+    Null and blank texts are like no other, and stay.
     """
-    rows = cut_lineage(docs.withColumn(ROW, F.monotonically_increasing_id()), "rows")
-    found = near_duplicates(rows, percent=80, id_col=ROW).select(F.col("doc_id").alias(ROW), "component_id")
-    groups = cut_lineage(found.join(rows.select(ROW, "doc_id"), ROW), "groups")
+    row = unused_name(docs, "row")
+    rows = cut_lineage(docs.withColumn(row, F.monotonically_increasing_id()), "rows")
+    found = near_duplicates(rows, percent=80, id_col=row).select(F.col("doc_id").alias(row), "component_id")
+    groups = cut_lineage(found.join(rows.select(row, "doc_id"), row), "groups")
     first = groups.groupBy("component_id").agg(
-        F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", ROW)).alias("first")).select(f"first.{ROW}")
-    return _without(rows, groups.join(first, ROW, "left_anti"), ROW).select(docs.columns)
+        F.min(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", row)).alias("first")).select(f"first.{row}")
+    dropped = cut_lineage(groups.join(first, row, "left_anti").select(row), "dropped")
+    return rows.join(bounded_broadcast(dropped), row, "left_anti").drop(row)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    return _without(docs, find_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
+    """Drop the rows whose text holds a benchmark item, whatever their id. Null texts stay."""
+    return drop_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode each text and decode it again.
 
     ``token_ids`` and the ``decoded`` text take the place of ``text``, and ``n_tokens`` counts the ids.
+    They replace columns of these names; all others stay. A null text has no ids and decodes to an empty one.
     """
     vocabulary = read_vocabulary(spark, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    found = docs.select("doc_id", "source", "lang", tokens(F.col("text"), vocabulary).alias("found"))
-    return found.select("doc_id", "source", "lang", F.col("found.ids").alias("token_ids"), "found.decoded",
-                        F.size("found.ids").alias("n_tokens"))
+    name = unused_name(docs, "found")
+    found = F.col(name)
+    return (docs.withColumn(name, tokens(F.col("text"), vocabulary))
+            .withColumns({"token_ids": found["ids"], "decoded": found["decoded"], "n_tokens": F.size(found["ids"])})
+            .drop("text", name))
 
 
 STAGES = [

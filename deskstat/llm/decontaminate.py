@@ -194,3 +194,16 @@ def find_items(docs: DataFrame, items: DataFrame, error_percent: int = ERROR_PER
         return docs.where(F.lit(False)).select(
             F.col(id_col).alias("doc_id"), F.lit(0).cast("bigint").alias("item_id"), F.lit(0).alias("errors"))
     return found
+
+
+def drop_contaminated(docs: DataFrame, items: DataFrame, error_percent: int = ERROR_PERCENT, text_col: str = "text",
+                      item_id_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` in which ``find_items`` finds nothing, with all their columns.
+
+    Each row is judged by its own text, so ids may be null or repeat. Null texts stay.
+    """
+    for number, block in enumerate(_blocks(items, item_id_col, item_text_col)):
+        if number:
+            docs = cut_lineage(docs, "uncontaminated")
+        docs = docs.where(F.size(items_in(F.col(text_col), ItemFinder(tuple(block), error_percent, 0))) == 0)
+    return docs

@@ -6,7 +6,7 @@ import string
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Word separators: space, tab, line feed, vertical tab, form feed, carriage return.
@@ -23,6 +23,14 @@ def ascii_lower(text: Column) -> Column:
             .otherwise(F.translate(text, string.ascii_uppercase, string.ascii_lowercase)))
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that no column of ``rows`` has, in any case."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def held_out(doc_id: Column) -> Column:
     """True for documents that no model may learn from; false for a null id."""
     share = F.crc32(doc_id.cast("string").cast("binary")) % HELD_OUT_SHARE
