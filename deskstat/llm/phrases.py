@@ -15,7 +15,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from deskstat.llm import phrase_filter
@@ -34,6 +34,8 @@ _SLICE = 1 << 20
 _PLACES = 500_000
 # Phrases that a worker returns at once.
 _ROWS = 50_000
+# Parts in which the phrases of one language are ranked side by side.
+_RANKING_PARTS = 256
 # No UTF-8 text has this byte. It stands for the characters that end a piece.
 _END = b"\xff"
 _BREAKS = b".,;:!?\n\v\f\r"
@@ -66,10 +68,20 @@ def collocations(docs: DataFrame, min_count: int = 100, longest: int = 5, top: i
     counts = cut_lineage(words.unionByName(_candidates(shards, total, min_count, longest))
                          .groupBy("lang", "phrase", "n_words").agg(F.sum("count").alias("a"))
                          .where(F.col("a") >= min_count), "phrase-counts")
-    scored = _without_covered(_scores(counts, sizes), covered_percent)
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return (scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
-            .select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score"))
+    ranked = _strongest(_without_covered(_scores(counts, sizes), covered_percent), top)
+    return ranked.select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score")
+
+
+def _strongest(scored: DataFrame, top: int) -> DataFrame:
+    """The first ``top`` phrases of each language, with their ``rank``.
+
+    Parts of a language are ranked first, so the task that ranks the language
+    gets at most ``top`` phrases of each part, however many there are.
+    """
+    def first(rows: DataFrame, *group: Column | str) -> DataFrame:
+        order = Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("a"), "phrase")
+        return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
+    return first(first(scored, "lang", F.pmod(F.xxhash64("phrase"), F.lit(_RANKING_PARTS))), "lang")
 
 
 def _candidates(shards: DataFrame, total: int, min_count: int, longest: int) -> DataFrame:
