@@ -153,7 +153,7 @@ def _shards(docs: DataFrame, longest: int, text_col: str, lang_col: str) -> Data
 
     return cut_lineage(
         texts.mapInArrow(index, "lang string, words array<struct<phrase: string, first: int, count: int>>, before binary"),
-        "phrase-shards")
+        "phrase-shards", large_rows=True)
 
 
 class _Numbers(dict):

@@ -19,6 +19,16 @@ CHECKPOINT_KEY = "spark.checkpoint.dir"
 BROADCAST_ROW_LIMIT = 2_000_000
 BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
 
+# Parquet looks at the size of a page or row group only every 100 rows or more,
+# and Spark reads up to 4096 rows of a group at once. Rows of megabytes need
+# small groups, and a look after each row.
+_LARGE_ROWS = {
+    "parquet.block.size": 8 * 1024 * 1024,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+}
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job output.
 
@@ -44,15 +54,16 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+def cut_lineage(df: DataFrame, name: str = "stage", large_rows: bool = False) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared folder and read it back.
 
     The plan runs once, and later jobs read the written files, so a lost
     executor never makes them recompute the plan that produced ``df``.
+    With ``large_rows``, writers and readers hold only a few rows at a time.
     """
     spark = df.sparkSession
     path = run_dir(spark, name)
-    df.write.parquet(path)
+    df.write.options(**(_LARGE_ROWS if large_rows else {})).parquet(path)
     return spark.read.parquet(path)
 
 

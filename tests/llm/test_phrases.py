@@ -3,8 +3,10 @@
 import collections
 import random
 import re
+from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from deskstat.llm import phrase_filter, phrases
@@ -102,3 +104,12 @@ def test_an_index_walked_in_parts_lists_the_same(monkeypatch):
     monkeypatch.setattr(phrases, "_PLACES", 30)
     monkeypatch.setattr(phrases, "_ROWS", 7)
     assert len(whole) > 100 and listed() == whole
+
+
+def test_stored_indexes_are_read_a_few_at_a_time(spark):
+    text = "array_join(transform(sequence(1, 20000), at -> conv(pmod(xxhash64(id, at), 3000), 10, 36)), ' ')"
+    docs = spark.range(300, numPartitions=1).selectExpr(f"{text} as text", "'en' as lang")
+    [file] = phrases._shards(docs, 2, "text", "lang").inputFiles()
+    stored = pq.read_metadata(urlparse(file).path)
+    sizes = [stored.row_group(at).total_byte_size for at in range(stored.num_row_groups)]
+    assert sum(sizes) > 20e6 and max(sizes) < 14e6
