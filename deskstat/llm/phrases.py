@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from deskstat.llm import phrase_filter
+from deskstat.llm import phrase_filter, phrase_sums
 from deskstat.llm.phrase_index import BREAK, PhraseIndex
 from deskstat.llm.text import bound_batches
 from deskstat.session import cut_lineage
@@ -65,9 +65,9 @@ def collocations(docs: DataFrame, min_count: int = 100, longest: int = 5, top: i
     sizes = cut_lineage(shards.select("lang", F.explode("words.count").alias("count"))
                         .groupBy("lang").agg(F.sum("count").alias("n")), "language-sizes")
     total = sizes.agg(F.sum("n")).first()[0] or 0
-    counts = cut_lineage(words.unionByName(_candidates(shards, total, min_count, longest))
-                         .groupBy("lang", "phrase", "n_words").agg(F.sum("count").alias("a"))
-                         .where(F.col("a") >= min_count), "phrase-counts")
+    words = words.groupBy("lang", "phrase", "n_words").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
+    phrases = phrase_sums.frequent(_candidates(shards, total, min_count, longest), min_count)
+    counts = cut_lineage(words.unionByName(phrases).withColumnRenamed("count", "a"), "phrase-counts")
     ranked = _strongest(_without_covered(_scores(counts, sizes), covered_percent), top)
     return ranked.select("lang", F.col("rank").cast("bigint").alias("rank"), "phrase", "a", "l", "r", "n", "score")
 
@@ -85,13 +85,14 @@ def _strongest(scored: DataFrame, top: int) -> DataFrame:
 
 
 def _candidates(shards: DataFrame, total: int, min_count: int, longest: int) -> DataFrame:
-    """Each shard's count of every phrase that may be frequent, among ``total`` words in all.
+    """Blocks with each task's count of every phrase that may be frequent, among ``total`` words in all.
 
     In a corpus too large for the filter to reject much, all phrases are listed.
     """
     hashes = F.transform("words.phrase", lambda word: F.xxhash64("lang", word))
     shards = shards.select("lang", "words", "before", hashes.alias("hashes"))
     n_cells = phrase_filter.cell_count(total * (longest - 1), min_count)
+    n_blocks = phrase_sums.block_count(total * (longest - 1))
     full = None
     if n_cells:
         tallies = shards.mapInArrow(lambda batches: _tallies(batches, longest, n_cells), phrase_filter.TALLY)
@@ -100,8 +101,10 @@ def _candidates(shards: DataFrame, total: int, min_count: int, longest: int) ->
     def may_be_frequent(hashes: np.ndarray) -> np.ndarray:
         return phrase_filter.is_full(full.value, phrase_filter.cells_of(hashes, n_cells))
 
-    return shards.mapInArrow(lambda batches: _spelled(batches, longest, may_be_frequent if n_cells else None),
-                             "lang string, phrase string, n_words int, count int")
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return phrase_sums.in_blocks(_spelled(batches, longest, may_be_frequent if n_cells else None), n_blocks)
+
+    return shards.mapInArrow(counted, phrase_sums.BLOCKS)
 
 
 def _scores(counts: DataFrame, sizes: DataFrame) -> DataFrame:
@@ -243,10 +246,10 @@ def _spelled(batches: Iterator[pa.RecordBatch], longest: int, wanted: Callable[[
              ) -> Iterator[pa.RecordBatch]:
     for shard in _each_shard(batches):
         names = found = shard["words"][0].values.field("phrase")
-        for n_words, (count, _, word, rest) in enumerate(_walk(shard, longest, wanted), start=2):
+        for count, hashes, word, rest in _walk(shard, longest, wanted):
             found = pc.binary_join_element_wise(names.take(pa.array(word)), found.take(pa.array(rest)), " ")
             for start in range(0, len(found), _ROWS):
                 part = found.slice(start, _ROWS)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.repeat(shard["lang"][0], len(part)), part, pa.repeat(pa.scalar(n_words, pa.int32()), len(part)),
-                     pa.array(count[start:start + _ROWS], pa.int32())], ["lang", "phrase", "n_words", "count"])
+                    [pa.repeat(shard["lang"][0], len(part)), part, pa.array(hashes[start:start + _ROWS]),
+                     pa.array(count[start:start + _ROWS], pa.int32())], ["lang", "phrase", "hash", "count"])

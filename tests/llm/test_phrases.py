@@ -6,10 +6,11 @@ import re
 from urllib.parse import urlparse
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from deskstat.llm import phrase_filter, phrases
+from deskstat.llm import phrase_filter, phrase_sums, phrases
 from deskstat.llm.phrases import collocations
 
 DOCS = "doc_id bigint, text string, lang string, phrase string, n int"
@@ -113,3 +114,27 @@ def test_stored_indexes_are_read_a_few_at_a_time(spark):
     stored = pq.read_metadata(urlparse(file).path)
     sizes = [stored.row_group(at).total_byte_size for at in range(stored.num_row_groups)]
     assert sum(sizes) > 20e6 and max(sizes) < 14e6
+
+
+def test_a_task_sums_its_shards_before_it_hands_them_on(spark, monkeypatch):
+    monkeypatch.setattr(phrases, "SHARD_WORDS", 4)
+    docs = spark.createDataFrame([(1, "a b c", "en", None, None)] * 40, DOCS).coalesce(1)
+    shards = phrases._shards(docs, 3, "text", "lang")
+    assert shards.count() == 40
+    blocks = phrases._candidates(shards, 120, 5, 3).collect()
+    assert sorted(tuple(entry.values()) for row in blocks for entry in phrase_sums.unpacked(row.asDict()).to_pylist()) == [
+        ("a b", 40), ("a b c", 40), ("b c", 40)]
+
+
+def test_phrases_summed_in_many_steps_keep_their_counts(spark, monkeypatch):
+    monkeypatch.setattr(phrase_sums, "_HELD", 7)
+    draw, sums, batches = random.Random(3), collections.Counter(), []
+    for _ in range(60):
+        lang, numbers = draw.choice(["en", "de"]), draw.sample(range(30), 5)
+        sums.update({(lang, f"a {number}", 2): 2**30 for number in numbers})
+        batches.append(pa.record_batch({
+            "lang": [lang] * 5, "phrase": [f"a {number}" for number in numbers],
+            "hash": np.array(numbers, np.uint64) << 32, "count": np.full(5, 2**30, np.int32)}))
+    rows = [tuple(row.values()) for batch in phrase_sums.in_blocks(iter(batches), 3) for row in batch.to_pylist()]
+    found = phrase_sums.frequent(spark.createDataFrame(rows, phrase_sums.BLOCKS), 5 * 2**30).collect()
+    assert sorted(map(tuple, found)) == sorted((*key, count) for key, count in sums.items() if count >= 5 * 2**30)
