@@ -13,11 +13,11 @@ from __future__ import annotations
 import hashlib
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from deskstat.schemas import MESSAGES
-from deskstat.sources.message_table import read_or_empty
+from deskstat.sources.message_table import message_digest, read_or_empty
 
 # A bucket is read by one task: choose about one for each GB that the table will hold.
 DEFAULT_BUCKETS = 16
@@ -25,11 +25,6 @@ DEFAULT_BUCKETS = 16
 _COLUMNS = MESSAGES.fieldNames()
 
 
-def _digest() -> Column:
-    values = F.to_json(F.struct(*_COLUMNS), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
-    return F.unhex(F.sha2(values, 256))
-
-
 @dataclass(frozen=True)
 class BucketedMessages:
     """An open table; ``name`` is that of all its revisions in the session's catalog."""
@@ -75,7 +70,7 @@ class BucketedMessages:
         stored = self.spark.table(self.name).groupBy("message_id").agg(F.max_by("digest", "revision").alias("stored"))
         batch = batch.select(*(F.col(field.name).cast(field.dataType) for field in MESSAGES.fields))
         return (batch.where(F.col("message_id").isNotNull()).dropDuplicates(["message_id"])
-                .withColumn("digest", _digest()).repartition(self.buckets, "message_id")
+                .withColumn("digest", message_digest()).repartition(self.buckets, "message_id")
                 .join(stored.hint("merge"), "message_id", "left")
                 .where(~F.col("digest").eqNullSafe(F.col("stored"))).drop("stored"))
 

@@ -4,12 +4,13 @@ Both tables are partitioned by ``mailbox`` and ``archive_year``. Writes use
 dynamic partition overwrite, so rebuilding an archive replaces that archive's
 partition and nothing else, and running the same rebuild twice leaves the
 same table. Upserts replace rows by ``message_id`` inside the partitions a
-batch touches; untouched partitions are neither read nor rewritten.
+batch touches; untouched partitions are neither read nor rewritten, and a
+touched one is rewritten only if one of its stored rows changes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
@@ -20,7 +21,7 @@ from deskstat.session import bounded_broadcast, cut_lineage
 PARTITIONS = ["mailbox", "archive_year"]
 
 
-def _write(df: DataFrame, path: str, archives: DataFrame | None = None) -> None:
+def _write(df: DataFrame, path: str, archives: DataFrame | None = None, mode: str = "overwrite") -> None:
     """Write by archive partition, in few files of a good size.
 
     Adaptive execution splits a huge archive over many tasks and puts small
@@ -30,7 +31,7 @@ def _write(df: DataFrame, path: str, archives: DataFrame | None = None) -> None:
     if archives is not None:
         df = df.unionByName(archives.select(*PARTITIONS).distinct(), allowMissingColumns=True)
     (df.hint("rebalance", *PARTITIONS)
-       .write.mode("overwrite")
+       .write.mode(mode)
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(*PARTITIONS)
        .parquet(path))
@@ -79,20 +80,52 @@ def replace_rows(current: DataFrame, new: DataFrame, ids: DataFrame, path: str)
     _write(merged, path, emptied)
 
 
+def message_digest() -> Column:
+    """A digest of all values of a message, by which to compare rows without moving their texts."""
+    values = F.to_json(F.struct(*MESSAGES.fieldNames()), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
+    return F.unhex(F.sha2(values, 256))
+
+
+def _by_archive(rows: DataFrame, archives: DataFrame, how: str) -> DataFrame:
+    """The rows in (``left_semi``) or outside (``left_anti``) some archives."""
+    archives = bounded_broadcast(archives.select(*PARTITIONS).distinct().toDF("_mailbox", "_archive_year"))
+    return rows.join(archives, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in PARTITIONS], how)
+
+
+def _compared(current: DataFrame, batch: DataFrame) -> DataFrame:
+    """Id and archive of each stored row whose id the batch has, and whether it stays the ``same``.
+
+    Ids are matched first, so that only the digests of these rows are shuffled.
+    An id that is stored twice doesn't stay the same, as one row replaces both.
+    """
+    known = current.select("message_id").join(batch.select("message_id"), "message_id", "left_semi")
+    known = bounded_broadcast(cut_lineage(known.groupBy("message_id").count(), "known"))
+    stored = current.select("message_id", *PARTITIONS, message_digest().alias("stored")).join(known, "message_id")
+    new = batch.select("message_id", message_digest().alias("new")).join(known.select("message_id"), "message_id")
+    same = (F.col("stored") == F.col("new")) & (F.col("count") == 1)
+    return cut_lineage(stored.join(new, "message_id").select("message_id", *PARTITIONS, same.alias("same")), "compared")
+
+
 def upsert_messages(spark: SparkSession, batch: DataFrame, path: str) -> None:
     """Merge one batch into the table by ``message_id``.
 
-    Rows of the touched partitions that the batch does not replace are kept,
-    the batch's rows are added, and only those partitions are rewritten. The
-    batch is computed once, and the merged rows are written aside first, so the rewrite never reads the files
-    it replaces. Applying the same batch again gives the same table.
+    The batch is computed once and compared with the rows of the partitions it
+    touches. A partition in which a stored row changes is rewritten; its merged
+    rows are written aside first, so the rewrite never reads the files it
+    replaces. All other partitions keep their files and get their new messages
+    appended. Applying the same batch again leaves the table's files as they are.
     """
     batch = cut_lineage(batch.select(*MESSAGES.fieldNames()).dropDuplicates(["message_id"]), "batch")
-    touched = bounded_broadcast(batch.select(*PARTITIONS).distinct())
-    current = read_messages(spark, path).join(touched, PARTITIONS, "left_semi")
-    kept = current.join(batch.select("message_id"), "message_id", "left_anti")
-    merged = cut_lineage(kept.unionByName(batch))
-    write_messages(merged, path)
+    current = _by_archive(read_messages(spark, path), batch, "left_semi")
+    compared = _compared(current, batch)
+    changed = compared.where(~F.col("same"))
+    if not changed.isEmpty():
+        kept = _by_archive(current, changed, "left_semi").join(
+            bounded_broadcast(compared.select("message_id")), "message_id", "left_anti")
+        write_messages(cut_lineage(kept.unionByName(_by_archive(batch, changed, "left_semi")), "merged"), path)
+        batch = _by_archive(batch, changed, "left_anti")
+    unchanged = bounded_broadcast(compared.where("same").select("message_id"))
+    _write(batch.join(unchanged, "message_id", "left_anti"), path, mode="append")
 
 
 def partition_counts(spark: SparkSession, messages_path: str, rejects_path: str,
