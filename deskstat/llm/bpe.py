@@ -342,7 +342,7 @@ def tokens(text: Column, vocabulary: Vocabulary) -> Column:
                 held, size = [], 0
         return pa.StructArray.from_arrays([pa.concat_arrays(ids), pa.concat_arrays(decoded)], ["ids", "decoded"])
 
-    return text_udf(encode, _ENCODED)(text)
+    return text_udf(encode, _ENCODED, expanding=True)(text)
 
 
 def read_vocabulary(spark: SparkSession, path: str) -> Vocabulary:

@@ -39,25 +39,30 @@ def held_out(doc_id: Column) -> Column:
 
 # Text sent to a Python worker at once. Spark's own default is several times as
 # much, which a worker and its executor then hold more than once.
-_BATCH_SETTING, _BATCH_DEFAULT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "67108864b", "8m"
+_BATCH_SETTING, _BATCH_DEFAULT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "67108864b", "8192k"
+# The same for functions whose result is several times as large as the text.
+_EXPANDING_BATCH_BYTES = "1024k"
 
 
-def bound_batches() -> None:
-    """Lower the session's Arrow batch size, unless it has been set."""
+def bound_batches(expanding: bool = False) -> None:
+    """Lower the session's Arrow batch size, unless the user has set it."""
     settings = SparkSession.active().conf
-    if settings.get(_BATCH_SETTING, _BATCH_DEFAULT) == _BATCH_DEFAULT:
-        settings.set(_BATCH_SETTING, _BATCH_BYTES)
+    if settings.get(_BATCH_SETTING, _BATCH_DEFAULT) in (_BATCH_DEFAULT, _BATCH_BYTES, _EXPANDING_BATCH_BYTES):
+        settings.set(_BATCH_SETTING, _EXPANDING_BATCH_BYTES if expanding else _BATCH_BYTES)
 
 
-def text_udf(function: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
+def text_udf(function: Callable[..., pa.Array], returns: str, expanding: bool = False) -> Callable[..., Column]:
     """An Arrow function over texts, in batches of bounded size that leave no memory behind.
 
-    Lowers the session's Arrow batch size, unless it has been set.
+    Lowers the session's Arrow batch size, unless the user has set it; further
+    for an ``expanding`` function, whose result is several times its input.
     """
-    bound_batches()
+    bound_batches(expanding)
 
     def bounded(*columns: pa.Array) -> pa.Array:
         result = function(*columns)
         pa.default_memory_pool().release_unused()
+        # This one returns what numpy and Python have freed, too.
+        pa.system_memory_pool().release_unused()
         return result
     return F.arrow_udf(bounded, returns)
