@@ -15,6 +15,7 @@ from deskstat.config import DEFAULT_RULES, MESSAGE_CSV_HEADER, Rules
 from deskstat.functions.timefmt import format_sent
 from deskstat.schemas import MESSAGE_CSV
 from deskstat.session import bounded_broadcast
+from deskstat.sources import large_csv
 
 _CSV_OPTIONS = {
     "header": "true",
@@ -99,14 +100,24 @@ def write_message_files(messages: DataFrame, path: str, mode: str = "overwrite",
 def read_message_files(spark: SparkSession, path: str) -> DataFrame:
     """Read message files back as text with the declared 14-field schema.
 
-    The archive columns come back from the folder names.
+    The archive columns come back from the folder names. Files larger than
+    ``spark.sql.files.maxPartitionBytes`` are shared among tasks (``large_csv``),
+    so that what one task reads does not grow with an archive.
     """
     schema = StructType([*MESSAGE_CSV.fields, StructField("mailbox", StringType()),
                          StructField("archive_year", IntegerType())])
-    return (spark.read.schema(schema)
-            .options(**_CSV_OPTIONS)
-            .option("multiLine", "true")
-            .csv(path))
+    files = (spark.read.schema(schema)
+             .options(**_CSV_OPTIONS)
+             .option("multiLine", "true")
+             .csv(path))
+    large = F.col("_metadata.file_size") > large_csv.split_bytes(spark)
+    if files.where(large).isEmpty():
+        return files
+    folders = [files.schema[c] for c in spark.read.text(path).columns if c != "value"]
+    lines = (spark.read.schema(StructType([StructField("value", StringType()), *folders]))
+             .text(path, lineSep="\n"))
+    records = large_csv.parse_lines(lines.where(large), MESSAGE_CSV.names)
+    return files.where(~large).unionByName(records, allowMissingColumns=True)
 
 
 # Staged column of each message-file field, in header order.
